@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.accounts import chart, stored_balances
-from ledgerloom.ledger.model import ACCOUNT_MONTH
+from ledgerloom.ledger.model import ACCOUNT_MONTH, DATABASE_TEXT_TYPES
 from ledgerloom.operators.renaming import with_camel_case_names
 from ledgerloom.plans.lineage import scratch_folder
+from ledgerloom.sources.database_table import DatabaseTable
 from ledgerloom.sources.jdbc import session_database
 from ledgerloom.sources.shards import shard_numbers
 from ledgerloom.sources.tables import read_table
@@ -18,9 +19,9 @@ PARTITIONS = 6
 CHART_COLUMN_TYPES = {
     "subject_id": "BIGINT",
     "company_id": "BIGINT",
-    "subject_code": "VARCHAR(255)",
-    "subject_name": "VARCHAR(4000)",
-    "subject_full_name": "VARCHAR(8000)",
+    "subject_code": DATABASE_TEXT_TYPES["subject_code"],
+    "subject_name": DATABASE_TEXT_TYPES["subject_name"],
+    "subject_full_name": DATABASE_TEXT_TYPES["subject_full_name"],
     "initial_amount": "DECIMAL(10,2)",
     "initial_qty": "DECIMAL(20,8)",
     "shard_no": "INTEGER",
@@ -44,12 +45,13 @@ def subject_camel_case_names(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def database_table_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy the chart into a database, the first shard creating the table, and read it back."""
-    database, table = session_database(spark), f"chart_{uuid.uuid4().hex[:16]}"
+    name = f"chart_{uuid.uuid4().hex[:16]}"
+    table = DatabaseTable(session_database(spark), name, "subject_id", CHART_COLUMN_TYPES)
     accounts = _chart(spark, sf_dir).select(*CHART_COLUMN_TYPES)
     in_first_shard = F.col("shard_no") == shard_numbers(accounts)[0]
-    database.create(accounts.where(in_first_shard), table, "subject_id", CHART_COLUMN_TYPES)
-    database.append(accounts.where(~in_first_shard), table, "subject_id", CHART_COLUMN_TYPES)
-    return database.read(table, split_by="subject_id")
+    table.create(accounts.where(in_first_shard))
+    table.append(accounts.where(~in_first_shard))
+    return table.read()
 
 
 def ledger_category_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def ids_for_missing_rows(
     """The accounts that have no balance row in ``period``, each with an unused ``sequence_id``."""
     missing = chart.join(balances.where(F.col(PERIOD) == period), ACCOUNT, "left_anti")
     blank = missing.selectExpr(*ACCOUNT, "subject_id", "CAST(NULL AS BIGINT) AS sequence_id")
-    return with_new_ids(blank, "sequence_id", ACCOUNT, start_of_free_ids(balances, "sequence_id"))
+    above = start_of_free_ids(balances, "sequence_id")
+    return with_new_ids(blank.sortWithinPartitions(*ACCOUNT), "sequence_id", above)
 
 
 def with_partition_numbers(balances: DataFrame, partitions: int) -> DataFrame:

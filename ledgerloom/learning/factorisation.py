@@ -8,18 +8,21 @@ Collaborative Filtering for the Netflix Prize", 2008). Unlike Spark's built-in A
 import logging
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.vectors import dot, is_finite
 from ledgerloom.learning.vector_sums import as_numpy
 from ledgerloom.operators.skew import Salting
 from ledgerloom.plans.lineage import cached, materialize
+from ledgerloom.plans.shaping import fits_broadcast
 
 log = logging.getLogger(__name__)
 
@@ -61,18 +64,11 @@ def factorise(
         raise ValueError("rank, iterations and penalty must be positive")
     rated = ratings.where(is_finite("rating")).groupBy(USER, MOVIE)
     pairs = materialize(rated.agg(F.avg("rating").alias("rating")), "ratings")
-    by_user = Salting.from_sizes(pairs.groupBy(USER).count(), USER, "count")
-    by_movie = Salting.from_sizes(pairs.groupBy(MOVIE).count(), MOVIE, "count")
-
     users, errors = _start_vectors(pairs, rank, seed), []
-    with (
-        cached(by_user.scatter(pairs, by=MOVIE)) as of_users,
-        cached(by_movie.scatter(pairs, by=USER)) as of_movies,
-    ):
+    with _laid_out(pairs, USER, MOVIE) as by_user, _laid_out(pairs, MOVIE, USER) as by_movie:
         for iteration in range(1, iterations + 1):
-            movies = _refit(by_user.join(of_users, users), by_movie, USER, rank, penalty)
-            movies = movies.select(MOVIE, "factors")
-            fitted = _refit(by_movie.join(of_movies, movies), by_user, MOVIE, rank, penalty)
+            movies = _refit(by_movie, by_user, users, rank, penalty).select(MOVIE, "factors")
+            fitted = _refit(by_user, by_movie, movies, rank, penalty)
             users = fitted.select(USER, "factors")
             mean_square = fitted.agg(F.expr("sum(squared_error) / sum(ratings)")).first()[0]
             errors.append(math.sqrt(max(mean_square or 0, 0)))
@@ -80,6 +76,23 @@ def factorise(
     return Factorisation(pairs, users, movies, errors)
 
 
+@dataclass(frozen=True)
+class _Side:
+    """Users or movies: how many there are, and the ratings partitioned by them."""
+
+    count: int
+    salting: Salting
+    ratings: DataFrame
+
+
+@contextmanager
+def _laid_out(pairs: DataFrame, key: str, partner: str) -> Iterator[_Side]:
+    with cached(pairs.groupBy(key).count()) as sizes:
+        count, salting = sizes.count(), Salting.from_sizes(sizes, key, "count")
+    with cached(salting.scatter(pairs, by=partner)) as ratings:
+        yield _Side(count, salting, ratings)
+
+
 def _start_vectors(pairs: DataFrame, rank: int, seed: int) -> DataFrame:
     """User vectors with values from 0 to 1, hashed rather than drawn so that retries agree."""
     value = f"shiftrightunsigned(xxhash64({seed}, {USER}, place), 11) / pow(2, 53)"
@@ -87,30 +100,44 @@ def _start_vectors(pairs: DataFrame, rank: int, seed: int) -> DataFrame:
     return pairs.select(USER).distinct().selectExpr(USER, factors)
 
 
-def _refit(rated: DataFrame, side: Salting, partner: str, rank: int, penalty: float) -> DataFrame:
-    """The best vector for each key of ``side``, given ratings with their partner's ``factors``.
+def _with_partner_vectors(side: _Side, partners: _Side, vectors: DataFrame, rank: int) -> DataFrame:
+    """The ratings with their partner's ``factors``, partitioned by ``side``.
+
+    If the partners are few, their vectors go to the ratings and no rating moves. Otherwise the
+    ratings pick them up where the partners are and are shuffled once.
+    """
+    partner = partners.salting.key
+    if fits_broadcast(vectors.sparkSession, partners.count * 8 * (rank + 4)):
+        return side.ratings.join(F.broadcast(vectors), partner)
+    joined = partners.salting.join(partners.ratings, vectors)
+    return side.salting.scatter(joined.select(USER, MOVIE, "rating", "factors"), by=partner)
+
+
+def _refit(side: _Side, partners: _Side, vectors: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """The best vector for each key of ``side``, given the ``vectors`` of the partners.
 
     All that matters of a key's ratings is the sum of products of the entries of (factors,
     rating). Spark adds those, a hot key's slice by slice, and numpy solves the small systems.
     """
+    key = side.salting.key
     entries = [*(f"factors[{place}]" for place in range(rank)), "rating"]
-    sums = {
-        f"sum_{row}_{column}": f"sum({entries[row]} * {entries[column]})"
-        for row, column in zip(*np.triu_indices(rank + 1))
-    }
-    sums["ratings"] = "count(*)"
-    products = (
-        side.scatter(rated.select(side.key, partner, "factors", "rating"), by=partner)
-        .groupBy(*side.columns)
-        .agg(*(F.expr(f"{total} AS {name}") for name, total in sums.items()))
+    products = [f"{left} * {right}" for left, right in combinations_with_replacement(entries, 2)]
+    systems = (
+        _with_partner_vectors(side, partners, vectors, rank)
+        .groupBy(*side.salting.columns)
+        .agg(F.count("*").alias("ratings"), _sums_of(products))
     )
-    if side.hot_keys:
-        products = products.groupBy(side.key).agg(*(F.sum(name).alias(name) for name in sums))
-    systems = products.selectExpr(side.key, "ratings", f"array({', '.join(list(sums)[:-1])}) sums")
-    schema = f"{side.key} long, ratings long, factors array<double>, squared_error double"
+    if side.salting.hot_keys:
+        slices = [f"sums[{place}]" for place in range(len(products))]
+        systems = systems.groupBy(key).agg(F.sum("ratings").alias("ratings"), _sums_of(slices))
+    schema = f"{key} long, ratings long, factors array<double>, squared_error double"
     return materialize(systems.mapInArrow(partial(_solve, rank, penalty), schema), "factors")
 
 
+def _sums_of(addends: list[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({addend})' for addend in addends)}) AS sums")
+
+
 def _solve(rank: int, penalty: float, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, columns = np.triu_indices(rank + 1)
     for block in blocks:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ledgerloom.functions.text import matches_whole
 from ledgerloom.functions.times import epoch_ms_to_date
 from ledgerloom.ledger.model import BOOKS_UTC_OFFSET, CARRY_OVER_NAME, CURRENT, PERIOD, line_type
-from ledgerloom.operators.json_records import decode_json
+from ledgerloom.operators.json_records import decode_json, plain_json_value
 from ledgerloom.operators.renaming import camel_case
 from ledgerloom.plans.shaping import spread
 
@@ -31,7 +31,7 @@ POSTING_SCHEMA = "companyId bigint, accountPeriod variant, subjectCode string, "
 )
 
 # yyyyMM or yyyyMMdd in the years 2000 to 2099; the day is not checked.
-_VALID_PERIOD = "20[0-9]{2}(0[1-9]|1[0-2])([0-9]{2})?"
+_VALID_PERIOD = r"\A(20\d\d(?:0[1-9]|1[0-2]))(?:\d\d)?\z"
 # The headers by which a posting message names the voucher item it came from.
 ORIGIN_TYPES = {"partition_no": "int", "record_offset": "bigint", "item_no": "int"}
 
@@ -41,8 +41,8 @@ def decode_vouchers(records: DataFrame) -> DataFrame:
     has_required_fields = F.expr("""
         fields.voucherId IS NOT NULL AND fields.companyId IS NOT NULL
         AND fields.items IS NOT NULL
-        AND forall(fields.items, item -> item.voucherTime IS NULL
-            OR schema_of_variant(item.voucherTime) IN ('BIGINT', 'STRING', 'VOID'))
+        AND forall(fields.items, item -> item IS NOT NULL AND (item.voucherTime IS NULL
+            OR schema_of_variant(item.voucherTime) IN ('BIGINT', 'STRING', 'VOID')))
     """)
     columns = ["voucher_id", "company_id", "items"]
     return _decode(records, VOUCHER_SCHEMA, has_required_fields, columns)
@@ -96,12 +96,12 @@ def encode_postings(postings: DataFrame) -> DataFrame:
     The key has a separator, or company 1 with code 1001 would be company 11 with code 001.
     """
     fields = ["company_id", PERIOD, "subject_code", *CURRENT]
-    payload = ", ".join(f"{name} AS {camel_case(name)}" for name in fields)
+    body = F.struct(*(plain_json_value(postings, name).alias(camel_case(name)) for name in fields))
     headers = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in ORIGIN_TYPES)
-    return postings.selectExpr(
-        "concat(company_id, '|', subject_code) AS record_key",
-        f"to_json(struct({payload})) AS payload",
-        f"map({headers}) AS headers",
+    return postings.select(
+        F.concat_ws("|", "company_id", "subject_code").alias("record_key"),
+        F.to_json(body).alias("payload"),
+        F.expr(f"map({headers}) AS headers"),
     )
 
 
@@ -129,9 +129,8 @@ def _decode(
 
 
 def _message_month(sent: Column) -> Column:
-    text = sent.try_cast("string")
-    valid = F.schema_of_variant(sent).isin("BIGINT", "STRING") & matches_whole(text, _VALID_PERIOD)
-    return F.when(valid, F.substring(text, 1, 6).try_cast("int"))
+    month = F.regexp_extract(sent.try_cast("string"), _VALID_PERIOD, 1).try_cast("int")
+    return F.when(F.schema_of_variant(sent).isin("BIGINT", "STRING"), month)
 
 
 def _voucher_date(sent: Column) -> Column:

@@ -48,6 +48,14 @@ DESCRIPTIVE = [
     "shard_no",
 ]
 
+# The types that the text columns of accounts and balances get in a relational database.
+DATABASE_TEXT_TYPES = {
+    "subject_code": "VARCHAR(255)",
+    "subject_parent_code": "VARCHAR(255)",
+    "subject_name": "VARCHAR(4000)",
+    "subject_full_name": "VARCHAR(8000)",
+}
+
 
 def line_type(measure: str) -> str:
     """The SQL type of a measure on a single line or posting."""

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.ledger import batch, streams
+from ledgerloom.ledger import audits, batch, streams
 from ledgerloom.ledger.balances import balance_deltas, fill_months
 from ledgerloom.ledger.messages import (
     accepted,
@@ -33,13 +33,14 @@ from ledgerloom.ledger.postings import (
     with_booking_reason,
     with_carry_flag,
 )
-from ledgerloom.ledger.stores import BalanceTable, Quarantine, open_books
+from ledgerloom.ledger.stores import Quarantine, database_balances, open_books, sharded_balances
 from ledgerloom.operators.joins import matching_keys
 from ledgerloom.operators.merging import add_into
 from ledgerloom.plans.lineage import cached, scratch_folder
 from ledgerloom.sources.batch_log import Batch, BatchLog
 from ledgerloom.sources.jdbc import session_database
-from ledgerloom.sources.shards import ShardedTable, shard_numbers
+from ledgerloom.sources.keyed import KeyedTable
+from ledgerloom.sources.shards import shard_numbers
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.sources.topics import FolderTopic
 from ledgerloom.sources.versioned import VersionedTable
@@ -145,14 +146,13 @@ def ledger_rebuild_balances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def database_balance_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the balances into a database, add the pending postings there and read them back."""
-    database, table = session_database(spark), f"balances_{uuid.uuid4().hex[:16]}"
+    table = database_balances(session_database(spark), f"balances_{uuid.uuid4().hex[:16]}")
     movements = read_table(spark, sf_dir, "subject_balances").selectExpr(
         "sequence_id", *ACCOUNT_MONTH, *(as_total(name, name) for name in CURRENT)
     )
-    database.create(movements, table, "sequence_id", {"subject_code": "VARCHAR(255)"})
-    totals = _pending_totals(spark, sf_dir)
-    batch.add_to_database(totals, database, table, Batch("pending-postings"))
-    return database.read(table, split_by="sequence_id")
+    table.create(movements)
+    batch.add_to_database(_pending_totals(spark, sf_dir), table, Batch("pending-postings"))
+    return table.read()
 
 
 def ledger_stage_one_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -184,7 +184,8 @@ def ledger_sharded_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
         read_table(spark, sf_dir, "subject_balances"), read_table(spark, sf_dir, "subject_info")
     )
     settings = {f"shard.{number}.path": f"{folder}/shard-{number}" for number in numbers}
-    balances = _books(spark, sf_dir, ShardedTable.from_settings(spark, settings))
+    settings["shard.journal"] = f"{folder}/journal"
+    balances = _books(spark, sf_dir, sharded_balances(spark, settings))
     _book_pending_postings(spark, sf_dir, balances, folder)
     return balances.read().select("shard_no", *ACCOUNT_MONTH, *amounts("current", "ending"))
 
@@ -218,6 +219,21 @@ def ledger_end_to_end_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return balances.read().select(*ACCOUNT_MONTH, *amounts("initial", "current", "ending"))
 
 
+def ledger_unbalanced_vouchers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Vouchers that break double entry, with both sides' totals."""
+    return audits.unbalanced_vouchers(read_table(spark, sf_dir, "voucher_items"))
+
+
+def ledger_continuity_breaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored balances that do not follow from the month before and their own movements."""
+    return audits.continuity_breaks(read_table(spark, sf_dir, "subject_balances"))
+
+
+def ledger_hierarchy_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored months in which a parent account did not move by the sum of its children."""
+    return audits.hierarchy_differences(read_table(spark, sf_dir, "subject_balances"))
+
+
 def _pending_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return accepted(decode_postings(read_table(spark, sf_dir, "posting_messages")))
 
@@ -237,12 +253,12 @@ def _gap_rows(spark: SparkSession, sf_dir: str, condition: str, detail: str) ->
     return months.where(condition).selectExpr(*ACCOUNT_MONTH, detail, *measures)
 
 
-def _books(spark: SparkSession, sf_dir: str, table: BalanceTable) -> BalanceTable:
+def _books(spark: SparkSession, sf_dir: str, table: KeyedTable) -> KeyedTable:
     return open_books(table, read_table(spark, sf_dir, "subject_balances"))
 
 
 def _book_pending_postings(
-    spark: SparkSession, sf_dir: str, balances: BalanceTable, folder: str
+    spark: SparkSession, sf_dir: str, balances: KeyedTable, folder: str
 ) -> None:
     streams.start_stage_two(
         stream_table(spark, sf_dir, "posting_messages"),

@@ -43,11 +43,11 @@ def matching_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
 
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Prepare :func:`matching_keys` for tables that are much larger than ``wanted``.
+    """Like :func:`matching_keys`, prepared for tables that are much larger than ``wanted``.
 
     The values of the first key are also stated as a plain condition, a list if they are few
     and a range otherwise, so that sorted files and database indexes skip the rest unread.
-    ``wanted`` is evaluated here and should be cached.
+    ``wanted`` is evaluated here; it should be aggregated and cached.
     """
     leading = F.col(keys[0])
     rows = wanted.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect()
@@ -55,4 +55,9 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
         possible = leading.isin([row[0] for row in rows])
     else:
         possible = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first())
-    return lambda table: matching_keys(table.where(possible), wanted, keys)
+
+    def narrow(table: DataFrame) -> DataFrame:
+        matches = table.where(possible).join(wanted.select(*keys), list(keys), "left_semi")
+        return matches.select(*table.columns)
+
+    return narrow

@@ -1,58 +1,110 @@
 """Strict decoding of JSON text against a declared schema.
 
-``from_json`` is too forgiving for money: it rounds decimals, reads numbers as text and text
-as numbers, and ignores whatever follows the first value. Here the text is parsed once into
-Spark's variant type, which keeps every value's JSON type, and a field is taken only if it
-fits its declared type without loss. All of it runs in the JVM.
+``from_json`` alone is too forgiving for money: it rounds decimals, reads numbers as text and
+text as numbers, and ignores whatever follows the first value. So its result is used only where
+none of that can have happened, which is nearly always. Other texts are parsed again into Spark's
+variant type, which keeps every value's JSON type, and checked field by field. All of it runs in
+the JVM.
 """
 
-from pyspark.sql import DataFrame
+import re
+from collections import defaultdict
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import quoted
 
-# Parsed after the text as a second list element; it is only reached if the text was exactly
-# one complete value.
+# Parsed after the text; it is only reached, in its place, if the text was one complete value.
 _END_MARK = "end of record"
+_STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                        'columnNameOfCorruptRecord', 'error')"""
 
 
 def decode_json(frame: DataFrame, column: str, schema: T.StructType) -> DataFrame:
     """Add the struct ``fields`` and the flag ``all_fit``, decoded from a column of JSON text.
 
-    ``fields`` is null unless the text is exactly one JSON object without repeated names.
-    Unknown fields are ignored. A field that is absent, null or does not fit its type is null;
-    ``all_fit`` is false if any did not fit, or if a list of objects holds something else.
-    Declare a field as variant to receive it as it was sent.
+    ``fields`` is null unless the text is exactly one JSON object. Unknown fields are ignored.
+    A field that is absent or null is null, and so is one that does not fit its type without
+    loss; ``all_fit`` is false if that happened to a number, text or flag. Declare a field as
+    variant to receive it as it was sent.
     """
-    wrapped = f"""concat('[', {quoted(column)}, ',"{_END_MARK}"]')"""
-    shaped = (
-        f"CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}' "
-        f"THEN try_variant_get(parsed, '$[0]', '{_with_variant_leaves(schema)}') END"
+    text = quoted(column)
+    is_plain = f"""
+        quick.error IS NULL AND quick.mark = '{_END_MARK}' AND size(quick.records) = 2
+        AND NOT {_is_doubtful(text, schema)}"""
+    decoded = _in_steps(
+        _read_quickly(text, schema),
+        f"""quick -> IF({is_plain}, (quick.records[0] AS fields, true AS all_fit),
+                        {_read_carefully(text, schema)}[0])""",
     )
-    # Each step maps a one-element array, which names its input and computes it only once.
-    steps = [
-        f"parsed -> {shaped}",
-        f"sent -> named_struct('sent', sent, 'typed', {_typed('sent', schema)})",
-        f"pair -> (pair.typed AS fields, {_fits('pair.sent', 'pair.typed', schema)} AS all_fit)",
-    ]
-    decoded = f"array(try_parse_json({wrapped}))"
-    for step in steps:
-        decoded = f"transform({decoded}, {step})"
     return frame.select("*", F.expr(f"inline({decoded})"))
 
 
-def _with_variant_leaves(data_type: T.DataType) -> str:
+def plain_json_value(frame: DataFrame, name: str) -> Column:
+    """A column prepared for ``to_json``, which would otherwise write a decimal zero as 0E-8."""
+    is_decimal = isinstance(frame.schema[name].dataType, T.DecimalType)
+    return F.col(name).cast("variant") if is_decimal else F.col(name)
+
+
+def _in_steps(value: str, *steps: str) -> str:
+    """SQL that maps a one-element array by each step, so that no input is computed twice."""
+    result = f"array({value})"
+    for step in steps:
+        result = f"transform({result}, {step})"
+    return result
+
+
+def _read_quickly(text: str, schema: T.StructType) -> str:
+    wrapped = f"""concat('{{"records":[', {text}, ',null],"mark":"{_END_MARK}"}}')"""
+    wrapper = f"records array<{_type_name(schema)}>, mark string, error string"
+    return f"from_json({wrapped}, {_literal(wrapper)}, {_STANDARD_JSON})"
+
+
+def _is_doubtful(text: str, schema: T.StructType) -> str:
+    """SQL that is true at least for all texts with a value that ``from_json`` would convert."""
+    fields_by_doubt = defaultdict(list)
+    for name, data_type in _leaves(schema):
+        if not re.fullmatch(r"\w+", name, re.ASCII):
+            return "true"
+        if isinstance(data_type, T.StringType):
+            fields_by_doubt['[^"n]'].append(f'(?<="{name}":)')
+        elif isinstance(data_type, T.DecimalType):
+            text_or_inexact = rf'"|[-\d]++(?:\.\d{{{data_type.scale + 1}}}|[.\d]*+[eE])'
+            fields_by_doubt[text_or_inexact].append(f'(?<="{name}":)')
+    # Searching for the colon and looking back for the name is the fastest way. It misses a name
+    # with a space after it or with escaped letters, so those count as doubtful too.
+    doubts = [r"(?<=\s:)"]
+    doubts += [rf"(?:{'|'.join(names)})\s*+(?:{value})" for value, names in fields_by_doubt.items()]
+    return rf"({text} RLIKE r':(?:{'|'.join(doubts)})' OR contains({text}, r'\u00'))"
+
+
+def _leaves(data_type: T.DataType, name: str = "") -> Iterator[tuple[str, T.DataType]]:
+    """The plain fields at any depth; a list's plain elements have no name."""
     if isinstance(data_type, T.StructType):
-        fields = (f"{quoted(f.name)}: {_with_variant_leaves(f.dataType)}" for f in data_type)
-        return f"struct<{', '.join(fields)}>"
-    if isinstance(data_type, T.ArrayType):
-        return f"array<{_with_variant_leaves(data_type.elementType)}>"
-    return "variant"
+        for field in data_type:
+            yield from _leaves(field.dataType, field.name)
+    elif isinstance(data_type, T.ArrayType):
+        yield from _leaves(data_type.elementType)
+    else:
+        yield name, data_type
+
+
+def _read_carefully(text: str, schema: T.StructType) -> str:
+    shape = _literal(_type_name(schema, leaf="variant"))
+    return _in_steps(
+        f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""",
+        f"""parsed -> CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'
+                           THEN try_variant_get(parsed, '$[0]', {shape}) END""",
+        f"sent -> named_struct('sent', sent, 'typed', {_typed('sent', schema)})",
+        f"pair -> (pair.typed AS fields, {_fits('pair.sent', 'pair.typed', schema)} AS all_fit)",
+    )
 
 
 def _typed(sent: str, data_type: T.DataType) -> str:
-    """SQL for the value ``sent`` as ``data_type``, or null if it does not fit."""
+    """SQL for the variants in ``sent`` as ``data_type``, each null if it does not fit."""
     if isinstance(data_type, T.StructType):
         fields = (
             f"{_typed(f'{sent}.{quoted(f.name)}', f.dataType)} AS {quoted(f.name)}"
@@ -83,13 +135,27 @@ def _typed(sent: str, data_type: T.DataType) -> str:
 
 
 def _fits(sent: str, typed: str, data_type: T.DataType) -> str:
-    """SQL that is true if typing lost nothing that was sent."""
+    """SQL that is true if typing lost none of the variants in ``sent``."""
     if isinstance(data_type, T.StructType):
         return " AND ".join(
             _fits(f"{sent}.{quoted(f.name)}", f"{typed}.{quoted(f.name)}", f.dataType)
             for f in data_type
         )
     if isinstance(data_type, T.ArrayType):
-        each = f"(raw, cooked) -> raw IS NOT NULL AND {_fits('raw', 'cooked', data_type.elementType)}"
+        each = f"(before, after) -> {_fits('before', 'after', data_type.elementType)}"
         return f"array_contains(zip_with({sent}, {typed}, {each}), false) IS NOT TRUE"
     return f"({typed} IS NOT NULL OR {sent} IS NULL OR is_variant_null({sent}))"
+
+
+def _type_name(data_type: T.DataType, leaf: str | None = None) -> str:
+    """A type in SQL, optionally with all its plain fields replaced by ``leaf``."""
+    if isinstance(data_type, T.StructType):
+        fields = (f"{quoted(f.name)}: {_type_name(f.dataType, leaf)}" for f in data_type)
+        return f"struct<{', '.join(fields)}>"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{_type_name(data_type.elementType, leaf)}>"
+    return leaf or data_type.simpleString()
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,6 @@
-"""Hints for plans whose cost lies in parsing rather than in moving rows."""
+"""Choices that the optimizer cannot make by itself."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MAX_FAN_OUT = 32
@@ -9,13 +9,18 @@ _MAX_FAN_OUT = 32
 def spread(frame: DataFrame) -> DataFrame:
     """Deal a scan's rows out to idle cores before costly per-row work.
 
-    A scan that already has a split for every core, as any large one has, is not shuffled.
+    A scan that keeps most cores busy, as any large one does, is not shuffled.
     """
     if frame.isStreaming:
         return frame
     splits = frame.rdd.getNumPartitions()
     wanted = min(frame.sparkSession.sparkContext.defaultParallelism, splits * _MAX_FAN_OUT)
-    return frame.repartition(wanted) if splits < wanted else frame
+    return frame.repartition(wanted) if 0 < splits * 2 <= wanted else frame
+
+
+def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether data of a known size is within the session's limit for broadcasting."""
+    return size_in_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A hot join key is split even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the 18 balance measures would need one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One ledger batch generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per column expression dominates planning in short batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,10 +25,12 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or fetch a session with the library's defaults, overridden by ``settings``.
+    """The running session, or a new one with the library's defaults, overridden by ``settings``.
 
     The jobs give the same results in any session; these defaults only make them faster.
     """
+    if running := SparkSession.getActiveSession():
+        return running
     conf = SparkConf().setAppName(app_name)
     conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     if master:

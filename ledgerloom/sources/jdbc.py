@@ -1,175 +1,77 @@
-"""Tables in a relational database.
-
-Rows always travel between executors and the database, through Spark's JDBC source. That
-source can only insert, and a retried task may insert twice. So changes are first loaded into
-a staging table, and the database then applies them itself, one chunk per transaction.
-"""
+"""Connecting to a relational database."""
 
 import logging
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerloom.functions.hashing import partition_of
-from ledgerloom.sources.batch_log import Batch
-from ledgerloom.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.ledgerloom.jdbc.url"
-APPLIED_TABLE = "ledgerloom_applied"
-_APPLIED_SCHEMA = "chunk_name string, batch_name string, chunks int"
-_APPLIED_TYPES = {"chunk_name": "VARCHAR(400)", "batch_name": "VARCHAR(400)"}
 
 
 @dataclass(frozen=True)
 class Database:
     """A database at ``url``. ``properties`` are the caller's credentials and JDBC options.
 
-    ``connections`` limits how many are open at once; ``chunks`` is the number of transactions
-    that one change is split into.
+    Rows always travel between executors and the database, over at most ``connections`` at once.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    chunks: int = 8
-    rows_per_insert: int = 5000
+    rows_per_call: int = 5000
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table; over several connections, if ``split_by`` names an integer column."""
         reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        if split_by:
-            with self._connect() as connection:
-                column = connection.quote(split_by)
-                lowest, highest = (
-                    connection.value(f"SELECT {bound}({column}) FROM {table}")
-                    for bound in ("MIN", "MAX")
-                )
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=split_by,
-                    lowerBound=lowest,
-                    upperBound=highest,
-                    numPartitions=self.connections,
-                )
-        return reader.load(dbtable=table, fetchsize=self.rows_per_insert)
-
-    def create(
-        self, rows: DataFrame, table: str, key: str, column_types: Mapping[str, str]
-    ) -> None:
-        """Create a table that is unique on ``key`` and fill it; it must not exist yet.
+        if split_by and (bounds := self.bounds(table, split_by)):
+            reader = reader.options(
+                partitionColumn=split_by,
+                lowerBound=bounds[0],
+                upperBound=bounds[1],
+                numPartitions=self.connections,
+            )
+        return reader.load(dbtable=table, fetchsize=self.rows_per_call)
+
+    def write_new(self, rows: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
+        """Create a table and insert the rows in batches, one transaction per task.
 
         Columns that ``column_types`` leaves out get the type that Spark picks for the database.
         """
-        self._create_empty(rows, table, key, column_types)
-        self.append(rows, table, key, column_types)
-
-    def append(
-        self, rows: DataFrame, table: str, key: str, column_types: Mapping[str, str]
-    ) -> None:
-        """Insert the rows whose ``key`` the table lacks, so that a repeat adds nothing."""
-        with self._staged(rows, key, column_types) as (connection, staging):
-            columns = ", ".join(map(connection.quote, rows.columns))
-            key_column, chunk_column = connection.quote(key), connection.quote("chunk_no")
-            for chunk in range(self.chunks):
-                connection.commit(
-                    f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging} s "
-                    f"WHERE {chunk_column} = {chunk} AND NOT EXISTS "
-                    f"(SELECT 1 FROM {table} t WHERE t.{key_column} = s.{key_column})"
-                )
-
-    def add(self, deltas: DataFrame, table: str, key: str, batch: Batch) -> None:
-        """Add the columns of ``deltas``, one row per ``key``, to the table's rows in place.
-
-        Each chunk commits together with a marker row, so running the same batch again after a
-        failure applies only the chunks that are missing. Stored nulls count as 0.
-        """
-        batch_name = f"{table}/{batch.stream}/{batch.number}".replace("'", "''")
-        pending = self._pending_chunks(batch_name)
-        if not pending:
-            return
-        with self._staged(deltas, key, {}) as (connection, staging):
-            quote = connection.quote
-            # MAX picks one of the identical copies that a retried task may have staged.
-            additions = ", ".join(
-                f"{name} = COALESCE({name}, 0) + (SELECT COALESCE(MAX(s.{name}), 0) "
-                f"FROM {staging} s WHERE s.{quote(key)} = {table}.{quote(key)})"
-                for name in map(quote, deltas.drop(key).columns)
-            )
-            for chunk in pending:
-                connection.commit(
-                    f"INSERT INTO {APPLIED_TABLE} "
-                    f"VALUES ('{batch_name}/{chunk}', '{batch_name}', {self.chunks})",
-                    f"UPDATE {table} SET {additions} WHERE {quote(key)} IN "
-                    f"(SELECT {quote(key)} FROM {staging} WHERE {quote('chunk_no')} = {chunk})",
-                )
-
-    def _pending_chunks(self, batch_name: str) -> list[int]:
-        with self._connect() as connection:
-            has_markers = connection.has_table(APPLIED_TABLE)
-        if not has_markers:
-            markers = empty_table(self.spark, _APPLIED_SCHEMA)
-            self._create_empty(markers, APPLIED_TABLE, "chunk_name", _APPLIED_TYPES)
-        applied = self.read(APPLIED_TABLE).where(f"batch_name = '{batch_name}'").collect()
-        if applied and applied[0].chunks != self.chunks:
-            raise ValueError(f"{batch_name} was begun in {applied[0].chunks} chunks; use as many")
-        done = {marker.chunk_name for marker in applied}
-        return [chunk for chunk in range(self.chunks) if f"{batch_name}/{chunk}" not in done]
-
-    def _create_empty(
-        self, like: DataFrame, table: str, key: str, column_types: Mapping[str, str]
-    ) -> None:
-        self._write_new(empty_table(self.spark, like.schema), table, column_types)
-        with self._connect() as connection:
-            index = f"key_{uuid.uuid4().hex[:20]}"
-            connection.commit(f"CREATE UNIQUE INDEX {index} ON {table} ({connection.quote(key)})")
-
-    def _write_new(self, rows: DataFrame, table: str, column_types: Mapping[str, str]) -> None:
-        declared = ", ".join(f"{name} {kind}" for name, kind in column_types.items())
-        writer = rows.write.options(numPartitions=self.connections, batchsize=self.rows_per_insert)
+        declared = [f"{name} {kind}" for name, kind in column_types.items() if name in rows.columns]
+        writer = rows.write.options(numPartitions=self.connections, batchsize=self.rows_per_call)
         if declared:
-            writer = writer.option("createTableColumnTypes", declared)
+            writer = writer.option("createTableColumnTypes", ", ".join(declared))
         writer.jdbc(self.url, table, properties=dict(self.properties))
 
-    @contextmanager
-    def _staged(
-        self, rows: DataFrame, key: str, column_types: Mapping[str, str]
-    ) -> Iterator[tuple["_Connection", str]]:
-        """Load rows into a new table, indexed by ``key``, that is dropped after the block."""
-        staging = f"staging_{uuid.uuid4().hex[:16]}"
-        chunked = rows.withColumn("chunk_no", partition_of(F.hash(key), self.chunks))
-        try:
-            self._write_new(chunked.repartition(self.connections, key), staging, column_types)
-            with self._connect() as connection:
-                connection.commit(
-                    f"CREATE INDEX {staging}_key ON {staging} ({connection.quote(key)})"
-                )
-                yield connection, staging
-        finally:
-            with self._connect() as connection:
-                if connection.has_table(staging):
-                    connection.commit(f"DROP TABLE {staging}")
+    def bounds(self, table: str, column: str) -> tuple[int, int] | None:
+        """The lowest and highest value of an integer column; none for an empty table."""
+        with self.connect() as connection:
+            lowest, highest = (
+                connection.value(f"SELECT {bound}({connection.quote(column)}) FROM {table}")
+                for bound in ("MIN", "MAX")
+            )
+        return None if lowest is None else (int(lowest), int(highest))
 
     @contextmanager
-    def _connect(self) -> Iterator["_Connection"]:
+    def connect(self) -> Iterator["Connection"]:
+        """Open a connection from this process for the length of the block."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         link = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            yield _Connection(link)
+            yield Connection(link)
         finally:
             link.close()
 
 
-class _Connection:
+class Connection:
     """A connection for control statements; no table rows pass through it."""
 
     def __init__(self, link):
@@ -177,13 +79,15 @@ class _Connection:
         self._quote_mark = link.getMetaData().getIdentifierQuoteString().strip()
 
     def quote(self, column: str) -> str:
+        """A column name quoted as Spark quotes it when it creates a table."""
         mark = self._quote_mark
         return f"{mark}{column.replace(mark, mark * 2)}{mark}"
 
     def has_table(self, table: str) -> bool:
         about = self._link.getMetaData()
         stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table
-        found = about.getTables(self._link.getCatalog(), None, stored_name, None)
+        schema, _, name = stored_name.rpartition(".")
+        found = about.getTables(self._link.getCatalog(), schema or None, name, None)
         try:
             return found.next()
         finally:

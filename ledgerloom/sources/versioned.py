@@ -8,7 +8,7 @@ or the new one. Nothing is ever overwritten or deleted. A table has one writer a
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.sources.batch_log import Batch
+from ledgerloom.sources.keyed import Narrow
 from ledgerloom.sources.storage import Storage
 from ledgerloom.sources.tables import empty_table
 
-Narrow = Callable[[DataFrame], DataFrame]
-
 # Beyond this many folders, the newest are folded into one.
 MAX_FOLDERS = 12
 
@@ -70,15 +69,9 @@ class VersionedTable:
             self._publish(_Version(0, schema.toNullable().jsonValue(), list(keys), folders, {}))
         return self
 
-    def read(self, narrow: Narrow | None = None, before: Batch | None = None) -> DataFrame:
-        """The table's rows, now or as they were just ``before`` a batch was applied.
-
-        ``narrow`` selects rows by their keys. It is applied to each folder first, so rows
-        that it drops are never shuffled.
-        """
+    def read(self, narrow: Narrow | None = None) -> DataFrame:
+        """The rows of the version in force; ``narrow`` is applied before any of them is shuffled."""
         version = self._latest()
-        while version.includes(before):
-            version = self._load(version.number - 1)
         return self._resolve(version, version.folders, narrow)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -88,7 +81,8 @@ class VersionedTable:
             raise ValueError(f"the table at {self.path} has no keys to match rows by")
         if version.includes(batch):
             return
-        folders = [*version.folders, self._write(rows.to(StructType.fromJson(version.schema)))]
+        schema = StructType.fromJson(version.schema)
+        folders = [*version.folders, self._write(rows.select(*schema.names).to(schema))]
         if len(folders) > MAX_FOLDERS:
             folders = self._fold_newest(version, folders)
         self._commit(replace(version, folders=folders), batch)

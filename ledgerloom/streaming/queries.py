@@ -16,7 +16,7 @@ from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming import word_counts
 from ledgerloom.streaming.offsets import OffsetLedger, start_offset_ledger
 from ledgerloom.streaming.runner import run_until_stopped
-from ledgerloom.streaming.sessions import session_updates, start_sessions
+from ledgerloom.streaming.sessions import start_session_updates, start_sessions
 from ledgerloom.streaming.sinks import append_batches, scratch_log, scratch_table
 from ledgerloom.streaming.windows import Windows, start_long_window_counts, with_event_time
 
@@ -126,10 +126,11 @@ def stream_word_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_session_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Live and final updates of each word's sessions, with the batch that emitted them."""
-    updates, checkpoint = scratch_log(spark, "session-updates")
+    folder = scratch_folder(spark, "session-updates")
+    state, updates = VersionedTable(spark, f"{folder}/open"), BatchLog(spark, f"{folder}/updates")
     events = word_counts.split_words(_messages(spark, sf_dir), "sent_at")
-    news = session_updates(events, "word", "sent_at", lateness="0 seconds")
-    append_batches(news, updates, checkpoint).awaitTermination()
+    query = start_session_updates(events, "word", "sent_at", state, updates, f"{folder}/checkpoint")
+    query.awaitTermination()
     return updates.read().drop("stream")
 
 

@@ -7,8 +7,9 @@ running, or ``None`` to handle what has arrived and end.
 import signal
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -85,12 +86,19 @@ def run_until_stopped(
             raise failure
 
 
-def shutdown_signal() -> threading.Event:
-    """An event that SIGTERM or SIGINT sets. Call it from the main thread, after Spark started."""
+@contextmanager
+def shutdown_signal() -> Iterator[threading.Event]:
+    """An event that SIGTERM or SIGINT sets during the block, which the main thread must run."""
     stop = threading.Event()
-    for number in (signal.SIGTERM, signal.SIGINT):
-        signal.signal(number, lambda *_: stop.set())
-    return stop
+    earlier = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGTERM, signal.SIGINT)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
 
 
 def _last_trigger(query: StreamingQuery) -> str | None:

@@ -1,29 +1,27 @@
 """Sessions: runs of one key's events in which no gap is longer than a given time."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.functions.times import from_epoch_micros
+from ledgerloom.plans.lineage import cached
 from ledgerloom.session import session_settings
+from ledgerloom.sources.batch_log import Batch, BatchLog
 from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.streaming.runner import start_batches
 from ledgerloom.streaming.sinks import keep_latest, publish_complete
 from ledgerloom.streaming.windows import EVENT_TIME, with_event_time
 
 # Lets each task merge its own events first, so a busy key sends sessions through the shuffle
 # rather than events.
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
-_UPDATE_FIELDS = ["session_id", "first", "last", "num_events", "expired"]
-_UPDATE_SCHEMA = "session_id string, first long, last long, num_events long, expired boolean"
-_STATE_SCHEMA = "open array<struct<first long, last long, num_events long>>"
+_OPEN_SESSIONS_SCHEMA = "session_id string, first bigint, last bigint, num_events bigint"
+_MICROS_PER_SECOND = 1_000_000
 
 
 def start_sessions(
@@ -55,33 +53,82 @@ def start_sessions(
         return keep_latest(described, [key, "session_start"], sessions, checkpoint, every, "append")
 
 
-def session_updates(
-    rows: DataFrame, key: str, time: str, gap_seconds: int = 10, lateness: str | None = None
-) -> DataFrame:
-    """A stream of news on sessions: a row whenever one grows, and a last one, ``expired``.
+def start_session_updates(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    open_sessions: VersionedTable,
+    updates: BatchLog,
+    checkpoint: str,
+    gap_seconds: int = 10,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append a live update for each session that a batch adds to, and a last, ``expired`` one.
 
-    Without ``lateness`` the wall clock rules: a key's session expires when nothing has arrived
-    for it for ``gap_seconds``, and the query needs an interval trigger. With ``lateness`` the
-    rows' own times rule: they cut the sessions, a session expires once the stream is that much
-    past its gap, and rows later than that are not counted.
+    The stream's clock is the latest ``time`` seen, and a session expires when that is more than
+    ``gap_seconds`` past its last event. Rows with a null key only move the clock; see
+    :func:`on_wall_clock`. An event that comes after its session expired is not dropped but
+    reported as a session of its own. State is the open sessions alone.
     """
-    micros = F.unix_micros(EVENT_TIME)
-    events = with_event_time(rows, time).select(
-        F.col(key).cast("string").alias("session_id"),
-        micros.alias("micros"),
-        (micros - F.pmod(micros, F.lit(gap_seconds * 1_000_000))).alias("slot"),
+    gap = gap_seconds * _MICROS_PER_SECOND
+    open_sessions.create(StructType.fromDDL(_OPEN_SESSIONS_SCHEMA))
+
+    def advance(events: DataFrame, batch: Batch) -> None:
+        if open_sessions.has_applied(batch):
+            return
+        with cached(_extend(open_sessions.read(), events, gap)) as sessions:
+            clock = sessions.agg(F.max("last")).first()[0]
+            is_over = F.col("last") + gap < F.lit(clock)
+            live = sessions.where("has_grown").withColumn("expired", F.lit(False))
+            news = live.union(sessions.where(is_over).withColumn("expired", F.lit(True)))
+            named = news.where("session_id IS NOT NULL").drop("has_grown")
+            updates.append(_with_span(named, "session_id"), batch)
+            open_sessions.replace(sessions.where(~is_over).drop("has_grown"), batch)
+
+    timed = with_event_time(rows, time).select(
+        F.col(key).cast("string").alias("session_id"), F.unix_micros(EVENT_TIME).alias("micros")
     )
-    pieces = events.mapInArrow(_condense, "session_id string, first long, last long, count long")
-    timeout = GroupStateTimeout.ProcessingTimeTimeout
-    if lateness is not None:
-        timeout = GroupStateTimeout.EventTimeTimeout
-        timed = pieces.withColumn(EVENT_TIME, F.timestamp_micros("last"))
-        pieces = timed.withWatermark(EVENT_TIME, lateness)
-    tracker = _SessionTracker(gap_seconds * 1000, by_event_time=lateness is not None)
-    updates = pieces.groupBy("session_id").applyInPandasWithState(
-        tracker.update, _UPDATE_SCHEMA, _STATE_SCHEMA, "append", timeout
+    return start_batches(timed, advance, checkpoint, every)
+
+
+def on_wall_clock(rows: DataFrame, time: str) -> DataFrame:
+    """Stamp rows with their arrival as ``time``, and add an otherwise empty row every second.
+
+    On such a stream sessions expire even while no data comes. It needs an interval trigger.
+    """
+    ticks = rows.sparkSession.readStream.format("rate").load().select()
+    return rows.unionByName(ticks, allowMissingColumns=True).withColumn(time, F.current_timestamp())
+
+
+def _extend(sessions: DataFrame, events: DataFrame, gap: int) -> DataFrame:
+    """Merge events into sessions, marking with ``has_grown`` those that gained any.
+
+    Events within one gap-long slot share a session anyway and are combined before the shuffle,
+    so even the busiest key brings only one row per slot to the window below.
+    """
+    slot = F.col("micros") - F.pmod("micros", F.lit(gap))
+    pieces = events.groupBy("session_id", slot.alias("slot")).agg(
+        F.min("micros").alias("first"),
+        F.max("micros").alias("last"),
+        F.count("*").alias("num_events"),
+        F.lit(True).alias("has_grown"),
+    )
+    in_order = Window.partitionBy("session_id").orderBy("first")
+    reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    return (
+        pieces.drop("slot")
+        .unionByName(sessions.withColumn("has_grown", F.lit(False)))
+        .withColumn("opens", F.col("first") > reach)
+        .withColumn("number", F.count_if("opens").over(in_order))
+        .groupBy("session_id", "number")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.sum("num_events").alias("num_events"),
+            F.bool_or("has_grown").alias("has_grown"),
+        )
+        .drop("number")
     )
-    return _with_span(updates, "session_id")
 
 
 def _with_span(sessions: DataFrame, key: str) -> DataFrame:
@@ -93,80 +140,3 @@ def _with_span(sessions: DataFrame, key: str) -> DataFrame:
         whole_quotient(F.col("last") - F.col("first"), 1000).alias("duration_ms"),
         *sessions.drop(key, "first", "last").columns,
     )
-
-
-def _condense(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine events before the shuffle: those in one gap-long slot share a session anyway."""
-    for batch in batches:
-        slots = pa.table(batch).group_by(["session_id", "slot"], use_threads=False)
-        pieces = slots.aggregate([("micros", "min"), ("micros", "max"), ("micros", "count")])
-        chosen = pieces.select(["session_id", "micros_min", "micros_max", "micros_count"])
-        yield from chosen.rename_columns(["session_id", "first", "last", "count"]).to_batches()
-
-
-@dataclass(order=True)
-class _Session:
-    first: int
-    last: int
-    num_events: int
-    has_grown: bool = False
-
-
-@dataclass(frozen=True)
-class _SessionTracker:
-    """The per-key logic of :func:`session_updates`. State is the key's open sessions."""
-
-    gap_ms: int
-    by_event_time: bool
-
-    def update(
-        self, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        pieces = [_Session(*stored) for stored in state.get[0]] if state.exists else []
-        if not state.hasTimedOut:
-            for chunk in chunks:
-                columns = (chunk[name].tolist() for name in ("first", "last", "count"))
-                pieces += [_Session(*piece, has_grown=True) for piece in zip(*columns)]
-
-        news, still_open = [], []
-        for session in self._merge(pieces):
-            summary = (session.first, session.last, session.num_events)
-            if session.has_grown:
-                news.append((*key, *summary, False))
-            if self._is_over(session, state):
-                news.append((*key, *summary, True))
-            else:
-                still_open.append(summary)
-        self._remember(still_open, state)
-        if news:
-            yield pd.DataFrame(news, columns=_UPDATE_FIELDS)
-
-    def _merge(self, pieces: list[_Session]) -> list[_Session]:
-        reach = self.gap_ms * 1000 if self.by_event_time else float("inf")
-        sessions: list[_Session] = []
-        for piece in sorted(pieces):
-            if sessions and piece.first - sessions[-1].last <= reach:
-                sessions[-1].last = max(sessions[-1].last, piece.last)
-                sessions[-1].num_events += piece.num_events
-                sessions[-1].has_grown = True
-            else:
-                sessions.append(piece)
-        return sessions
-
-    def _is_over(self, session: _Session, state: GroupState) -> bool:
-        if self.by_event_time:
-            return self._deadline_ms(session.last) < state.getCurrentWatermarkMs()
-        return state.hasTimedOut
-
-    def _remember(self, still_open: list[tuple], state: GroupState) -> None:
-        if not still_open:
-            state.remove()
-            return
-        state.update((still_open,))
-        if self.by_event_time:
-            state.setTimeoutTimestamp(self._deadline_ms(still_open[0][1]))
-        else:
-            state.setTimeoutDuration(self.gap_ms)
-
-    def _deadline_ms(self, last_micros: int) -> int:
-        return last_micros // 1000 + self.gap_ms
