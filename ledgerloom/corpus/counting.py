@@ -23,7 +23,8 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
 
 def count_words(documents: DataFrame, separators: str = ASCII_WHITESPACE) -> DataFrame:
     """How often each word occurs in ``text``. Tasks count locally, so only counts shuffle."""
-    return _occurrences(documents, separators).groupBy("word").agg(F.count("*").alias("occurrences"))
+    per_word = _occurrences(documents, separators).groupBy("word")
+    return per_word.agg(F.count("*").alias("occurrences"))
 
 
 def profile_lines(documents: DataFrame, by: str) -> DataFrame:
@@ -55,9 +56,10 @@ def compare_words(source: DataFrame, stored: DataFrame) -> DataFrame:
         _occurrences(documents, _ROUND_TRIP_SEPARATORS).withColumn("is_stored", F.lit(is_stored))
         for documents, is_stored in ((source, False), (stored, True))
     ]
-    per_word = DataFrame.union(*marked).groupBy("word")
     return (
-        per_word.agg(F.expr("count_if(NOT is_stored) AS source"), F.expr("count_if(is_stored) AS stored"))
+        DataFrame.union(*marked)
+        .groupBy("word")
+        .agg(F.expr("count_if(NOT is_stored) AS source"), F.expr("count_if(is_stored) AS stored"))
         .agg(
             sum_or_zero("source").alias("source_words"),
             sum_or_zero("stored").alias("stored_words"),
@@ -68,4 +70,5 @@ def compare_words(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _occurrences(documents: DataFrame, separators: str) -> DataFrame:
-    return spread(documents.select("text")).select(F.explode(words("text", separators)).alias("word"))
+    texts = spread(documents.select("text"))
+    return texts.select(F.explode(words("text", separators)).alias("word"))

@@ -113,7 +113,9 @@ def _with_partner_vectors(side: _Side, partners: _Side, vectors: DataFrame, rank
     return side.salting.scatter(joined.select(USER, MOVIE, "rating", "factors"), by=partner)
 
 
-def _refit(side: _Side, partners: _Side, vectors: DataFrame, rank: int, penalty: float) -> DataFrame:
+def _refit(
+    side: _Side, partners: _Side, vectors: DataFrame, rank: int, penalty: float
+) -> DataFrame:
     """The best vector for each key of ``side``, given the ``vectors`` of the partners.
 
     All that matters of a key's ratings is the sum of products of the entries of (factors,
@@ -145,7 +147,8 @@ def _solve(rank: int, penalty: float, blocks: Iterable[pa.RecordBatch]) -> Itera
         products = np.zeros((len(block), rank + 1, rank + 1))
         products[:, rows, columns] = products[:, columns, rows] = sums
         ridge = penalty * counts[:, None, None] * np.eye(rank)
-        vectors = np.linalg.solve(products[:, :rank, :rank] + ridge, products[:, :rank, rank:])[..., 0]
+        gram, targets = products[:, :rank, :rank], products[:, :rank, rank:]
+        vectors = np.linalg.solve(gram + ridge, targets)[..., 0]
 
         # With w = (vector, -1), the squared misses of a key's ratings add up to w' products w.
         extended = np.column_stack([vectors, -np.ones(len(block))])

@@ -104,7 +104,8 @@ def first_different_points(points: DataFrame, k: int) -> list[list[float]]:
     """
     found: list[list[float]] = []
     while len(found) < k:
-        others = points.where(~F.array_contains(F.lit(found), F.col("coordinates"))) if found else points
+        known = F.lit(found).cast("array<array<double>>")
+        others = points.where(~F.array_contains(known, F.col("coordinates")))
         firsts = others.orderBy("line_no").select("coordinates").take(4 * k)
         if not firsts:
             break

@@ -88,7 +88,8 @@ def _newton_sums(weights: np.ndarray, labels: np.ndarray, points: np.ndarray) ->
     miss = _chance_of_other_label(margins)
     sums = np.zeros((len(weights) + 2, len(weights) + 1))
     sums[:-2, :-1] = (points.T * miss * (1 - miss)) @ points
-    sums[:, -1] = [*_gradient(weights, labels, points), np.logaddexp(0, -margins).sum(), len(labels)]
+    sums[:-2, -1] = -(labels * miss) @ points
+    sums[-2:, -1] = np.logaddexp(0, -margins).sum(), len(labels)
     return sums
 
 

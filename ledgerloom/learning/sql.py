@@ -11,7 +11,7 @@ VECTOR_MEANS_BY_LABEL = """
 WELL_FORMED_POINTS = r"""
     SELECT line_no, numbers[1]::INT AS label, numbers[2:] AS coordinates
     FROM (SELECT line_no, list_transform(regexp_extract_all(line, '[^ ]+'), lambda token:
-              if(regexp_full_match(token, '[-+.0-9eE]+'), TRY_CAST(token AS DOUBLE), NULL)) AS numbers
+                 TRY_CAST(regexp_extract(token, '^[-+.0-9eE]+$') AS DOUBLE)) AS numbers
           FROM point_lines)
     WHERE len(numbers) = 11 AND len(list_filter(numbers, lambda n: isfinite(n))) = 11
       AND numbers[1] IN (1, -1)"""

@@ -26,8 +26,9 @@ def with_carry_flag(lines: DataFrame) -> DataFrame:
     """
     carry_overs = (
         lines.where(F.col("subject_full_name") == CARRY_OVER_NAME)
-        .selectExpr("voucher_id", "true AS is_carry")
+        .select("voucher_id")
         .distinct()
+        .withColumn("is_carry", F.lit(True))
     )
     return lines.join(carry_overs, "voucher_id", "left").fillna({"is_carry": False})
 

@@ -8,11 +8,15 @@ the partitions of hot keys.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerloom.functions.columns import quoted
 
 # The longest list of values that is handed to a data source as a filter.
 MAX_PUSHED_VALUES = 1000
+_TYPES_EXACT_AS_TEXT = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
 
 @dataclass(frozen=True)
@@ -49,15 +53,33 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     and a range otherwise, so that sorted files and database indexes skip the rest unread.
     ``wanted`` is evaluated here; it should be aggregated and cached.
     """
-    leading = F.col(keys[0])
-    rows = wanted.select(leading).distinct().limit(MAX_PUSHED_VALUES + 1).collect()
-    if len(rows) <= MAX_PUSHED_VALUES:
-        possible = leading.isin([row[0] for row in rows])
-    else:
-        possible = leading.between(*wanted.agg(F.min(leading), F.max(leading)).first())
+    possible = _covering_condition(wanted, keys[0])
 
     def narrow(table: DataFrame) -> DataFrame:
         matches = table.where(possible).join(wanted.select(*keys), list(keys), "left_semi")
         return matches.select(*table.columns)
 
     return narrow
+
+
+def _covering_condition(wanted: DataFrame, key: str) -> Column:
+    """A condition on ``key`` alone that all its values in ``wanted`` meet.
+
+    The values are fetched as the hex of their text, so neither Python's time zone nor any
+    character in them can alter the condition.
+    """
+    data_type, column = wanted.schema[key].dataType, quoted(key)
+    if not isinstance(data_type, _TYPES_EXACT_AS_TEXT):
+        return F.lit(True)
+
+    def constants(values: DataFrame) -> list[str]:
+        rows = values.selectExpr(f"hex(CAST({column} AS STRING))").collect()
+        return [f"CAST(string(X'{text}') AS {data_type.simpleString()})" for (text,) in rows]
+
+    present = wanted.select(column).dropna()
+    listed = constants(present.distinct().limit(MAX_PUSHED_VALUES + 1))
+    if len(listed) <= MAX_PUSHED_VALUES:
+        return F.expr(f"{column} IN ({', '.join(listed)})" if listed else "false")
+    ends = f"explode(array(min({column}), max({column}))) AS {column}"
+    lowest, highest = constants(present.selectExpr(ends))
+    return F.expr(f"{column} BETWEEN {lowest} AND {highest}")

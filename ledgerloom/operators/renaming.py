@@ -28,6 +28,5 @@ def with_schema_by_position(frame: DataFrame, schema: StructType | str) -> DataF
     if len(schema) != len(frame.columns):
         raise ValueError(f"the schema has {len(schema)} fields for {len(frame.columns)} columns")
     places = [f"column_{place}" for place in range(len(schema))]
-    return frame.toDF(*places).select(
-        [F.col(place).cast(field.dataType).alias(field.name) for place, field in zip(places, schema)]
-    )
+    columns = (F.col(old).cast(new.dataType).alias(new.name) for old, new in zip(places, schema))
+    return frame.toDF(*places).select(*columns)

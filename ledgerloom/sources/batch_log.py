@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.sources.storage import Storage
 from ledgerloom.sources.tables import empty_table
 
+_BATCH_COLUMNS = [StructField("stream", StringType()), StructField("batch_no", LongType())]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,7 +40,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._storage = Storage(spark, path)
 
     def contains(self, batch: Batch) -> bool:
@@ -60,27 +61,23 @@ class BatchLog:
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of all batches, or of the given ones, with ``stream`` and ``batch_no``."""
-        if batches is None:
-            folders = [] if self.is_empty() else [self.path]
-        else:
-            folders = [self._folder(batch) for batch in batches]
-        if folders:
-            reader = self.spark.read.option("basePath", self.path)
-            rows = (reader.schema(self._schema) if self._schema else reader).parquet(*folders)
-            stream, number = F.col("stream"), F.col("batch_no")
-        elif self._schema:
-            rows = empty_table(self.spark, self._schema)
-            stream = number = F.lit(None)
-        else:
-            raise FileNotFoundError(f"no batch has been written to {self.path}")
-        return rows.withColumns({"stream": stream.cast("string"), "batch_no": number.cast("long")})
+        schema = StructType([*self._row_schema(), *_BATCH_COLUMNS])
+        folders = [self.path] if batches is None else [self._folder(batch) for batch in batches]
+        if not folders or not self._storage.exists(self.path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def follow(self) -> DataFrame:
         """The log as a stream, which sees each batch once it is complete."""
-        if not self._schema:
-            raise ValueError("following a log needs its schema")
         pattern = f"{self.path}/stream=*/batch_no=*"
-        return self.spark.readStream.schema(self._schema).parquet(pattern)
+        return self.spark.readStream.schema(self._row_schema()).parquet(pattern)
+
+    def _row_schema(self) -> StructType:
+        if self._schema is None:
+            if self.is_empty():
+                raise FileNotFoundError(f"no batch has been written to {self.path}")
+            self._schema = self.spark.read.parquet(self.path).drop("stream", "batch_no").schema
+        return self._schema
 
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/stream={batch.stream}/batch_no={batch.number}"

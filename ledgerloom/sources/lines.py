@@ -41,7 +41,8 @@ def stream_lines(spark: SparkSession, source: str, options: Mapping[str, str]) -
         per_batch = options.get("maxFilesPerTrigger")
         stream = stream_parquet(spark, options["path"], files_per_batch=per_batch)
     elif source == "kafka":
-        stream = from_kafka_columns(spark.readStream.load(None, source, includeHeaders=True, **options))
+        records = spark.readStream.load(format="kafka", includeHeaders=True, **options)
+        stream = from_kafka_columns(records)
     else:
         stream = spark.readStream.load(format=source, **options)
     lines = stream.withColumnsRenamed({"value": "line", "payload": "line", "timestamp": "sent_at"})

@@ -70,7 +70,7 @@ class VersionedTable:
         return self
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
-        """The rows of the version in force; ``narrow`` is applied before any of them is shuffled."""
+        """The rows of the version in force; ``narrow`` is applied before any is shuffled."""
         version = self._latest()
         return self._resolve(version, version.folders, narrow)
 

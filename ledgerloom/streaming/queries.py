@@ -4,6 +4,7 @@ Each reads its table as a stream to the end and returns what the job stored.
 """
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ledgerloom.streaming import word_counts
 from ledgerloom.streaming.offsets import OffsetLedger, start_offset_ledger
 from ledgerloom.streaming.runner import run_until_stopped
 from ledgerloom.streaming.sessions import start_session_updates, start_sessions
-from ledgerloom.streaming.sinks import append_batches, scratch_log, scratch_table
+from ledgerloom.streaming.sinks import scratch_log, scratch_table
 from ledgerloom.streaming.windows import Windows, start_long_window_counts, with_event_time
 
 SUBSCRIPTIONS = [
@@ -103,7 +104,7 @@ def stream_grep_count(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_seeded_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The running count after every occurrence of a word, starting from the seed counts."""
     folder = scratch_folder(spark, "seeded-count")
-    seeds = F.create_map(*(F.lit(part) for seed in word_counts.SEED_COUNTS.items() for part in seed))
+    seeds = F.create_map(*map(F.lit, chain(*word_counts.SEED_COUNTS.items())))
     emitted = BatchLog(spark, f"{folder}/emitted")
     word_counts.start_seeded_count(
         _messages(spark, sf_dir),

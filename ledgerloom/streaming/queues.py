@@ -13,9 +13,11 @@ def start_queue(
     queue: BatchQueue, handle: BatchHandler, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``handle`` with one pushed batch per trigger, in the order they were pushed."""
-    return start_batches(
-        queue.tickets(), lambda _, batch: handle(queue.batch(batch.number), batch), checkpoint, every
-    )
+
+    def handle_pushed(_ticket: DataFrame, batch: Batch) -> None:
+        handle(queue.batch(batch.number), batch)
+
+    return start_batches(queue.tickets(), handle_pushed, checkpoint, every)
 
 
 def start_remainder_counts(

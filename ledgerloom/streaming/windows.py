@@ -37,7 +37,8 @@ class Windows:
 
     def column(self) -> Column:
         """The grouping column ``window`` over the event time."""
-        return F.window(EVENT_TIME, f"{self.length} seconds", f"{self.slide or self.length} seconds")
+        slide = self.slide or self.length
+        return F.window(EVENT_TIME, f"{self.length} seconds", f"{slide} seconds")
 
     def panes(self) -> "Windows":
         """The longest back-to-back windows that these windows are made of."""

@@ -119,7 +119,7 @@ def start_grep_count(
     lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Merge streams and keep, per interval, how many lines there are and how many hold ``search``."""
+    """Merge streams and keep, per interval, the number of lines and of those with ``search``."""
     merged = reduce(DataFrame.union, (stream.select("line", "sent_at") for stream in streams))
     totals = per_window(
         with_event_time(merged, "sent_at", lateness),
@@ -175,7 +175,8 @@ def start_seeded_count(
         if state.has_applied(batch):
             return
         with cached(count_words(rows)) as counts:
-            spans = counts.join(state.read(key_filter(counts, ["word"])), "word", "left").selectExpr(
+            so_far = state.read(key_filter(counts, ["word"]))
+            spans = counts.join(so_far, "word", "left").selectExpr(
                 "word",
                 "coalesce(running_count, 0) + 1 AS first",
                 "coalesce(running_count, 0) + occurrences AS last",

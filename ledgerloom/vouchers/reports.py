@@ -59,7 +59,7 @@ def search_lines(
 
 
 def compare_with_chart(items: DataFrame, chart: DataFrame) -> DataFrame:
-    """Each line of a known account beside the chart's name and direction, flagged if they differ."""
+    """Each line of a known account beside the chart's name and direction, and if they differ."""
     return (
         items.alias("item")
         .join(chart.alias("master"), ACCOUNT)

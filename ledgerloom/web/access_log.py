@@ -11,7 +11,8 @@ from ledgerloom.sources.lines import read_lines
 
 # The log format, and the fields that its groups capture.
 LINE_PATTERN = (
-    r'([\d.]+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)".*'
+    r"([\d.]+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "
+    r'"(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)".*'
 )
 FIELDS = ["ip", "identity", "user_name", "time", "request", "status", "bytes", "referer", "agent"]
 ANONYMOUS_USER = '"-"'
@@ -57,5 +58,6 @@ def roll_up_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _utc_time(text: Column) -> Column:
-    instant = F.try_to_timestamp(F.translate(text, "\t\v\f", "   "), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    spaced = F.translate(text, "\t\v\f", "   ")
+    instant = F.try_to_timestamp(spaced, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     return F.when(matches_whole(text, _TIME_PATTERN), from_instant(instant))

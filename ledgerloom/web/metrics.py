@@ -62,7 +62,7 @@ def start_sightings(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append every view by one of ``users`` (``user_id``, ``name``); log the first few per batch."""
+    """Append every view by one of ``users`` (``user_id``, ``name``), and log a few per batch."""
 
     def report(views: DataFrame, batch: Batch) -> None:
         named = views.join(users, "user_id").select(*views.columns, "name")
