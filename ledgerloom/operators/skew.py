@@ -10,28 +10,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-# A key with fewer rows than this is never worth splitting.
+# Fewer rows than this, of one key or in all, are not worth splitting.
 MIN_HOT_ROWS = 50_000
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Splits the rows of each of ``hot_keys`` into ``slices``; other keys stay whole."""
+    """A layout in ``partitions`` that deals out the rows of ``hot_keys``; others stay whole."""
 
     key: str
     hot_keys: tuple
-    slices: int
+    partitions: int
 
     @classmethod
     def from_sizes(cls, sizes: DataFrame, key: str, size: str) -> "Salting":
-        """Find the keys that would overfill a shuffle partition, given each key's row count.
+        """Find the keys that would overfill a partition, given each key's row count.
 
         At most one key per partition can exceed a partition's even share, which bounds the list.
         """
-        partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        total, largest = sizes.agg(F.sum(size), F.max(size)).first()
-        limit = max((total or 0) // partitions, MIN_HOT_ROWS)
-        if (largest or 0) <= limit:
+        most_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total, largest = (rows or 0 for rows in sizes.agg(F.sum(size), F.max(size)).first())
+        partitions = min(most_partitions, total // MIN_HOT_ROWS + 1)
+        limit = max(total // partitions, MIN_HOT_ROWS)
+        if largest <= limit:
             return cls(key, (), partitions)
         hot = sizes.where(F.col(size) > limit).select(key).collect()
         return cls(key, tuple(row[key] for row in hot), partitions)
@@ -44,14 +45,14 @@ class Salting:
     def scatter(self, rows: DataFrame, by: str) -> DataFrame:
         """Partition the large side, dealing a hot key's rows out by a hash of column ``by``."""
         if self.hot_keys:
-            slice_no = F.pmod(F.xxhash64(by), F.lit(self.slices)).cast("int")
+            slice_no = F.pmod(F.xxhash64(by), F.lit(self.partitions)).cast("int")
             rows = rows.withColumn(SALT, F.when(self._is_hot(), slice_no).otherwise(0))
-        return rows.repartition(*self.columns)
+        return rows.repartition(self.partitions, *self.columns)
 
     def join(self, scattered: DataFrame, per_key: DataFrame) -> DataFrame:
         """Join scattered rows to one row per key, copying a hot key's row to each slice."""
         if self.hot_keys:
-            last_slice = F.when(self._is_hot(), self.slices - 1).otherwise(0)
+            last_slice = F.when(self._is_hot(), self.partitions - 1).otherwise(0)
             per_key = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_slice)))
         return scattered.join(per_key, self.columns)
 

@@ -11,9 +11,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import session_settings
 from ledgerloom.sources.storage import Storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, even a tiny cached aggregate keeps one task and file per shuffle partition.
+_COALESCE_WHEN_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,7 +53,8 @@ def materialize(frame: DataFrame, purpose: str = "step") -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in executor storage inside the block; lost pieces are recomputed."""
-    frame.persist()
+    with session_settings(frame.sparkSession, {_COALESCE_WHEN_CACHING: "true"}):
+        frame.persist()
     try:
         yield frame
     finally:

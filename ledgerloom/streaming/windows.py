@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
+from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.functions.times import from_instant, to_instant
 from ledgerloom.operators.merging import add_into
 from ledgerloom.sources.batch_log import Batch
@@ -78,8 +79,11 @@ def start_long_window_counts(
 
     def window_counts(rows: DataFrame) -> DataFrame:
         panes = rows.groupBy(windows.panes().column(), key).count()
+        # Few panes become many rows: use all cores, and keep neighbours together to combine.
+        stretch = whole_quotient(F.unix_seconds("window.start"), windows.length)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
         return (
-            _with_covering_windows(panes, F.col("window.start"), windows)
+            _with_covering_windows(panes.repartition(cores, key, stretch), "window.start", windows)
             .groupBy("window_start", "window_end", key)
             .agg(F.sum("count").alias("occurrences"))
         )
@@ -124,7 +128,7 @@ def start_distinct_counts(
     return start_batches(sightings, once_per_batch(counts, add), checkpoint, every, "update")
 
 
-def _with_covering_windows(rows: DataFrame, instant: Column, windows: Windows) -> DataFrame:
+def _with_covering_windows(rows: DataFrame, instant: str, windows: Windows) -> DataFrame:
     """Repeat each row for the windows that hold ``instant``, by a loop instead of plan branches."""
     slide = windows.slide or windows.length
     second = F.unix_seconds(instant)
