@@ -26,15 +26,31 @@ from ledgerloom.learning.logistic import descend_on_point_file, weights_table
 from ledgerloom.ledger import streams
 from ledgerloom.ledger.batch import rebuild_balances
 from ledgerloom.ledger.stores import Quarantine, open_books, sharded_balances
+from ledgerloom.people.records import convert_to_parquet
 from ledgerloom.session import build_session
 from ledgerloom.sources.batch_log import Batch, BatchLog
 from ledgerloom.sources.keyed import KeyedTable
-from ledgerloom.sources.lines import stream_lines
-from ledgerloom.sources.tables import stream_parquet
-from ledgerloom.sources.topics import FolderTopic, KafkaTopic, Topic
+from ledgerloom.sources.lines import read_lines, stream_lines
+from ledgerloom.sources.tables import is_parquet, stream_parquet
+from ledgerloom.sources.topics import FolderTopic, KafkaTopic, Subscription, Topic, stream_kafka
 from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.streaming.offsets import (
+    Archive,
+    OffsetStore,
+    start_archive,
+    start_from_stored_offsets,
+)
 from ledgerloom.streaming.runner import run_until_stopped, shutdown_signal
-from ledgerloom.streaming.word_counts import start_running_count, start_sliding_count
+from ledgerloom.streaming.sessions import start_session_updates
+from ledgerloom.streaming.word_counts import (
+    FilteredCounts,
+    split_words,
+    start_batch_sql,
+    start_recoverable_count,
+    start_running_count,
+    start_sliding_count,
+    start_topic_count,
+)
 from ledgerloom.vouchers.documents import publish_vouchers
 from ledgerloom.web.access_log import roll_up_log
 from ledgerloom.web.metrics import start_metric
@@ -140,7 +156,7 @@ def single_stage(
     every: str | None = None,
 ) -> None:
     """Add a topic of vouchers to the monthly movements of existing balance rows only."""
-    stores = _books(books), _quarantine(quarantine), BatchLog(build_session(), unmatched)
+    stores = _books(books), _quarantine(quarantine), _log(unmatched)
     _run(streams.start_single_stage(_records(vouchers), *stores, checkpoint, every))
 
 
@@ -179,6 +195,59 @@ def stream_words(
         _run(start_sliding_count(lines, _versioned(counts), checkpoint, window, slide, every))
 
 
+def topic_words(
+    source: str,
+    kind: str,
+    topics: str,
+    counts: str,
+    checkpoint: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Count words at kafka://SERVERS or in a table, by assign, subscribe or pattern (as JSON)."""
+    subscription = Subscription(kind, json.loads(topics))
+    if source.startswith("kafka://"):
+        records = stream_kafka(build_session(), subscription, _broker_options(source))
+    else:
+        records = _records(source)
+    _run(start_topic_count(_as_text(records), subscription, _versioned(counts), checkpoint, every))
+
+
+def filtered_words(
+    topic: str, output: str, checkpoint: str, stop_words: str = "a,b,c", every: str | None = None
+) -> None:
+    """Append each batch's word counts without the stop words, and count those."""
+    counts, dropped = FilteredCounts(build_session(), output), stop_words.split(",")
+    _run(start_recoverable_count(_as_text(_records(topic)), counts, checkpoint, dropped, every))
+
+
+def batch_sql(
+    topic: str, statement: str, answers: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Append the answer of a SQL statement over words(topic, word) for each batch."""
+    _run(start_batch_sql(_as_text(_records(topic)), statement, _log(answers), checkpoint, every))
+
+
+def session_updates(
+    topic: str, updates: str, checkpoint: str, gap: int = 10, every: str | None = None
+) -> None:
+    """Append live and final updates of each word's sessions."""
+    events, state = split_words(_as_text(_records(topic)), "sent_at"), f"{checkpoint}/open"
+    outputs = _versioned(state), _log(updates)
+    _run(start_session_updates(events, "word", "sent_at", *outputs, checkpoint, gap, every))
+
+
+def archive(
+    topic: str, folder: str, checkpoint: str, offsets: str | None = None, every: str | None = None
+) -> None:
+    """Store each record of a topic once; with --offsets, from a group's stored offsets on."""
+    records, stored = _records(topic), Archive(build_session(), folder)
+    if offsets is None:
+        _run(start_archive(records, stored, checkpoint, every))
+    else:
+        group = OffsetStore(build_session(), offsets)
+        _run(start_from_stored_offsets(records, group, stored, checkpoint, every))
+
+
 def page_views(
     metric: str,
     records: str,
@@ -197,6 +266,13 @@ def access_log(log: str, output: str | None = None) -> None:
     _deliver(roll_up_log(build_session(), log), output)
 
 
+def convert_persons(
+    lines: str, table: str, overwrite: bool = False, infer_schema: bool = False
+) -> None:
+    """Convert JSON lines of persons into a typed table."""
+    convert_to_parquet(read_lines(build_session(), lines), table, overwrite, infer_schema)
+
+
 def word_count(corpus: str, output: str | None = None) -> None:
     """Count the words of text files or of a table of documents."""
     _deliver(count_words(read_corpus(build_session(), corpus)), output)
@@ -240,7 +316,8 @@ def als(ratings: str, factors: int = 10, iterations: int = 5, output: str | None
 COMMANDS = [
     *(queries, query),
     *(start_books, publish, stage_one, stage_two, ledger, single_stage, rebuild, export, compact),
-    *(stream_words, page_views, access_log, word_count, check_storage),
+    *(stream_words, topic_words, filtered_words, batch_sql, session_updates, archive, page_views),
+    *(access_log, convert_persons, word_count, check_storage),
     *(page_rank, closure, kmeans, logistic, als),
 ]
 
@@ -263,10 +340,13 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]
     parser.set_defaults(command=command)
     for name, parameter in inspect.signature(command).parameters.items():
         kind, *_ = typing.get_args(parameter.annotation) or [parameter.annotation]
+        option = f"--{name.replace('_', '-')}"
         if parameter.default is parameter.empty:
             parser.add_argument(name, type=kind)
+        elif kind is bool:
+            parser.add_argument(option, action="store_true")
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default)
+            parser.add_argument(option, type=kind, default=parameter.default)
 
 
 def _run(stream: StreamingQuery) -> None:
@@ -289,6 +369,10 @@ def _versioned(path: str) -> VersionedTable:
     return VersionedTable(build_session(), path)
 
 
+def _log(path: str) -> BatchLog:
+    return BatchLog(build_session(), path)
+
+
 def _quarantine(path: str) -> Quarantine:
     return Quarantine(build_session(), path)
 
@@ -302,12 +386,19 @@ def _books(address: str) -> KeyedTable:
 def _topic(address: str) -> Topic:
     place, _, name = address.rstrip("/").rpartition("/")
     if place.startswith("kafka://"):
-        servers = {"kafka.bootstrap.servers": place.removeprefix("kafka://")}
-        return KafkaTopic(build_session(), name, servers)
+        return KafkaTopic(build_session(), name, _broker_options(place))
     return FolderTopic(build_session(), address, name)
 
 
+def _broker_options(address: str) -> dict[str, str]:
+    return {"kafka.bootstrap.servers": address.removeprefix("kafka://")}
+
+
+def _as_text(records: DataFrame) -> DataFrame:
+    return records.withColumnRenamed("payload", "line")
+
+
 def _records(address: str) -> DataFrame:
-    if address.rstrip("/").endswith(".parquet"):
+    if is_parquet(address):
         return stream_parquet(build_session(), address)
     return _topic(address).stream()

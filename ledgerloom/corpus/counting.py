@@ -8,6 +8,7 @@ from ledgerloom.functions.text import ASCII_WHITESPACE, words
 from ledgerloom.plans.shaping import spread
 from ledgerloom.sources.lines import read_lines, write_lines
 from ledgerloom.sources.storage import Storage
+from ledgerloom.sources.tables import is_parquet
 
 _ROUND_TRIP_SEPARATORS = " \t\n\r"
 
@@ -16,7 +17,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table with a ``text`` column, or text files with each line as a document."""
     if not Storage(spark, path).exists(path):
         raise FileNotFoundError(f"there is no corpus at {path}")
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return spark.read.parquet(path)
     return read_lines(spark, path).withColumnRenamed("line", "text")
 

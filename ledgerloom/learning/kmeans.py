@@ -92,8 +92,8 @@ def cluster_point_file(
     dimensions: int = DIMENSIONS,
 ) -> Clustering:
     """Cluster the point file, or table of lines, at ``path`` from its first ``k`` points."""
-    with cached(read_points(spark, path, dimensions, numbered=True)) as points:
-        return cluster(points, first_different_points(points, k), stop_distance, max_iterations)
+    points = read_points(spark, path, dimensions, ordered=True)
+    return cluster(points, first_different_points(points, k), stop_distance, max_iterations)
 
 
 def first_different_points(points: DataFrame, k: int) -> list[list[float]]:

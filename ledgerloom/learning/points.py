@@ -33,7 +33,7 @@ def parse_points(lines: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
 
 
 def read_points(
-    spark: SparkSession, path: str, dimensions: int = DIMENSIONS, numbered: bool = False
+    spark: SparkSession, path: str, dimensions: int = DIMENSIONS, ordered: bool = False
 ) -> DataFrame:
     """The points in plain text files or a Parquet table of lines, with ``line_no`` on request."""
-    return parse_points(read_lines(spark, path, numbered), dimensions)
+    return parse_points(read_lines(spark, path, ordered), dimensions)

@@ -16,6 +16,7 @@ from ledgerloom.ledger.model import (
     PERIOD,
     as_total,
 )
+from ledgerloom.plans.shaping import splittable
 
 
 def with_carry_flag(lines: DataFrame) -> DataFrame:
@@ -24,13 +25,10 @@ def with_carry_flag(lines: DataFrame) -> DataFrame:
     Joining to the few carry-over ids, rather than a window over each voucher, lets the lines
     stay where they are while those ids are small enough to broadcast.
     """
-    carry_overs = (
-        lines.where(F.col("subject_full_name") == CARRY_OVER_NAME)
-        .select("voucher_id")
-        .distinct()
-        .withColumn("is_carry", F.lit(True))
-    )
-    return lines.join(carry_overs, "voucher_id", "left").fillna({"is_carry": False})
+    marks = lines.where(F.col("subject_full_name") == CARRY_OVER_NAME)
+    carry_overs = splittable(marks.select("voucher_id").distinct())
+    flagged = lines.join(carry_overs.withColumn("is_carry", F.lit(True)), "voucher_id", "left")
+    return flagged.fillna({"is_carry": False})
 
 
 def split_sides(lines: DataFrame) -> DataFrame:
@@ -93,8 +91,8 @@ def monthly_totals(postings: DataFrame) -> DataFrame:
     )
 
 
-def with_booking_reason(postings: DataFrame, chart: DataFrame, current_period: int) -> DataFrame:
-    """Set ``reason`` on postings or totals that cannot be booked, unless they have one already.
+def with_booking_reason(totals: DataFrame, chart: DataFrame, current_period: int) -> DataFrame:
+    """Add ``reason``, which is null for the monthly totals that can be booked.
 
     It is ``unknown_account`` if the chart lacks the account, else ``future_period`` if the
     month has not begun.
@@ -102,7 +100,5 @@ def with_booking_reason(postings: DataFrame, chart: DataFrame, current_period: i
     reason = F.when(F.isnull("_known"), "unknown_account").when(
         F.col(PERIOD) > current_period, "future_period"
     )
-    if "reason" in postings.columns:
-        reason = F.coalesce("reason", reason)
     known = chart.selectExpr(*ACCOUNT, "true AS _known")
-    return postings.join(known, ACCOUNT, "left").withColumn("reason", reason).drop("_known")
+    return totals.join(known, ACCOUNT, "left").withColumn("reason", reason).drop("_known")

@@ -29,7 +29,8 @@ def decode_json(frame: DataFrame, column: str, schema: T.StructType) -> DataFram
     ``fields`` is null unless the text is exactly one JSON object. Unknown fields are ignored.
     A field that is absent or null is null, and so is one that does not fit its type without
     loss; ``all_fit`` is false if that happened to a number, text or flag. Declare a field as
-    variant to receive it as it was sent.
+    variant to receive it as it was sent. An object that repeats a name is either refused or
+    read with the last value.
     """
     text = quoted(column)
     is_plain = f"""

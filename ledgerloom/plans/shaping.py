@@ -30,3 +30,13 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     moves nothing through a generator.
     """
     return frame.withColumn(name, F.explode(F.array(value)))
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined to rows that may have a hot key.
+
+    Adaptive execution splits a hot key's partition only if both sides are shuffled for the join
+    itself. An aggregate is already partitioned by its key, so this makes Spark forget that.
+    """
+    first_key = per_key.columns[0]
+    return with_column_once(per_key, first_key, F.col(first_key))

@@ -2,28 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import digits_as
-from ledgerloom.sources.tables import stream_parquet
+from ledgerloom.sources.tables import is_parquet, stream_parquet
 from ledgerloom.sources.topics import from_kafka_columns
 
 # The most digits that always fit each integer type.
 _SAFE_DIGITS = {"int": 9, "bigint": 18}
 
 
-def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
     """The ``line`` column of a table whose name ends in ``.parquet``, or the lines of text files.
 
-    With ``numbered`` there is also ``line_no``, which is unique and rises in file order, with
-    gaps. For text files that costs one more pass.
+    With ``ordered`` there is also ``line_no``, which is unique and sorts in file order. For text
+    files it is a struct of file, split and place, because a plain number would cost another pass.
     """
-    columns = ["line_no", "line"] if numbered else ["line"]
-    if path.rstrip("/").endswith(".parquet"):
+    columns = ["line_no", "line"] if ordered else ["line"]
+    if is_parquet(path):
         return spark.read.parquet(path).select(*columns)
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return (_with_line_numbers(lines) if numbered else lines).select(*columns)
+    position = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
+    lines = spark.read.text(path).selectExpr(f"struct({position}) AS line_no", "value AS line")
+    return lines.select(*columns)
 
 
 def write_lines(frame: DataFrame, column: str, path: str) -> None:
@@ -70,24 +71,3 @@ def split_fields(
             value = F.trim(value).try_cast(kind)
         columns.append(value.alias(name))
     return lines.select(*columns)
-
-
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number lines within their file split, and shift each split past those before it.
-
-    Only the list of splits, one row each, is ordered in a single task.
-    """
-    split = ["file", "split_start"]
-    marked = lines.selectExpr(
-        "line",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS mark",
-    )
-    lines_before = F.sum("lines").over(Window.orderBy(*split)) - F.col("lines")
-    shifts = (
-        marked.groupBy(*split)
-        .agg(F.count("line").alias("lines"), F.min("mark").alias("first_mark"))
-        .select(*split, (lines_before - F.col("first_mark")).alias("shift"))
-    )
-    return marked.join(shifts, split).withColumn("line_no", F.col("mark") + F.col("shift"))

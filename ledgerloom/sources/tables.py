@@ -11,6 +11,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a path is named like a table, as opposed to plain files or a topic."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of tables."""
     return spark.read.parquet(table_path(folder, name))

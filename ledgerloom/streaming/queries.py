@@ -4,14 +4,14 @@ Each reads its table as a stream to the end and returns what the job stored.
 """
 
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.sources.batch_log import BatchLog
-from ledgerloom.sources.tables import read_table, stream_table
+from ledgerloom.sources.lines import stream_lines
+from ledgerloom.sources.tables import read_table, stream_table, table_path
 from ledgerloom.sources.topics import Subscription
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming import word_counts
@@ -33,7 +33,8 @@ MAX_TOPIC_STREAMS = 32
 def stream_running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The final running count of every word."""
     counts, checkpoint = scratch_table(spark, "running-count")
-    word_counts.start_running_count(_messages(spark, sf_dir), counts, checkpoint).awaitTermination()
+    lines = stream_lines(spark, "parquet", {"path": table_path(sf_dir, "text_messages")})
+    word_counts.start_running_count(lines, counts, checkpoint).awaitTermination()
     return counts.read()
 
 
@@ -101,21 +102,6 @@ def stream_grep_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.read()
 
 
-def stream_seeded_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The running count after every occurrence of a word, starting from the seed counts."""
-    folder = scratch_folder(spark, "seeded-count")
-    seeds = F.create_map(*map(F.lit, chain(*word_counts.SEED_COUNTS.items())))
-    emitted = BatchLog(spark, f"{folder}/emitted")
-    word_counts.start_seeded_count(
-        _messages(spark, sf_dir),
-        spark.tvf.explode(seeds).toDF("word", "running_count"),
-        VersionedTable(spark, f"{folder}/state"),
-        emitted,
-        f"{folder}/checkpoint",
-    ).awaitTermination()
-    return emitted.read().select("word", "running_count")
-
-
 def stream_word_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word's occurrences grouped into sessions that end after ten idle seconds."""
     sessions, checkpoint = scratch_table(spark, "word-sessions")

@@ -61,11 +61,6 @@ STREAM_GREP_COUNT = f"""
            count(*) FILTER (line LIKE '%the%') AS matches
     FROM ({in_windows("FROM text_messages", "sent_at", 10, 10)}) GROUP BY ALL"""
 
-STREAM_SEEDED_WORD_COUNT = f"""
-    SELECT word, row_number() OVER (PARTITION BY word) + if(word IN ('hello', 'world'), 1, 0)
-               AS running_count
-    FROM ({WORD_OCCURRENCES})"""
-
 STREAM_WORD_SESSIONS = in_sessions(
     f"SELECT word AS session_id, sent_at FROM ({WORD_OCCURRENCES})",
     "session_id",

@@ -25,10 +25,8 @@ from ledgerloom.streaming.windows import Windows, per_window, with_event_time
 
 log = logging.getLogger(__name__)
 
-# The default stop list, and the words that a seeded count starts with.
+# The default stop list.
 STOP_WORDS = ("a", "b", "c")
-SEED_COUNTS = {"hello": 1, "world": 1}
-
 COUNTS_SCHEMA = "word string, occurrences bigint"
 # The most rows that one word's running counts are generated in by a single task.
 _RUN_LENGTH = 10_000

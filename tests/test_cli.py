@@ -1,7 +1,10 @@
 """The command line."""
 
 import json
+import shlex
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import cli
@@ -52,3 +55,32 @@ def test_words_are_counted_from_a_source_named_by_the_caller(spark, tmp_path, ch
     cli.main(["export", f"{tmp_path}/counts", "--output", f"{tmp_path}/out"])
     counts = spark.read.parquet(f"{tmp_path}/out")
     assert rows_of(counts) == [("be", 2), ("not", 1), ("or", 1), ("to", 2)]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "publish {voucher_items} {out} first",
+        "rebuild {voucher_items} {subject_info} {out} {other} 202403",
+        "stream-words parquet '{{\"path\": \"{text_messages}\"}}' {out} {other} --window 10",
+        "topic-words {text_messages} subscribe '[\"alerts\"]' {out}",
+        "filtered-words {text_messages} {out} {other} --stop-words the",
+        "batch-sql {text_messages} 'SELECT count(*) AS n FROM words' {out} {other}",
+        "session-updates {text_messages} {out} {other}",
+        "archive {text_messages} {out} {other} --offsets {other}-offsets",
+        "page-views error_rate {page_views} {out} {other} --lateness '1 hour'",
+        "access-log {access_log} --output {out}",
+        "convert-persons {person_lines} {out} --infer-schema",
+        "word-count {documents} --output {out}",
+        "page-rank {page_links} --iterations 1 --output {out}",
+        "closure {page_links} --output {out}",
+        "kmeans {point_lines} 2 --stop-distance 10 --output {out}",
+        "logistic {point_lines} --iterations 1 --output {out}",
+        "als {movie_ratings} --factors 2 --iterations 1 --output {out}",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_job_writes_rows_where_it_is_told(spark, small_tables, tmp_path, line):
+    tables = {path.stem: path for path in Path(small_tables).glob("*.parquet")}
+    cli.main(shlex.split(line.format(out=tmp_path / "out", other=tmp_path / "other", **tables)))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) > 0

@@ -20,10 +20,9 @@ def test_line_numbers_follow_file_order_across_files_and_splits(spark, tmp_path)
         "spark.sql.files.openCostInBytes": "1",
     }
     with session_settings(spark, small_splits):
-        numbered = rows_of(read_lines(spark, str(tmp_path), numbered=True))
-        filtered = rows_of(read_lines(spark, str(tmp_path), numbered=True).where("line <> ''"))
-    assert numbered == list(enumerate(texts))
-    assert filtered == [row for row in numbered if row[1]]
+        lines_in_order = read_lines(spark, str(tmp_path), ordered=True).orderBy("line_no").collect()
+    assert [row.line for row in lines_in_order] == texts
+    assert len({row.line_no for row in lines_in_order}) == len(texts)
 
 
 def test_fields_are_named_at_run_time_and_quotes_are_ordinary(spark):

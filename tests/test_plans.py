@@ -6,8 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom.cli import ready_made_queries
+from ledgerloom.ledger.postings import with_carry_flag
 from ledgerloom.plans.lineage import cached, materialize, shared_root
 from ledgerloom.plans.shaping import spread
+from ledgerloom.session import session_settings
+from ledgerloom.sources.tables import read_table
+from ledgerloom.vouchers.reports import compare_with_chart
 from tests.comparison import plan_of, rows_of
 
 QUERIES = ready_made_queries()
@@ -55,7 +59,6 @@ def test_a_scan_with_enough_splits_is_not_spread(spark):
         ("ledger_propagate_deltas", 2),
         ("ledger_gap_tail", 3),
         ("ledger_dry_run", 3),
-        ("ledger_monthly_postings", 3),
     ],
 )
 def test_large_inputs_need_few_shuffles_and_no_python(
@@ -66,6 +69,35 @@ def test_large_inputs_need_few_shuffles_and_no_python(
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan)
 
 
+def test_voucher_lines_are_shuffled_once_before_they_are_summed(spark, small_tables, no_broadcasts):
+    plan = plan_of(QUERIES["ledger_monthly_postings"](spark, small_tables), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    lines, totals = (rows for rows in shuffled if "company_id" in rows)
+    assert "subject_amount" in lines and "subject_amount" not in totals
+
+
+@pytest.mark.parametrize("join", [with_carry_flag, compare_with_chart])
+def test_the_rows_of_a_hot_key_are_split_over_tasks(spark, small_tables, no_broadcasts, join):
+    items = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id AS voucher_items_id",
+        "IF(id % 3 = 0, 0, id) AS voucher_id",
+        "voucher_id AS company_id",
+        "string(voucher_id) AS subject_code",
+        "IF(id % 10 = 0, '本年利润', sha(string(id))) AS subject_full_name",
+        "1 AS lending_direction",
+    )
+    chart = [read_table(spark, small_tables, "subject_info")] if join is compare_with_chart else []
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, small_partitions):
+        joined = join(items, *chart)
+        joined.toArrow()
+        assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize(
     ("name", "parser"),
     [("ledger_gap_head", "from_json("), ("access_log_rollup", "regexp_replace(")],
