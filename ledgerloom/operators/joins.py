@@ -42,8 +42,7 @@ def enrich(facts: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def matching_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose keys occur in ``wanted``, each once."""
-    distinct_keys = wanted.select(*keys).distinct()
-    return table.join(distinct_keys, list(keys), "left_semi").select(*table.columns)
+    return _semi_join(table, wanted.select(*keys).distinct(), keys)
 
 
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
@@ -54,12 +53,13 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     ``wanted`` is evaluated here; it should be aggregated and cached.
     """
     possible = _covering_condition(wanted, keys[0])
+    return lambda table: _semi_join(table.where(possible), wanted.select(*keys), keys)
 
-    def narrow(table: DataFrame) -> DataFrame:
-        matches = table.where(possible).join(wanted.select(*keys), list(keys), "left_semi")
-        return matches.select(*table.columns)
 
-    return narrow
+def _semi_join(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that, unlike Spark's by names, keeps the order of the table's columns."""
+    same_key = " AND ".join(f"kept.{key} = wanted.{key}" for key in map(quoted, keys))
+    return table.alias("kept").join(wanted.alias("wanted"), F.expr(same_key), "left_semi")
 
 
 def _covering_condition(wanted: DataFrame, key: str) -> Column:

@@ -10,7 +10,6 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from ledgerloom.sources.tables import empty_table
 
 # Beyond this many folders, the newest are folded into one.
 MAX_FOLDERS = 12
+# The partition column that names a row's folder. Names sort in the order of their versions.
+_FOLDER = "written_in"
 
 
 @dataclass(frozen=True)
@@ -65,14 +66,20 @@ class VersionedTable:
         if not self.exists():
             has_rows = isinstance(content, DataFrame)
             schema = content.schema if has_rows else content
-            folders = [self._write(content)] if has_rows else []
+            folders = [self._write(content, 0)] if has_rows else []
             self._publish(_Version(0, schema.toNullable().jsonValue(), list(keys), folders, {}))
         return self
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The rows of the version in force; ``narrow`` is applied before any is shuffled."""
         version = self._latest()
-        return self._resolve(version, version.folders, narrow)
+        if narrow or len(version.folders) < 2:
+            return self._newest_rows(version, version.folders, narrow)
+        # The oldest folder holds most rows, and they stay put while the changes are few.
+        oldest = self._newest_rows(version, version.folders[:1])
+        changed = self._newest_rows(version, version.folders[1:])
+        same_key = [oldest[key].eqNullSafe(changed[key]) for key in version.keys]
+        return oldest.join(changed, same_key, "left_anti").unionByName(changed)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put ``rows``, one per key, in place of stored rows with their keys, once per batch."""
@@ -82,7 +89,9 @@ class VersionedTable:
         if version.includes(batch):
             return
         schema = StructType.fromJson(version.schema)
-        folders = [*version.folders, self._write(rows.select(*schema.names).to(schema))]
+        if missing := set(schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
+        folders = [*version.folders, self._write(rows.to(schema), version.number + 1)]
         if len(folders) > MAX_FOLDERS:
             folders = self._fold_newest(version, folders)
         self._commit(replace(version, folders=folders), batch)
@@ -91,19 +100,21 @@ class VersionedTable:
         """Make ``rows`` the table's whole content, once per batch."""
         version = self._latest()
         if not version.includes(batch):
+            folders = [self._write(rows, version.number + 1)]
             schema = rows.schema.toNullable().jsonValue()
-            self._commit(replace(version, schema=schema, folders=[self._write(rows)]), batch)
+            self._commit(replace(version, schema=schema, folders=folders), batch)
 
     def compact(self) -> None:
         """Rewrite the table as one folder in key order, so that lookups skip most of it."""
-        self.replace(in_key_order(self.read(), self.keys()))
+        if keys := self.keys():
+            self.replace(self.read().orderBy(*keys))
 
     def highest(self, column: str) -> int | None:
         """The greatest value of a column in the folders in force; each is scanned only once."""
         version = self._latest()
         for folder in version.folders:
             if (folder, column) not in self._highest:
-                top = self._scan(version, folder).agg(F.max(column)).first()[0]
+                top = self._newest_rows(version, [folder]).agg(F.max(column)).first()[0]
                 self._highest[folder, column] = top
         values = (self._highest[folder, column] for folder in version.folders)
         return max((value for value in values if value is not None), default=None)
@@ -119,18 +130,22 @@ class VersionedTable:
         names = self._storage.names_in(f"{self.path}/data")
         return [self._data_folder(name) for name in names if name not in used]
 
-    def _resolve(
+    def _newest_rows(
         self, version: _Version, folders: list[str], narrow: Narrow | None = None
     ) -> DataFrame:
-        """Each key's row from the newest of ``folders`` that has one."""
-        scans = [self._scan(version, folder) for folder in folders]
-        scans = scans or [empty_table(self.spark, StructType.fromJson(version.schema))]
-        oldest, *newer = map(narrow, scans) if narrow else scans
-        if not newer:
-            return oldest
-        changed = _newest_per_key(newer, version.keys)
-        same_key = [oldest[key].eqNullSafe(changed[key]) for key in version.keys]
-        return oldest.join(changed, same_key, "left_anti").unionByName(changed)
+        """Each key's row from the newest of ``folders`` that has one, found in a single scan."""
+        schema = StructType.fromJson(version.schema)
+        if folders:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+            rows = reader.parquet(*map(self._data_folder, folders))
+        else:
+            rows = empty_table(self.spark, schema)
+        if narrow:
+            rows = narrow(rows)
+        if len(folders) > 1:
+            newest_first = Window.partitionBy(*version.keys).orderBy(F.desc(_FOLDER))
+            rows = rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1")
+        return rows.drop(_FOLDER, "_rank")
 
     def _fold_newest(self, version: _Version, folders: list[str]) -> list[str]:
         """Merge the newest folders, leaving older ones alone while they outweigh the merge."""
@@ -138,15 +153,11 @@ class VersionedTable:
         start = len(folders) // 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        merged = in_key_order(self._resolve(version, folders[start:]), version.keys)
-        return [*folders[:start], self._write(merged)]
+        merged = self._newest_rows(version, folders[start:]).orderBy(*version.keys)
+        return [*folders[:start], self._write(merged, version.number + 1)]
 
-    def _scan(self, version: _Version, folder: str) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        return self.spark.read.schema(schema).parquet(self._data_folder(folder))
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid.uuid4().hex
+    def _write(self, rows: DataFrame, version_number: int) -> str:
+        folder = f"{_FOLDER}=v{version_number:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(self._data_folder(folder))
         return folder
 
@@ -180,17 +191,3 @@ class VersionedTable:
 
     def _data_folder(self, folder: str) -> str:
         return f"{self.path}/data/{folder}"
-
-
-def in_key_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each written file covers a narrow range of keys."""
-    return rows.orderBy(*keys) if keys else rows
-
-
-def _newest_per_key(frames: list[DataFrame], keys: list[str]) -> DataFrame:
-    if len(frames) == 1:
-        return frames[0]
-    aged = (frame.withColumn("_age", F.lit(-place)) for place, frame in enumerate(frames))
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
-    rows = reduce(DataFrame.unionByName, aged)
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_age", "_rank")
