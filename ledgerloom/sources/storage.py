@@ -23,6 +23,10 @@ class Storage:
     def is_file(self, path: str) -> bool:
         return self._files.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def names_in(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if the folder does not exist."""
         if not self.exists(folder):
