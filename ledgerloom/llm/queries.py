@@ -32,7 +32,7 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document with the one that stays of all that have its text."""
-    return exact_duplicates(read_table(spark, sf_dir, "documents"))
+    return exact_duplicates(read_table(spark, sf_dir, "documents")).drop("n_chunks")
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

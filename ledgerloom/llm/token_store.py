@@ -15,6 +15,7 @@ import struct
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,16 @@ def write_token_store(
 ) -> None:
     """Encode every whole text, append ``end_id`` and write the ids in ascending order of doc_id.
 
-    ``folder`` is an absolute path or URI that does not exist yet. A shard is closed once it has
-    reached ``shard_tokens``; no document is split. A null or empty text is just the end id. Null
-    ids come first, repeated rows are all written, and texts under one id follow the order of their
-    hashes. Other columns are ignored, and an empty table gives a store without shards.
+    ``folder`` must not exist yet. A shard is closed once it has reached ``shard_tokens``; no
+    document is split. A null or empty text is just the end id. Null ids come first, repeated rows
+    are all written, and texts under one id follow the order of their hashes. Other columns are
+    ignored, and an empty table gives a store without shards.
     """
     spark = documents.sparkSession
-    if Storage(spark, folder).exists(folder):
+    storage = Storage(spark, folder)
+    if storage.exists(folder):
         raise FileExistsError(folder)
+    folder = storage.qualified(folder)
     id_type = np.dtype("<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
     get_encoder = shared_encoder(spark, encoder)
 
@@ -83,6 +86,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` holds its own, the end id
     included, as little-endian unsigned 32-bit integers.
     """
+    folder = Storage(spark, folder).qualified(folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -194,5 +198,6 @@ def _write_shard(folder: str, name: str, runs: Iterable[_Run], id_type: np.dtype
 
 
 def _locate(folder: str, name: str) -> tuple[FileSystem, str]:
-    files, root = FileSystem.from_uri(folder)
+    # Spark takes the characters of a path literally, where Arrow expects a URI to be escaped.
+    files, root = FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, ":/@"))
     return files, f"{root.rstrip('/')}/shards/{name}"
