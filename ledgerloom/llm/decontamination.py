@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import document_key, indexes, stage, total, unused_name, with_findings
+from ledgerloom.llm.frames import (
+    document_key,
+    indexes,
+    sieve,
+    stage,
+    total,
+    unused_name,
+    with_findings,
+)
 from ledgerloom.llm.words import plain_word_count, plain_words
 
 _POSITION_MASK = 2**31 - 1
@@ -106,9 +114,9 @@ class Winnowing:
 
     def _join(self, found: DataFrame, wanted: DataFrame) -> DataFrame:
         wanted = stage(wanted.distinct(), "benchmark-fingerprints")
-        cell = F.shiftrightunsigned("fingerprint", 64 - self.filter_bits)
-        cells = F.broadcast(wanted.select(cell.alias("cell")).distinct())
-        return found.join(cells, cell == F.col("cell"), "left_semi").join(wanted, "fingerprint")
+        fingerprint = F.col("fingerprint")
+        likely, _ = sieve(found, fingerprint, wanted.select(fingerprint), self.filter_bits)
+        return likely.join(wanted, "fingerprint")
 
 
 def find_contamination(
@@ -145,7 +153,8 @@ def drop_contaminated(
     """The rows that ``find_contamination`` calls clean, with all their columns unchanged."""
     key = unused_name(documents, "key")
     contaminated = _hits(documents, benchmark, winnowing).select(F.col("key").alias(key))
-    return documents.join(contaminated, document_key() == F.col(key), "left_anti")
+    suspects, clean = sieve(documents, document_key(), contaminated, winnowing.filter_bits)
+    return suspects.join(contaminated, document_key() == F.col(key), "left_anti").union(clean)
 
 
 def _hits(documents: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> DataFrame:

@@ -46,6 +46,24 @@ def with_findings(
     return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
 
 
+def sieve(
+    rows: DataFrame, key: Column, wanted: DataFrame, bits: int = 23
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``wanted``, and those where it is not.
+
+    No row is shuffled, so only the first part need go through an exact join. What is broadcast
+    is at most ``2 ** bits`` integers; with more keys than that the first part merely grows.
+    """
+    cell = unused_name(rows, "cell")
+
+    def cell_of(value: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
+
+    cells = F.broadcast(wanted.select(cell_of(wanted[0]).alias(cell)).distinct())
+    marked = cell_of(key) == F.col(cell)
+    return rows.join(cells, marked, "left_semi"), rows.join(cells, marked, "left_anti")
+
+
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of their values and so the same in every run."""
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(max_rows)
