@@ -111,7 +111,7 @@ class SecretFeatures:
             .collect()
         )
         return cls(
-            [word.lower() for word in dictionary],
+            list(dictionary),
             [cue.word for cue in cues if cue.share > 0.5],
             [cue.word for cue in cues if cue.share < 0.5],
         )
@@ -219,5 +219,5 @@ def _words(text: Column | str) -> Column:
 
 def _sql_list(words: Sequence[str]) -> str:
     """The right side of an IN; one SQL text is far quicker to build than thousands of literals."""
-    usable = [word for word in words if re.fullmatch("[a-z]+", word)]
+    usable = [word.lower() for word in words if re.fullmatch("[A-Za-z]+", word)]
     return "('" + "', '".join(usable) + "')"

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 
 import pytest
 from hypothesis import given, settings
@@ -99,7 +100,7 @@ def test_only_an_overlong_conversation_is_cut_and_it_loses_no_turn(spark):
 
     found = examples.collect()
     assert max(len(row.turns) for row in found) == 20
-    assert len({row.part for row in found}) == 15
+    assert len({row.part for row in found}) == math.ceil(350 / 20)
     assert [(row.part, row.piece) for row in found if row.conv_id == 2] == [(0, 0)]
     assert rows_of(read_back_digests(examples)) == [
         digests_of(1, turns + [("user", "stuck")] * 50),
