@@ -1,13 +1,14 @@
 """Strict decoding of JSON text against a declared schema.
 
 ``from_json`` alone is too forgiving for money: it rounds decimals, reads numbers as text and
-text as numbers, and ignores whatever follows the first value. So its result is used only where
-none of that can have happened, which is nearly always. Other texts are parsed again into Spark's
-variant type, which keeps every value's JSON type, and checked field by field. All of it runs in
-the JVM.
+text as numbers, and ignores whatever follows the first value. So its typed result is used only
+where none of that can have happened, which is nearly always. Other texts are read again by the
+same parser, with every value kept as the characters that were sent, and checked field by field.
+All of it runs in the JVM.
 """
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,28 +18,34 @@ from pyspark.sql import types as T
 
 from ledgerloom.functions.columns import quoted
 
-# Parsed after the text; it is only reached, in its place, if the text was one complete value.
-_END_MARK = "end of record"
+# The name in the JSON around a text. It is drawn at random, so that no text can imitate it.
+_MARK = f"mark_{uuid.uuid4().hex}"
 _STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                         'columnNameOfCorruptRecord', 'error')"""
 
+# JSON's strings, after their opening quote, and its numbers.
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+")({_STRING_REST})'
+_NEXT_NUMBER = rf'\G((?:[^-"\d]++|"{_STRING_REST})*+)({_NUMBER})(?!\s*+:)'
+_STRING_TAG = "s"
+
 
 def decode_json(frame: DataFrame, column: str, schema: T.StructType) -> DataFrame:
     """Add the struct ``fields`` and the flag ``all_fit``, decoded from a column of JSON text.
 
-    ``fields`` is null unless the text is exactly one JSON object. Unknown fields are ignored.
-    A field that is absent or null is null, and so is one that does not fit its type without
-    loss; ``all_fit`` is false if that happened to a number, text or flag. Declare a field as
-    variant to receive it as it was sent. An object that repeats a name is either refused or
-    read with the last value.
+    ``fields`` is null unless the text is exactly one JSON object. Unknown fields are ignored, and
+    a repeated name has its last value. A field that is absent or null is null, and so is one that
+    does not fit its type without loss; ``all_fit`` is false if that happened to a number, text or
+    flag. Declare a field as variant to receive any of these three as it was sent.
     """
     text = quoted(column)
-    is_plain = f"""
-        quick.error IS NULL AND quick.mark = '{_END_MARK}' AND size(quick.records) = 2
-        AND NOT {_is_doubtful(text, schema)}"""
+    names = [quoted(name) for name in schema.names]
+    typed = ", ".join(f"quick.{_MARK}[0].{name} AS {name}" for name in names)
     decoded = _in_steps(
-        _read_quickly(text, schema),
-        f"""quick -> IF({is_plain}, (quick.records[0] AS fields, true AS all_fit),
+        _parse_whole(text, _field_list(schema)),
+        f"""quick -> IF({_is_whole("quick")} AND NOT {_is_doubtful(text, schema)},
+                        (struct({typed}) AS fields, true AS all_fit),
                         {_read_carefully(text, schema)}[0])""",
     )
     return frame.select("*", F.expr(f"inline({decoded})"))
@@ -58,12 +65,19 @@ def _in_steps(value: str, *steps: str) -> str:
     return result
 
 
-def _read_quickly(text: str, schema: T.StructType) -> str:
-    wrapped = f"""concat('{{"records":[', {text}, ',null],"mark":"{_END_MARK}"}}')"""
-    wrapper = f"records array<{_type_name(schema)}>, mark string, error string"
+def _parse_whole(text: str, fields: str) -> str:
+    """SQL that parses a text as the start of a list which a marked object ends."""
+    wrapped = f"""concat('{{"{_MARK}":[', {text}, ',{{"{_MARK}":true}}]}}')"""
+    wrapper = f"{_MARK} array<struct<{fields}, {_MARK}: boolean>>, error string"
     return f"from_json({wrapped}, {_literal(wrapper)}, {_STANDARD_JSON})"
 
 
+def _is_whole(parsed: str) -> str:
+    """The marked object comes second only if the text was one complete value."""
+    first, second = (f"get({parsed}.{_MARK}, {place})" for place in (0, 1))
+    return f"({parsed}.error IS NULL AND {first} IS NOT NULL AND {second}.{_MARK} IS TRUE)"
+
+
 def _is_doubtful(text: str, schema: T.StructType) -> str:
     """SQL that is true at least for all texts with a value that ``from_json`` would convert."""
     fields_by_doubt = defaultdict(list)
@@ -72,6 +86,8 @@ def _is_doubtful(text: str, schema: T.StructType) -> str:
             return "true"
         if isinstance(data_type, T.StringType):
             fields_by_doubt['[^"n]'].append(f'(?<="{name}":)')
+        elif isinstance(data_type, T.VariantType):
+            fields_by_doubt[r"[\[{]"].append(f'(?<="{name}":)')
         elif isinstance(data_type, T.DecimalType):
             text_or_inexact = rf'"|[-\d]++(?:\.\d{{{data_type.scale + 1}}}|[.\d]*+[eE])'
             fields_by_doubt[text_or_inexact].append(f'(?<="{name}":)')
@@ -94,18 +110,39 @@ def _leaves(data_type: T.DataType, name: str = "") -> Iterator[tuple[str, T.Data
 
 
 def _read_carefully(text: str, schema: T.StructType) -> str:
-    shape = _literal(_type_name(schema, leaf="variant"))
+    """Strings are tagged and numbers quoted, so that parsing keeps their kind and every digit."""
+    tagged = f"regexp_replace({text}, r'{_NEXT_STRING_VALUE}', '$1{_STRING_TAG}$2')"
+    protected = f"""regexp_replace({tagged}, r'{_NEXT_NUMBER}', '$1"$2"')"""
     return _in_steps(
-        f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""",
-        f"""parsed -> CASE WHEN try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'
-                           THEN try_variant_get(parsed, '$[0]', {shape}) END""",
+        _parse_whole(protected, _field_list(schema, as_text=True)),
+        f"parsed -> IF({_is_whole('parsed')}, parsed.{_MARK}[0], NULL)",
+        f"object -> {_open_fields('object', schema)}",
         f"sent -> named_struct('sent', sent, 'typed', {_typed('sent', schema)})",
         f"pair -> (pair.typed AS fields, {_fits('pair.sent', 'pair.typed', schema)} AS all_fit)",
     )
 
 
+def _open_fields(parsed: str, schema: T.StructType) -> str:
+    fields = (
+        f"{_opened(f'{parsed}.{quoted(f.name)}', f.dataType)} AS {quoted(f.name)}" for f in schema
+    )
+    return f"CASE WHEN {parsed} IS NOT NULL THEN struct({', '.join(fields)}) END"
+
+
+def _opened(text: str, data_type: T.DataType) -> str:
+    """SQL that parses a field's text down to its plain values; null if it has another shape."""
+    if isinstance(data_type, T.StructType):
+        shape = _literal(f"struct<{_field_list(data_type, as_text=True)}>")
+        parsed = f"IF(startswith({text}, '{{'), from_json({text}, {shape}), NULL)"
+        return _in_steps(parsed, f"object -> {_open_fields('object', data_type)}") + "[0]"
+    if isinstance(data_type, T.ArrayType):
+        parsed = f"IF(startswith({text}, '['), from_json({text}, 'array<string>'), NULL)"
+        return f"transform({parsed}, element -> {_opened('element', data_type.elementType)})"
+    return text
+
+
 def _typed(sent: str, data_type: T.DataType) -> str:
-    """SQL for the variants in ``sent`` as ``data_type``, each null if it does not fit."""
+    """SQL for the plain values in ``sent`` as ``data_type``, each null if it does not fit."""
     if isinstance(data_type, T.StructType):
         fields = (
             f"{_typed(f'{sent}.{quoted(f.name)}', f.dataType)} AS {quoted(f.name)}"
@@ -114,29 +151,37 @@ def _typed(sent: str, data_type: T.DataType) -> str:
         return f"CASE WHEN {sent} IS NOT NULL THEN struct({', '.join(fields)}) END"
     if isinstance(data_type, T.ArrayType):
         return f"transform({sent}, element -> {_typed('element', data_type.elementType)})"
-    if isinstance(data_type, T.VariantType):
-        return sent
 
-    kind, value = f"schema_of_variant({sent})", f"try_cast({sent} AS {data_type.simpleString()})"
+    string = f"IF(startswith({sent}, '{_STRING_TAG}'), substr({sent}, 2), NULL)"
+    value, is_number = f"try_cast({sent} AS {data_type.simpleString()})", f"{sent} RLIKE '^[-0-9]'"
+    if isinstance(data_type, T.StringType):
+        return string
+    if isinstance(data_type, T.VariantType):
+        return f"IF({sent} RLIKE '^[-0-9tf]', try_parse_json({sent}), CAST({string} AS VARIANT))"
+    if isinstance(data_type, T.BooleanType):
+        return f"IF({sent} IN ('true', 'false'), {value}, NULL)"
     if isinstance(data_type, T.IntegralType):
-        return f"CASE WHEN {kind} = 'BIGINT' THEN {value} END"
-    if isinstance(data_type, (T.StringType, T.BooleanType)):
-        return f"CASE WHEN {kind} = '{data_type.simpleString().upper()}' THEN {value} END"
+        return f"IF({sent} RLIKE '^-?[0-9]+$', {value}, NULL)"
     if isinstance(data_type, T.DoubleType):
-        return f"CASE WHEN {kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN {value} END"
+        return f"IF({is_number}, {value}, NULL)"
     if isinstance(data_type, T.DecimalType):
-        # A variant reports a decimal's scale without trailing zeros; exponents make a double.
-        scales = "|".join(map(str, range(data_type.scale + 1)))
-        return (
-            f"CASE WHEN {kind} RLIKE '^(BIGINT|DECIMAL[(][0-9]+,({scales})[)])' "
-            f"OR ({kind} = 'DOUBLE' AND CAST({value} AS DOUBLE) = try_cast({sent} AS DOUBLE)) "
-            f"THEN {value} END"
-        )
+        return f"""CASE WHEN {sent} RLIKE '^-?[0.]+([eE]|$)' THEN CAST(0 AS {_type_name(data_type)})
+                        WHEN {is_number} AND {_places(sent)} BETWEEN -38 AND {data_type.scale}
+                        THEN {value} END"""
     raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
 
 
+def _places(number: str) -> str:
+    """SQL for how far behind the decimal point the last digit other than 0 of a number lies."""
+    decimals = f"length(regexp_extract({number}, '[.]([0-9]+)'))"
+    digits = f"regexp_replace({number}, '[.]|[eE].*', '')"
+    final_zeros = f"(length({digits}) - length(trim(TRAILING '0' FROM {digits})))"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS DOUBLE), 0)"
+    return f"({decimals} - {final_zeros} - {exponent})"
+
+
 def _fits(sent: str, typed: str, data_type: T.DataType) -> str:
-    """SQL that is true if typing lost none of the variants in ``sent``."""
+    """SQL that is true if typing lost none of the plain values in ``sent``."""
     if isinstance(data_type, T.StructType):
         return " AND ".join(
             _fits(f"{sent}.{quoted(f.name)}", f"{typed}.{quoted(f.name)}", f.dataType)
@@ -145,17 +190,22 @@ def _fits(sent: str, typed: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         each = f"(before, after) -> {_fits('before', 'after', data_type.elementType)}"
         return f"array_contains(zip_with({sent}, {typed}, {each}), false) IS NOT TRUE"
-    return f"({typed} IS NOT NULL OR {sent} IS NULL OR is_variant_null({sent}))"
+    return f"({typed} IS NOT NULL OR {sent} IS NULL)"
+
+
+def _field_list(schema: T.StructType, as_text: bool = False) -> str:
+    """A struct's fields in SQL, optionally all as strings."""
+    return ", ".join(
+        f"{quoted(f.name)}: {'string' if as_text else _type_name(f.dataType)}" for f in schema
+    )
 
 
-def _type_name(data_type: T.DataType, leaf: str | None = None) -> str:
-    """A type in SQL, optionally with all its plain fields replaced by ``leaf``."""
+def _type_name(data_type: T.DataType) -> str:
     if isinstance(data_type, T.StructType):
-        fields = (f"{quoted(f.name)}: {_type_name(f.dataType, leaf)}" for f in data_type)
-        return f"struct<{', '.join(fields)}>"
+        return f"struct<{_field_list(data_type)}>"
     if isinstance(data_type, T.ArrayType):
-        return f"array<{_type_name(data_type.elementType, leaf)}>"
-    return leaf or data_type.simpleString()
+        return f"array<{_type_name(data_type.elementType)}>"
+    return data_type.simpleString()
 
 
 def _literal(text: str) -> str:

@@ -20,6 +20,9 @@ def test_only_one_complete_object_is_a_record(spark):
     texts = [None, "", " ", "null", "7", '"x"', "ping", '[{"n":1}]', '{"n":1', '{"n":1}}']
     texts += ['{"n":1} x', '{"n":1}{"n":2}', '{"n":1},{"n":2}', '{"n":1}]', '{"n":1},null]}']
     texts += ["{'n':1}", '{"n":1,}', '{"f":NaN}', '{"n":01}', '{"z":[1,},"n":1}', '{"s":"a\tb"}']
+    texts += ['{"n":1},"end of record"', '{"n":1},null],"mark":"end of record"} junk']
+    texts += ['{"n":1},null],"more":[1', '{"n":1}],"records":[{"n":2}', "{1:2}", '{"d":1.}']
+    texts += [text.replace('"n":1', '"s":"\\u00e9"') for text in texts if text]
     assert [row.line for row in decode(spark, SCHEMA, texts) if row.fields is not None] == []
 
 
@@ -52,6 +55,37 @@ def test_a_value_is_taken_only_if_it_fits_without_loss(spark, field, fitting, mi
     assert found == expected * len(layouts)
 
 
+def test_decimals_with_exponents_keep_every_digit(spark):
+    sent = {
+        '{"amount":9.999999999999999E13}': ("99999999999999.99", None),
+        '{"qty":1.2345678901234567891E11}': (None, "123456789012.34567891"),
+        '{"amount":-12300e-4,"qty":0e999999999999}': ("-1.23", "0"),
+    }
+    misfits = ["9.9999999999999999E13", "1.0000000000000000001e0", "1e14", "1e-99999999999"]
+    texts = [*sent, *(f'{{"amount":{number}}}' for number in misfits)]
+    found = decode(spark, "amount decimal(16,2), qty decimal(20,8)", texts)
+    exact = [(*(value and Decimal(value) for value in pair), True) for pair in sent.values()]
+    assert [(*row.fields, row.all_fit) for row in found] == exact + [(None, None, False)] * 4
+
+
+def test_an_unrelated_escape_never_changes_the_answer(spark):
+    schema = "n int, s string, v variant, o struct<n int>"
+    answers = {
+        '"x":1,"x":2,"n":3': (3, None, None, None, True),
+        '"x":{"y":1,"y":[2e400,"\\"3"]},"n":3': (3, None, None, None, True),
+        '"n":1,"n":2,"s":5,"s":"a: 1"': (2, "a: 1", None, None, True),
+        '"n":1,"n":null,"o":{"n":4,"n":5}': (None, None, None, (5,), True),
+        '"v":202403,"o":7': (None, None, "202403", None, True),
+        '"v":"{1}","o":"{}"': (None, None, '"{1}"', None, True),
+        '"v":{"a":1,"a":2},"s":"true"': (None, "true", None, None, False),
+        '"v":[1]': (None, None, None, None, False),
+    }
+    texts = ["{" + body + end for end in ("}", ',"z":"\\u00e9"}') for body in answers]
+    decoded = decode_json(lines(spark, *texts), "line", StructType.fromDDL(schema))
+    shown = ["fields.n", "fields.s", "to_json(fields.v)", "fields.o", "all_fit"]
+    assert decoded.orderBy("line_no").selectExpr(*shown).collect() == [*answers.values()] * 2
+
+
 def test_a_misfit_leaves_other_fields_alone_and_unknown_fields_mean_nothing(spark):
     texts = ['{"n":"x","s":"a"}', '{"other":{"s":1},"N":2,"s":"a"}']
     misfit, unknown = decode(spark, SCHEMA, texts)

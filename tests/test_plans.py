@@ -100,7 +100,7 @@ def test_the_rows_of_a_hot_key_are_split_over_tasks(spark, small_tables, no_broa
 
 @pytest.mark.parametrize(
     ("name", "parser"),
-    [("ledger_gap_head", "from_json("), ("access_log_rollup", "regexp_replace(")],
+    [("ledger_gap_head", ":[, payload#"), ("access_log_rollup", "regexp_replace(")],
 )
 def test_text_is_parsed_once(spark, small_tables, name, parser):
     assert plan_of(QUERIES[name](spark, small_tables)).count(parser) == 1
