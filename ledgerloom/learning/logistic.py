@@ -33,30 +33,31 @@ def descend_on_point_file(
     return descend(read_points(spark, path, len(start)), start, iterations)
 
 
-def fit(
-    points: DataFrame, dimensions: int = DIMENSIONS, tolerance: float = 1e-6, max_passes: int = 100
-) -> np.ndarray:
+def fit(points: DataFrame, dimensions: int = DIMENSIONS, tolerance: float = 1e-6) -> np.ndarray:
     """The weights whose mean loss is within about ``tolerance`` of the lowest possible.
 
     Newton's method needs a handful of passes over the data where gradient steps need hundreds,
-    and for few dimensions the extra sums are cheap. A step that raises the loss is halved.
+    and for few dimensions the extra sums are cheap. A step that raises the loss is halved. The
+    passes go on until the weights have settled; points so large that they cannot are an error.
     """
     weights, step, lowest_loss = np.zeros(dimensions), np.zeros(dimensions), np.inf
     shape = (dimensions + 2, dimensions + 1)
     with cached(points.select("label", "coordinates")) as examples:
-        for _ in range(max_passes):
+        while True:
             sums = sum_over_rows(examples, partial(_newton_sums, weights + step), shape)
+            if not np.isfinite(sums).all():
+                raise ArithmeticError("the points are too large to fit in double precision")
             hessian, gradient = sums[:-2, :-1], sums[:-2, -1]
             loss, count = sums[-2:, -1]
-            if loss > lowest_loss:
+            if loss >= lowest_loss:
                 step /= 2
+                if np.array_equal(weights + step, weights):
+                    raise ArithmeticError(f"no step brings the loss within {tolerance} of its least")
                 continue
             weights, lowest_loss = weights + step, loss
             step = -_solve_scaled(hessian, gradient)
             if -gradient @ step <= tolerance * count:
                 break
-        else:
-            log.warning("the weights had not settled after %d passes", max_passes)
     log.info("fitted weights: %s", weights.tolist())
     return weights
 

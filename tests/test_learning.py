@@ -111,6 +111,12 @@ def test_fitting_copes_with_separable_constant_and_repeated_dimensions(spark):
     assert scored.where("abs(probability - (label + 1) / 2) < 0.001").count() == 4
 
 
+def test_weights_that_cannot_settle_are_an_error(spark):
+    points = frame(spark, "label int, coordinates array<double>", [(1, [1e200]), (-1, [1.0])])
+    with pytest.raises(ArithmeticError, match="too large"):
+        logistic.fit(points, dimensions=1)
+
+
 def test_user_vectors_minimise_their_loss_and_the_fit_is_reported(spark, small_tables):
     given = defaultdict(list)
     for row in table_rows(small_tables, "movie_ratings"):
