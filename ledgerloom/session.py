@@ -38,6 +38,12 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names begin with ``prefix``, named without it."""
+    settings = spark.conf.getAll.items()
+    return {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` inside the block and put the earlier values back afterwards."""

@@ -1,15 +1,20 @@
 """Connecting to a relational database."""
 
 import logging
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import settings_under
+
 log = logging.getLogger(__name__)
 
-URL_SETTING = "spark.ledgerloom.jdbc.url"
+SETTINGS_PREFIX = "spark.ledgerloom.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,7 @@ class Database:
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """A table; over several connections, if ``split_by`` names an integer column."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
+        reader = self.spark.read.format("jdbc").options(url=self.url, **self._options)
         if split_by and (bounds := self.bounds(table, split_by)):
             reader = reader.options(
                 partitionColumn=split_by,
@@ -46,14 +51,15 @@ class Database:
         writer = rows.write.options(numPartitions=self.connections, batchsize=self.rows_per_call)
         if declared:
             writer = writer.option("createTableColumnTypes", ", ".join(declared))
-        writer.jdbc(self.url, table, properties=dict(self.properties))
+        writer.jdbc(self.url, table, properties=self._options)
 
-    def bounds(self, table: str, column: str) -> tuple[int, int] | None:
-        """The lowest and highest value of an integer column; none for an empty table."""
+    def bounds(self, table: str, column: str, below: int | None = None) -> tuple[int, int] | None:
+        """The lowest and highest value of an integer column, or of those ``below`` a limit."""
         with self.connect() as connection:
+            name = connection.quote(column)
+            rows = table if below is None else f"{table} WHERE {name} < {below:d}"
             lowest, highest = (
-                connection.value(f"SELECT {bound}({connection.quote(column)}) FROM {table}")
-                for bound in ("MIN", "MAX")
+                connection.value(f"SELECT {bound}({name}) FROM {rows}") for bound in ("MIN", "MAX")
             )
         return None if lowest is None else (int(lowest), int(highest))
 
@@ -61,6 +67,9 @@ class Database:
     def connect(self) -> Iterator["Connection"]:
         """Open a connection from this process for the length of the block."""
         java = self.spark._jvm.java
+        # Java hands out a connector from --jars or --packages only once Spark has wrapped it.
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        jdbc.DriverRegistry.register(self._options["driver"])
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
@@ -70,6 +79,19 @@ class Database:
         finally:
             link.close()
 
+    @cached_property
+    def _options(self) -> dict[str, str]:
+        """The properties, with the connector's class looked up in all jars unless they name it."""
+        if "driver" in self.properties:
+            return dict(self.properties)
+        jvm = self.spark._jvm
+        jars = jvm.org.apache.spark.util.Utils.getContextOrSparkClassLoader()
+        offered = jvm.java.util.ServiceLoader.load(jars.loadClass("java.sql.Driver"), jars)
+        for connector in offered.iterator():
+            if connector.acceptsURL(self.url):
+                return {**self.properties, "driver": connector.getClass().getName()}
+        raise ValueError("no JDBC connector takes this address; add one with --jars or --packages")
+
 
 class Connection:
     """A connection for control statements; no table rows pass through it."""
@@ -121,12 +143,15 @@ class Connection:
 def session_database(spark: SparkSession) -> Database:
     """The database that the session names in ``spark.ledgerloom.jdbc.url``.
 
-    Without that setting it is an in-memory database of the engine bundled with Spark. Only
-    this process sees it, so it serves a local session but not a cluster.
+    Further settings under that prefix, such as ``user`` and ``password``, are its properties.
+    Without an address it is an in-memory database of the engine bundled with Spark. Only this
+    process sees that, so a cluster is refused.
     """
-    url = spark.conf.get(URL_SETTING, None)
-    if url:
-        return Database(spark, url)
+    properties = settings_under(spark, SETTINGS_PREFIX)
+    if url := properties.pop("url", None):
+        return Database(spark, url, properties)
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {URL_SETTING} to a database that every executor can reach")
     log.info("%s is not set; using a database inside this process", URL_SETTING)
     # Keeps the engine from leaving a log file in the working directory.
     spark._jvm.java.lang.System.setProperty(
