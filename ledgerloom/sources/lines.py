@@ -11,6 +11,7 @@ from ledgerloom.sources.topics import from_kafka_columns
 
 # The most digits that always fit each integer type.
 _SAFE_DIGITS = {"int": 9, "bigint": 18}
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
@@ -27,9 +28,17 @@ def read_lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFra
     return lines.select(*columns)
 
 
-def write_lines(frame: DataFrame, column: str, path: str) -> None:
-    """Write each non-null value, followed by a line break, to UTF-8 files in a new folder."""
-    frame.select(column).dropna().write.text(path)
+def write_lines(frame: DataFrame, column: str, path: str, append: bool = False) -> None:
+    """Write each non-null value, followed by a line break, to UTF-8 files in a new folder.
+
+    Readers take U+FEFF at the start of a file for a byte order mark and drop it. So a file whose
+    text begins with that character gets a mark of its own in front.
+    """
+    opens_file = F.expr("monotonically_increasing_id() = bigint(spark_partition_id()) << 33")
+    needs_mark = opens_file & F.col(column).startswith(_BYTE_ORDER_MARK)
+    line = F.concat(F.when(needs_mark, _BYTE_ORDER_MARK).otherwise(""), column)
+    writer = frame.select(column).dropna().select(line).write.option("maxRecordsPerFile", 0)
+    writer.mode("append" if append else "error").text(path)
 
 
 def stream_lines(spark: SparkSession, source: str, options: Mapping[str, str]) -> DataFrame:

@@ -44,3 +44,9 @@ def test_damage_shows_even_when_the_totals_agree(spark):
 def test_a_missing_corpus_is_rejected(spark, folder):
     with pytest.raises(FileNotFoundError):
         check_round_trip(spark, f"{folder}/nothing", f"{folder}/copy")
+
+
+def test_texts_that_begin_like_a_byte_order_mark_survive_a_round_trip(spark, folder):
+    texts = frame(spark, "text string", [(None,), ("plain",)] + [("\ufeffmarked",)] * 6)
+    texts.repartition(3).write.parquet(f"{folder}/documents.parquet")
+    assert check_round_trip(spark, f"{folder}/documents.parquet", f"{folder}/copy").first().agree
