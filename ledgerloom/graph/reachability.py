@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.lineage import materialize
+from ledgerloom.plans.shaping import summarise
 
 log = logging.getLogger(__name__)
 
@@ -17,16 +18,19 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
 
     All pairs within ``reach`` links are known, with their exact distance. A farther pair has a
     page on its shortest path at exactly that distance, so extending only the pairs at the rim
-    by all known ones doubles the reach. A graph of diameter d takes about log2(d) steps.
+    by all known ones doubles the reach. A graph of diameter d takes about log2(d) steps,
+    and each step writes only the pairs that it adds.
     """
-    pairs, reach = materialize(links.select(*_PAIR, F.lit(1).alias("hops")), "closure"), 1
+    pairs = newest = materialize(links.select(*_PAIR, F.lit(1).alias("hops")), "closure")
+    reach, total = 1, 0
     while True:
-        total, at_rim = pairs.agg(F.count("*"), F.count_if(F.col("hops") == reach)).first()
+        added, at_rim = summarise(newest, F.count("*"), F.count_if(F.col("hops") == reach))
+        total += added
         log.info("%d pairs within %d links", total, reach)
         if not at_rim:
             return pairs.select(*_PAIR)
-        rim = pairs.where(F.col("hops") == reach).selectExpr("source_url", "target_url AS via")
+        rim = newest.where(F.col("hops") == reach).selectExpr("source_url", "target_url AS via")
         onward = pairs.selectExpr("source_url AS via", "target_url", f"hops + {reach} AS hops")
-        extended = pairs.unionByName(rim.join(onward, "via").drop("via"))
-        pairs = materialize(extended.groupBy(*_PAIR).agg(F.min("hops").alias("hops")), "closure")
-        reach *= 2
+        found = rim.join(onward, "via").groupBy(*_PAIR).agg(F.min("hops").alias("hops"))
+        newest = materialize(found.join(pairs, _PAIR, "left_anti"), "closure")
+        pairs, reach = pairs.unionByName(newest), reach * 2

@@ -1,9 +1,15 @@
 """Choices that the optimizer cannot make by itself."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import session_settings
+
 _MAX_FAN_OUT = 32
+_ROWS_PER_SMALL_TASK = 5000
+_PLANNED_ONCE = {"spark.sql.adaptive.enabled": "false"}
 
 
 def spread(frame: DataFrame) -> DataFrame:
@@ -40,3 +46,21 @@ def splittable(per_key: DataFrame) -> DataFrame:
     """
     first_key = per_key.columns[0]
     return with_column_once(per_key, first_key, F.col(first_key))
+
+
+def summarise(frame: DataFrame, *measures: Column) -> Row:
+    """Aggregate a whole frame in a single job, without stopping to replan after each stage."""
+    with session_settings(frame.sparkSession, _PLANNED_ONCE):
+        return frame.agg(*measures).collect()[0]
+
+
+def planned_for(spark: SparkSession, rows: int) -> AbstractContextManager:
+    """Plan the block's work for about this many rows.
+
+    While they make no more than one small task per core, replanning after every stage takes longer
+    than the work itself, and no key can be hot enough to need it.
+    """
+    tasks = rows // _ROWS_PER_SMALL_TASK + 1
+    is_small = tasks <= min(spark.sparkContext.defaultParallelism, _MAX_FAN_OUT)
+    few_tasks = {**_PLANNED_ONCE, "spark.sql.shuffle.partitions": str(tasks)}
+    return session_settings(spark, few_tasks if is_small else {})
