@@ -45,8 +45,8 @@ def ledger_merge_vouchers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ledger_merge_vouchers_paged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The monthly documents in pages of bounded size, for companies of any size."""
-    return documents.merge_vouchers(_vouchers(spark, sf_dir), page_size=1000)
+    """The monthly documents in pages of a thousand items, for companies of any size."""
+    return documents.merge_vouchers_in_pages(_vouchers(spark, sf_dir), page_items=1000)
 
 
 def duplicate_voucher_ids(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,9 +26,18 @@ LEDGER_MERGE_VOUCHERS = f"""
     FROM ({WELL_FORMED_VOUCHERS}) GROUP BY 1, 2"""
 
 LEDGER_MERGE_VOUCHERS_PAGED = f"""
-    SELECT company_id, account_period, partition_no, record_offset // 1000 AS page_no,
-           {_MERGED_ITEMS}
-    FROM ({WELL_FORMED_VOUCHERS}) GROUP BY 1, 2, 3, 4"""
+    WITH begun AS (
+        SELECT company_id, account_period,
+               greatest(sum(len(items)) OVER so_far - greatest(len(items), 1), 0) // 1000 AS page_no
+        FROM ({WELL_FORMED_VOUCHERS})
+        WINDOW so_far AS (PARTITION BY company_id, account_period
+                          ORDER BY partition_no, record_offset)),
+    pages AS (SELECT *, unnest(range(greatest((len(items) + 999) // 1000, 1))) AS page_no
+              FROM ({LEDGER_MERGE_VOUCHERS}))
+    SELECT company_id, account_period, page_no, coalesce(vouchers, 0) AS voucher_count,
+           items[page_no * 1000 + 1 : page_no * 1000 + 1000] AS items
+    FROM pages LEFT JOIN (SELECT *, count(*) AS vouchers FROM begun GROUP BY ALL)
+        USING (company_id, account_period, page_no)"""
 
 DUPLICATE_VOUCHER_IDS = f"""
     SELECT voucher_id, count(*) AS messages, min(sent_at) AS first_sent_at,

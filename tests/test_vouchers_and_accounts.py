@@ -12,8 +12,14 @@ from ledgerloom.sources.batch_log import Batch
 from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.topics import FolderTopic
 from ledgerloom.vouchers import queries as vouchers
-from ledgerloom.vouchers.documents import publish_vouchers, summarise_published
-from tests.builders import table_rows
+from ledgerloom.vouchers.documents import (
+    merge_vouchers,
+    merge_vouchers_in_pages,
+    publish_vouchers,
+    summarise_published,
+)
+from tests.books import RECORDS, item, records, voucher
+from tests.builders import frame, table_rows
 from tests.comparison import rows_of
 from tests.plain_hashes import plain_murmur2, plain_string_hash
 
@@ -109,3 +115,19 @@ def test_each_account_has_one_writer_that_meets_its_months_in_order(spark, mediu
 
 def account_of(row) -> tuple:
     return row["company_id"], row["subject_code"]
+
+
+def test_pages_are_full_and_add_up_to_the_merged_document(spark):
+    sent = []
+    for number, size in enumerate([0, 2, 13, 0, 5, 0]):
+        items = [item("1001", 1, 100 * number + place) for place in range(size)]
+        sent += records(voucher(202403, *items), first_offset=number * 7000)
+        sent += records(voucher(202402, *items[:1]), first_offset=number * 7000 + 1)
+    decoded = decode_vouchers(frame(spark, RECORDS, sent))
+    small, *large = rows_of(merge_vouchers_in_pages(decoded, page_items=5))
+    (*_, february), (*_, march) = rows_of(merge_vouchers(decoded))
+    assert small == (7, 202402, 0, 6, february)
+    assert large == [
+        (7, 202403, page, begun, march[5 * page : 5 * page + 5])
+        for page, begun in enumerate([3, 0, 1, 2])
+    ]
