@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.learning import kmeans, logistic
 from ledgerloom.learning.factorisation import factorise
 from ledgerloom.learning.points import parse_points
+from ledgerloom.learning.recommendations import recommend
 from ledgerloom.learning.vector_sums import vector_means
 from ledgerloom.operators.ranking import sample_rows
 from ledgerloom.sources.tables import read_table, table_path
@@ -61,5 +62,10 @@ def als_fitted_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.predict(model.pairs).withColumn("rmse", F.lit(model.errors[-1]))
 
 
+def als_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The factors, and for every user the ten unrated movies that they score highest."""
+    return recommend(factorise(read_table(spark, sf_dir, "movie_ratings")))
+
+
 def _points(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parse_points(read_table(spark, sf_dir, "point_lines"))

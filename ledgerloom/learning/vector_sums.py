@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.vectors import is_finite
+from ledgerloom.plans.lineage import materialize
 
 
 def vector_means(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -23,6 +24,7 @@ def vector_means(rows: DataFrame, key: str, vector: str) -> DataFrame:
         .agg(F.count("*").alias("vectors"), F.sum("element").alias("total"))
         .withColumn("mean", F.col("total") / F.col("vectors"))
     )
+    totals = materialize(totals, "vector-means")
     overall = totals.groupBy("dimension").agg(F.sum("total").alias("grand_total"))
     return totals.join(overall, "dimension").select(*totals.columns, "grand_total")
 
