@@ -7,6 +7,7 @@ the partitions of hot keys.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from ledgerloom.functions.columns import quoted
 
 # The longest list of values that is handed to a data source as a filter.
 MAX_PUSHED_VALUES = 1000
+# More integers than that are looked at in so many buckets, and handed over as so many ranges.
+_BUCKETS, _MAX_PUSHED_RANGES = 4096, 64
 _TYPES_EXACT_AS_TEXT = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
 
@@ -48,25 +51,19 @@ def matching_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Like :func:`matching_keys`, prepared for tables that are much larger than ``wanted``.
 
-    The values of the first key are also stated as a plain condition, a list if they are few
-    and a range otherwise, so that sorted files and database indexes skip the rest unread.
-    ``wanted`` is evaluated here; it should be aggregated and cached.
+    The first key also gets its :func:`covering_condition`. ``wanted`` is evaluated here; it
+    should be aggregated and cached.
     """
-    possible = _covering_condition(wanted, keys[0])
+    possible = covering_condition(wanted, keys[0])
     return lambda table: _semi_join(table.where(possible), wanted.select(*keys), keys)
 
 
-def _semi_join(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A semi join that, unlike Spark's by names, keeps the order of the table's columns."""
-    same_key = " AND ".join(f"kept.{key} = wanted.{key}" for key in map(quoted, keys))
-    return table.alias("kept").join(wanted.alias("wanted"), F.expr(same_key), "left_semi")
+def covering_condition(wanted: DataFrame, key: str) -> Column:
+    """A plain condition on ``key`` that all its values in ``wanted`` meet.
 
-
-def _covering_condition(wanted: DataFrame, key: str) -> Column:
-    """A condition on ``key`` alone that all its values in ``wanted`` meet.
-
-    The values are fetched as the hex of their text, so neither Python's time zone nor any
-    character in them can alter the condition.
+    It is a list if they are few and a set of ranges otherwise, so that sorted files and database
+    indexes skip the rest unread. The values are fetched as the hex of their text, so neither
+    Python's time zone nor any character in them can alter the condition.
     """
     data_type, column = wanted.schema[key].dataType, quoted(key)
     if not isinstance(data_type, _TYPES_EXACT_AS_TEXT):
@@ -82,4 +79,22 @@ def _covering_condition(wanted: DataFrame, key: str) -> Column:
         return F.expr(f"{column} IN ({', '.join(listed)})" if listed else "false")
     ends = f"explode(array(min({column}), max({column}))) AS {column}"
     lowest, highest = constants(present.selectExpr(ends))
-    return F.expr(f"{column} BETWEEN {lowest} AND {highest}")
+    ranges = [(lowest, highest)]
+    if isinstance(data_type, T.IntegralType):
+        bucket = f"width_bucket({column}, {lowest}, {highest}, {_BUCKETS})"
+        occupied = present.groupBy(F.expr(bucket)).agg(F.min(column), F.max(column)).collect()
+        ranges = _without_widest_gaps(sorted(row[1:] for row in occupied))
+    return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in ranges))
+
+
+def _without_widest_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join ordered ranges across their narrowest gaps until few enough are left."""
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1][1] - ranges[at][0])
+    cuts = [0, *sorted(by_gap[: _MAX_PUSHED_RANGES - 1]), len(ranges)]
+    return [(ranges[first][0], ranges[stop - 1][1]) for first, stop in pairwise(cuts)]
+
+
+def _semi_join(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that, unlike Spark's by names, keeps the order of the table's columns."""
+    same_key = " AND ".join(f"kept.{key} = wanted.{key}" for key in map(quoted, keys))
+    return table.alias("kept").join(wanted.alias("wanted"), F.expr(same_key), "left_semi")

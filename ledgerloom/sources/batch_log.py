@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.sources.storage import Storage
-from ledgerloom.sources.tables import empty_table
+from ledgerloom.sources.tables import empty_table, stream_parquet
 
 _BATCH_COLUMNS = [StructField("stream", StringType()), StructField("batch_no", LongType())]
 
@@ -50,13 +50,13 @@ class BatchLog:
         streams = self._storage.names_in(self.path)
         return not any(self._storage.names_in(f"{self.path}/{name}") for name in streams)
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def append(self, rows: DataFrame, batch: Batch, partition_by: str | None = None) -> None:
         """Add the rows of a batch, unless the log has that batch already."""
         self._schema = self._schema or rows.schema
         if self.contains(batch):
             return
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, partitionBy=partition_by)
         self._storage.publish(draft, self._folder(batch))
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
@@ -67,10 +67,10 @@ class BatchLog:
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def follow(self) -> DataFrame:
+    def follow(self, bytes_per_batch: int | None = None) -> DataFrame:
         """The log as a stream, which sees each batch once it is complete."""
         pattern = f"{self.path}/stream=*/batch_no=*"
-        return self.spark.readStream.schema(self._row_schema()).parquet(pattern)
+        return stream_parquet(self.spark, pattern, self._row_schema(), None, bytes_per_batch)
 
     def _row_schema(self) -> StructType:
         if self._schema is None:

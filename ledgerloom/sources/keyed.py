@@ -29,5 +29,5 @@ class KeyedTable(Protocol):
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
         """Put ``rows`` in place of the stored rows with their keys, once per batch."""
 
-    def highest(self, column: str) -> int | None:
-        """A number that no stored value of an integer column exceeds; none without rows."""
+    def highest(self, column: str, below: int | None = None) -> int | None:
+        """A number that no value of an integer column exceeds, or none ``below`` a limit does."""

@@ -7,6 +7,7 @@ position. Executors read the feeds in parallel; positions live in the query's ch
 import time
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -87,9 +88,10 @@ class ParquetFeedReader(ReconnectingReader):
         self._lengths: dict[str, int] = {}
 
     def feed_lengths(self) -> dict[str, int]:
-        for file in _dataset(self.path, self.schema).get_fragments():
-            if file.path not in self._lengths:
-                self._lengths[file.path] = file.metadata.num_rows
+        files = _dataset(self.path, self.schema).get_fragments()
+        new = [file for file in files if file.path not in self._lengths]
+        with ThreadPoolExecutor() as pool:
+            self._lengths.update(pool.map(lambda file: (file.path, file.metadata.num_rows), new))
         return self._lengths
 
     def connect(self, feed: str, position: int) -> Iterator[pa.RecordBatch]:

@@ -31,14 +31,18 @@ def stream_parquet(
     path: str,
     schema: StructType | str | None = None,
     files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """A Parquet file, or a folder that keeps receiving them, as a stream.
 
-    Without ``schema`` it is taken from the files that are already there.
+    Without ``schema`` it is taken from the files that are already there. Either limit makes a
+    backlog arrive in several batches; none of it is skipped.
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if Storage(spark, path).is_file(path):
         # The file source takes folders and patterns only, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")

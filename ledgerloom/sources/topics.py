@@ -24,6 +24,10 @@ RECORD_SCHEMA = (
 )
 PARTITION = ["topic", "partition_no"]
 POSITION = [*PARTITION, "record_offset"]
+# The next offset to read, by topic and partition.
+Offsets = Mapping[tuple[str, int], int]
+# How Kafka is asked for the beginning of a partition.
+_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,9 @@ class Subscription:
 
 
 class Topic(Protocol):
-    """What jobs need from a topic."""
+    """What jobs need from a topic. It ``may_repeat`` messages if a failed batch is sent again."""
+
+    may_repeat: bool
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Send a batch of messages."""
@@ -78,9 +84,19 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files by one publisher. A repeated batch is stored once."""
 
-    def __init__(self, spark: SparkSession, path: str, name: str, partitions: int = 6):
+    may_repeat = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        name: str,
+        partitions: int = 6,
+        bytes_per_batch: int | None = None,
+    ):
         self.name = name
         self.partitions = partitions
+        self._bytes_per_batch = bytes_per_batch
         self._log = BatchLog(spark, path, RECORD_SCHEMA)
         self._next_offset = 0
         self._last_published: Batch | None = None
@@ -108,7 +124,7 @@ class FolderTopic:
         self._last_published = batch
 
     def stream(self) -> DataFrame:
-        return self._log.follow()
+        return self._log.follow(self._bytes_per_batch)
 
     def read(self) -> DataFrame:
         """All records published so far."""
@@ -130,10 +146,13 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka broker; needs Spark's Kafka connector on the class path.
 
-    ``options`` go to the connector and hold at least ``kafka.bootstrap.servers``. The
-    connector delivers at least once: a batch that fails midway is sent again in full.
+    ``options`` go to the connector and hold at least ``kafka.bootstrap.servers``;
+    ``maxOffsetsPerTrigger`` bounds a consumer's batches. The connector delivers at least once: a
+    batch that fails midway is sent again in full.
     """
 
+    may_repeat = True
+
     def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str]):
         self.spark = spark
         self.name = name
@@ -146,6 +165,15 @@ class KafkaTopic:
     def stream(self) -> DataFrame:
         return stream_kafka(self.spark, Subscription("subscribe", [self.name]), self._options)
 
+    def stream_from(self, offsets: Offsets, partitions: int) -> DataFrame:
+        """The records from ``offsets`` on, and in other partitions from the earliest.
+
+        The connector wants a start for each of the topic's ``partitions``, hence their number.
+        """
+        starts = {part: offsets.get((self.name, part), _EARLIEST) for part in range(partitions)}
+        seeking = {**self._options, "startingOffsets": json.dumps({self.name: starts})}
+        return KafkaTopic(self.spark, self.name, seeking).stream()
+
 
 def stream_kafka(
     spark: SparkSession, subscription: Subscription, options: Mapping[str, str]

@@ -24,6 +24,8 @@ from ledgerloom.sources.tables import empty_table
 MAX_FOLDERS = 12
 # The partition column that names a row's folder. Names sort in the order of their versions.
 _FOLDER = "written_in"
+# Set in a row that only says that its key is gone.
+_REMOVED = "_removed"
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self._storage = Storage(spark, path)
         self._seen: _Version | None = None
-        self._highest: dict[tuple[str, str], int | None] = {}
+        self._highest: dict[tuple, int | None] = {}
 
     def exists(self) -> bool:
         return self._storage.exists(self._version_file(0))
@@ -74,15 +76,22 @@ class VersionedTable:
         """The rows of the version in force; ``narrow`` is applied before any is shuffled."""
         version = self._latest()
         if narrow or len(version.folders) < 2:
-            return self._newest_rows(version, version.folders, narrow)
-        # The oldest folder holds most rows, and they stay put while the changes are few.
-        oldest = self._newest_rows(version, version.folders[:1])
-        changed = self._newest_rows(version, version.folders[1:])
-        same_key = [oldest[key].eqNullSafe(changed[key]) for key in version.keys]
-        return oldest.join(changed, same_key, "left_anti").unionByName(changed)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Put ``rows``, one per key, in place of stored rows with their keys, once per batch."""
+            rows = self._newest_rows(version, version.folders, narrow)
+        else:
+            # The oldest folder holds most rows, and they stay put while the changes are few.
+            oldest = self._newest_rows(version, version.folders[:1])
+            changed = self._newest_rows(version, version.folders[1:])
+            same_key = [oldest[key].eqNullSafe(changed[key]) for key in version.keys]
+            rows = oldest.join(changed, same_key, "left_anti").unionByName(changed)
+        return rows.where(F.isnull(_REMOVED)).drop(_REMOVED)
+
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, removed: DataFrame | None = None
+    ) -> None:
+        """Put ``rows``, one per key, in place of stored rows with their keys, once per batch.
+
+        The rows with the other keys in ``removed`` go in the same step.
+        """
         version = self._latest()
         if not version.keys:
             raise ValueError(f"the table at {self.path} has no keys to match rows by")
@@ -91,7 +100,11 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
         if missing := set(schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack the columns {sorted(missing)}")
-        folders = [*version.folders, self._write(rows.to(schema), version.number + 1)]
+        changes = rows.to(schema)
+        if removed is not None:
+            gone = removed.select(*version.keys, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        folders = [*version.folders, self._write(changes, version.number + 1)]
         if len(folders) > MAX_FOLDERS:
             folders = self._fold_newest(version, folders)
         self._commit(replace(version, folders=folders), batch)
@@ -109,16 +122,21 @@ class VersionedTable:
         if keys := self.keys():
             self.replace(self.read().orderBy(*keys))
 
-    def highest(self, column: str) -> int | None:
+    def highest(self, column: str, below: int | None = None) -> int | None:
         """The greatest value of a column in the folders in force; each is scanned only once."""
         version = self._latest()
+        counted = F.col(column) if below is None else F.when(F.col(column) < below, F.col(column))
         for folder in version.folders:
-            if (folder, column) not in self._highest:
-                top = self._newest_rows(version, [folder]).agg(F.max(column)).first()[0]
-                self._highest[folder, column] = top
-        values = (self._highest[folder, column] for folder in version.folders)
+            if (folder, column, below) not in self._highest:
+                top = self._newest_rows(version, [folder]).agg(F.max(counted)).first()[0]
+                self._highest[folder, column, below] = top
+        values = (self._highest[folder, column, below] for folder in version.folders)
         return max((value for value in values if value is not None), default=None)
 
+    def size(self) -> int:
+        """The bytes in the folders in force."""
+        return sum(self._storage.size_of(self._data_folder(name)) for name in self._latest().folders)
+
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the newest versions uses, for the owner's retention job.
 
@@ -134,7 +152,7 @@ class VersionedTable:
         self, version: _Version, folders: list[str], narrow: Narrow | None = None
     ) -> DataFrame:
         """Each key's row from the newest of ``folders`` that has one, found in a single scan."""
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(version.schema).add(_REMOVED, "boolean")
         if folders:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
             rows = reader.parquet(*map(self._data_folder, folders))

@@ -2,12 +2,15 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from ledgerloom.session import session_settings
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples."""
@@ -22,6 +25,17 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Compute a result and count the rows that its file scans did not skip."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(
+        scan.longMetric("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName()
+    )
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
@@ -33,16 +47,25 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
-    """Same columns and the same rows in any order; only floats may differ, by rounding."""
+    """Same columns, types and rows, in any order; only floats may differ, by rounding."""
     with duckdb_over(folder) as connection:
         expected = connection.sql(sql).to_arrow_table()
     actual = frame.toArrow()
     assert actual.column_names == expected.column_names
+    assert _types_of(actual) == _types_of(expected)
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} != {wanted}"
 
 
+def _types_of(table) -> dict[str, str]:
+    """Each column's type, without what the two engines call list elements or say about nulls."""
+    return {
+        field.name: re.sub(r"(?<=list<)\w+: | not null", "", str(field.type))
+        for field in table.schema
+    }
+
+
 def _sorted_rows(table) -> list[tuple]:
     def key(row):
         exact = [value for value in row if not isinstance(value, float)]
