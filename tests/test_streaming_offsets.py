@@ -3,10 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerloom.sources.batch_log import Batch
+from ledgerloom.sources import topics
+from ledgerloom.sources.batch_log import Batch, BatchLog
 from ledgerloom.streaming import offsets
 from tests.builders import Inbox, fail_once, forget_last_commit, frame
-from tests.comparison import rows_of
+from tests.comparison import rows_of, rows_scanned
 
 RECORDS = "topic string, partition_no int, record_offset bigint, line string"
 
@@ -80,3 +81,32 @@ def test_a_group_resumes_from_its_offsets_and_a_second_run_finds_nothing(
     assert consume("first", checkpoint) == sent(0, 3, 5, 8) + sent(2, 0)
     assert rows_of(store.read()) == [("t", 0, 9), ("t", 1, 100), ("t", 2, 1)]
     assert consume("second", f"{folder}/new-checkpoint") == []
+
+
+def test_one_old_redelivery_is_looked_for_only_where_it_can_be(spark, folder, monkeypatch):
+    archive, searched, read = offsets.Archive(spark, folder), [], BatchLog.read
+    for number in range(3):
+        archive.add(frame(spark, RECORDS, sent(0, number * 5000)), Batch("s", number))
+
+    def noting(log, batches=None):
+        searched.extend(batch.number for batch in batches or [])
+        return read(log, batches)
+
+    monkeypatch.setattr(BatchLog, "read", noting)
+    archive.add(frame(spark, RECORDS, sent(0, 0, 20_000)), Batch("s", 3))
+    assert searched == [0, 3] and archive.read().count() == 4
+
+
+def test_files_before_the_stored_offsets_are_not_read(spark, inbox):
+    inbox.deliver(sent(0, *range(100)), sent(0, 100, 101), sent(1, 0))
+    unread = spark.read.parquet(str(inbox.path)).where(offsets.not_before({("t", 0): 101}))
+    assert rows_scanned(unread) == 3 and rows_of(unread) == sent(0, 101) + sent(1, 0)
+
+
+def test_a_broker_is_asked_to_seek(spark, monkeypatch):
+    monkeypatch.setattr(topics, "stream_kafka", lambda _spark, _subscription, options: options)
+    topic = topics.KafkaTopic(spark, "t", {"maxOffsetsPerTrigger": "9"})
+    assert topic.stream_from({("t", 1): 2**40, ("other", 0): 5}, partitions=3) == {
+        "maxOffsetsPerTrigger": "9",
+        "startingOffsets": '{"t": {"0": -2, "1": 1099511627776, "2": -2}}',
+    }
