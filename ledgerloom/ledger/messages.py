@@ -34,6 +34,7 @@ POSTING_SCHEMA = "companyId bigint, accountPeriod variant, subjectCode string, "
 _VALID_PERIOD = r"\A(20\d\d(?:0[1-9]|1[0-2]))(?:\d\d)?\z"
 # The headers by which a posting message names the voucher item it came from.
 ORIGIN_TYPES = {"partition_no": "int", "record_offset": "bigint", "item_no": "int"}
+SENDER = "sender"
 
 
 def decode_vouchers(records: DataFrame) -> DataFrame:
@@ -90,18 +91,20 @@ def voucher_lines(vouchers: DataFrame) -> DataFrame:
     )
 
 
-def encode_postings(postings: DataFrame) -> DataFrame:
+def encode_postings(postings: DataFrame, sender: str = "") -> DataFrame:
     """Postings of voucher items as messages keyed by account, with their origin in the headers.
 
     The key has a separator, or company 1 with code 1001 would be company 11 with code 001.
+    ``sender`` names the job, since two jobs may read vouchers at the same positions.
     """
     fields = ["company_id", PERIOD, "subject_code", *CURRENT]
     body = F.struct(*(plain_json_value(postings, name).alias(camel_case(name)) for name in fields))
     headers = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in ORIGIN_TYPES)
+    sent_by = F.create_map(F.lit(SENDER), F.lit(sender))
     return postings.select(
         F.concat_ws("|", "company_id", "subject_code").alias("record_key"),
         F.to_json(body).alias("payload"),
-        F.expr(f"map({headers}) AS headers"),
+        F.map_concat(F.expr(f"map({headers})"), sent_by).alias("headers"),
     )
 
 

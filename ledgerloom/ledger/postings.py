@@ -18,6 +18,9 @@ from ledgerloom.ledger.model import (
 )
 from ledgerloom.plans.shaping import splittable
 
+# The amounts and quantities of :func:`monthly_totals`.
+TOTALS = [*CURRENT, "current_qty"]
+
 
 def with_carry_flag(lines: DataFrame) -> DataFrame:
     """Add ``is_carry``: whether any line of the same voucher marks it as a carry-over.
@@ -91,14 +94,16 @@ def monthly_totals(postings: DataFrame) -> DataFrame:
     )
 
 
-def with_booking_reason(totals: DataFrame, chart: DataFrame, current_period: int) -> DataFrame:
+def with_booking_reason(
+    totals: DataFrame, chart: DataFrame, current_period: int, *chart_columns: str
+) -> DataFrame:
     """Add ``reason``, which is null for the monthly totals that can be booked.
 
     It is ``unknown_account`` if the chart lacks the account, else ``future_period`` if the
-    month has not begun.
+    month has not begun. The account's ``chart_columns`` are added too.
     """
     reason = F.when(F.isnull("_known"), "unknown_account").when(
         F.col(PERIOD) > current_period, "future_period"
     )
-    known = chart.selectExpr(*ACCOUNT, "true AS _known")
+    known = chart.selectExpr(*ACCOUNT, *chart_columns, "true AS _known")
     return totals.join(known, ACCOUNT, "left").withColumn("reason", reason).drop("_known")

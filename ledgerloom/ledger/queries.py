@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.ledger import audits, batch, streams
+from ledgerloom.ledger import audits, batch, statements, streams
 from ledgerloom.ledger.balances import balance_deltas, fill_months
 from ledgerloom.ledger.messages import (
     accepted,
@@ -21,6 +21,7 @@ from ledgerloom.ledger.model import (
     ACCOUNT_MONTH,
     CURRENT,
     CURRENT_PERIOD,
+    DATABASE_TEXT_TYPES,
     MEASURES,
     amounts,
     as_total,
@@ -44,6 +45,7 @@ from ledgerloom.sources.shards import shard_numbers
 from ledgerloom.sources.tables import read_table, stream_table
 from ledgerloom.sources.topics import FolderTopic
 from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.vouchers.documents import publish_vouchers
 
 
 def ledger_split_debit_credit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -219,6 +221,40 @@ def ledger_end_to_end_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return balances.read().select(*ACCOUNT_MONTH, *amounts("initial", "current", "ending"))
 
 
+def database_voucher_booking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish a database's vouchers, book them into its balance table and read that back."""
+    database, folder = session_database(spark), scratch_folder(spark, "database-ledger")
+    items, chart, books = (f"{name}_{uuid.uuid4().hex[:16]}" for name in ("items", "chart", "books"))
+    database.write_new(read_table(spark, sf_dir, "voucher_items"), items, {})
+    database.write_new(read_table(spark, sf_dir, "subject_info"), chart, DATABASE_TEXT_TYPES)
+    balances = _books(spark, sf_dir, database_balances(database, books))
+
+    vouchers = FolderTopic(spark, f"{folder}/vouchers", "vouchers")
+    publish_vouchers(database.read(items, "voucher_items_id"), vouchers, Batch("all-vouchers"))
+    streams.run_ledger(
+        vouchers.stream(),
+        FolderTopic(spark, f"{folder}/postings", "postings"),
+        lambda: database.read(chart, "subject_id"),
+        balances,
+        Quarantine(spark, f"{folder}/quarantine"),
+        f"{folder}/checkpoint",
+    )
+    return balances.read().select(*ACCOUNT_MONTH, *amounts("current", "ending"))
+
+
+def ledger_account_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every account's voucher lines in date order, with running debits and credits."""
+    items = read_table(spark, sf_dir, "voucher_items")
+    return statements.account_statements(items, read_table(spark, sf_dir, "subject_info"))
+
+
+def ledger_trial_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every company's trial balance for the current month."""
+    stored = read_table(spark, sf_dir, "subject_balances")
+    chart = read_table(spark, sf_dir, "subject_info")
+    return statements.trial_balance(stored, chart, CURRENT_PERIOD)
+
+
 def ledger_unbalanced_vouchers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vouchers that break double entry, with both sides' totals."""
     return audits.unbalanced_vouchers(read_table(spark, sf_dir, "voucher_items"))

@@ -122,7 +122,7 @@ def _postings_of(lines: str) -> str:
         FROM (SELECT *, unnest(range(4, length(subject_code) + 1, 4)) AS width FROM ({lines}))"""
 
 
-_PENDING = f"""
+PENDING = f"""
     SELECT company_id, doc ->> '$.subjectCode' AS subject_code, account_period,
            {_each("coalesce(TRY_CAST(doc ->> '$.{camel}' AS {line}), 0) AS {m}", CURRENT)}
     FROM ({_JUDGED_POSTINGS}) WHERE reason IS NULL"""
@@ -134,9 +134,9 @@ def _totals_of(postings: str) -> str:
         FROM ({postings}) GROUP BY ALL"""
 
 
-def _months_from(first: str) -> str:
-    start = f"make_date({first} // 100, {first} % 100, 1)"
-    series = f"generate_series({start}, DATE '2024-03-01', INTERVAL 1 MONTH)"
+def _months_from(first: str, last: int = 202403) -> str:
+    start, end = (f"make_date({month} // 100, {month} % 100, 1)" for month in (first, last))
+    series = f"generate_series({start}, {end}, INTERVAL 1 MONTH)"
     return f"strftime(unnest({series}), '%Y%m')::INT AS account_period"
 
 
@@ -174,17 +174,18 @@ _DELTAS = f"""
     FROM months m JOIN counted p USING (company_id, subject_code) GROUP BY ALL"""
 
 
-def _booking(postings: str, stored: str = "subject_balances") -> str:
+def booking(postings: str, stored: str = "subject_balances", month: int = 202403) -> str:
+    """A WITH clause whose last table, ``booked``, is the whole balance table after booking."""
     return f"""
     WITH stored AS (SELECT * FROM {stored}),
     counted AS (
         SELECT * FROM ({postings}) SEMI JOIN subject_info USING (company_id, subject_code)
-        WHERE account_period <= 202403),
+        WHERE account_period <= {month}),
     starts AS (
         SELECT company_id, subject_code, min(account_period) AS first_period
         FROM (SELECT {_KEY} FROM counted UNION ALL SELECT {_KEY} FROM stored)
         SEMI JOIN counted USING (company_id, subject_code) GROUP BY ALL),
-    months AS (SELECT company_id, subject_code, {_months_from("first_period")} FROM starts),
+    months AS (SELECT company_id, subject_code, {_months_from("first_period", month)} FROM starts),
     filled AS (
         SELECT m.*, c.subject_id, b.account_period AS source_period,
                if(b.account_period = m.account_period, b.shard_no, c.shard_no) AS shard_no,
@@ -218,37 +219,37 @@ MESSAGE_VALIDATION = f"""
     FROM ({_JUDGED_POSTINGS}) WHERE reason IS NOT NULL"""
 
 LEDGER_MATCH_COVERAGE = f"""
-    SELECT * EXCLUDE (postings) FROM ({_totals_of(_PENDING)})
+    SELECT * EXCLUDE (postings) FROM ({_totals_of(PENDING)})
     LEFT JOIN (SELECT company_id, subject_code, min(account_period) AS period_start,
                       max(account_period) AS period_end
                FROM subject_balances GROUP BY ALL) USING (company_id, subject_code)"""
 
 BALANCES_OF_POSTED_ACCOUNTS = f"""
     SELECT sequence_id, {_KEY}, ending_debit_amount, ending_credit_amount
-    FROM subject_balances SEMI JOIN ({_PENDING}) USING (company_id, subject_code)"""
+    FROM subject_balances SEMI JOIN ({PENDING}) USING (company_id, subject_code)"""
 
 LEDGER_UNAPPLIED_POSTINGS = f"""
     SELECT {_KEY}, if(subject_id IS NULL, 'unknown_account', 'future_period') AS reason, postings,
            current_debit_amount AS debit_amount, current_credit_amount AS credit_amount
-    FROM ({_totals_of(_PENDING)}) LEFT JOIN subject_info USING (company_id, subject_code)
+    FROM ({_totals_of(PENDING)}) LEFT JOIN subject_info USING (company_id, subject_code)
     WHERE subject_id IS NULL OR account_period > 202403"""
 
-LEDGER_GAP_HEAD = f"""{_booking(_PENDING)}
+LEDGER_GAP_HEAD = f"""{booking(PENDING)}
     SELECT {_KEY}, subject_id, {", ".join(MEASURES)} FROM filled WHERE source_period IS NULL"""
 
-LEDGER_GAP_TAIL = f"""{_booking(_PENDING)}
+LEDGER_GAP_TAIL = f"""{booking(PENDING)}
     SELECT {_KEY}, source_period, {", ".join(MEASURES)}
     FROM filled WHERE source_period < account_period"""
 
 LEDGER_PROPAGATE_DELTAS = f"""
-    WITH counted AS (SELECT * FROM ({_PENDING}) WHERE account_period <= 202403),
+    WITH counted AS (SELECT * FROM ({PENDING}) WHERE account_period <= 202403),
     months AS (
         SELECT company_id, subject_code, {_months_from("first_period")}
         FROM (SELECT company_id, subject_code, min(account_period) AS first_period
               FROM counted GROUP BY ALL))
     {_DELTAS}"""
 
-LEDGER_DRY_RUN = f"""{_booking(_PENDING)}
+LEDGER_DRY_RUN = f"""{booking(PENDING)}
     SELECT company_id, subject_code, postings, first_period,
            count(*) FILTER (source_period IS NULL) AS head_rows,
            count(*) FILTER (source_period < account_period AND account_period < last_stored)
@@ -267,14 +268,14 @@ LEDGER_ADDITIVE_UPSERT = f"""
     SELECT {_KEY}, {_each(_ADDED, CURRENT)},
            CASE WHEN sequence_id IS NULL THEN 'inserted' WHEN postings IS NULL THEN 'kept'
                 ELSE 'updated' END AS change
-    FROM subject_balances b FULL JOIN ({_totals_of(_PENDING)}) p USING ({_KEY})"""
+    FROM subject_balances b FULL JOIN ({_totals_of(PENDING)}) p USING ({_KEY})"""
 
 DATABASE_BALANCE_UPDATE = f"""
     SELECT sequence_id, {_KEY}, {_each(_ADDED, CURRENT)}
-    FROM subject_balances b LEFT JOIN ({_totals_of(_PENDING)}) p USING ({_KEY})"""
+    FROM subject_balances b LEFT JOIN ({_totals_of(PENDING)}) p USING ({_KEY})"""
 
 LEDGER_REBUILD_BALANCES = f"""
-    {_booking(_postings_of(_TABLE_LINES), stored="subject_balances WHERE sequence_id IS NULL")}
+    {booking(_postings_of(_TABLE_LINES), stored="subject_balances WHERE sequence_id IS NULL")}
     SELECT {_KEY}, {", ".join(amounts("initial", "current", "ending", "year"))} FROM booked"""
 
 LEDGER_STAGE_ONE_STREAM = f"""
@@ -282,9 +283,9 @@ LEDGER_STAGE_ONE_STREAM = f"""
            company_id || '|' || subject_code AS record_key, {", ".join(CURRENT)}
     FROM ({_postings_of(VOUCHER_LINES)})"""
 
-LEDGER_STAGE_TWO_STREAM = f"{_booking(_PENDING)} SELECT * EXCLUDE (shard_no) FROM booked"
+LEDGER_STAGE_TWO_STREAM = f"{booking(PENDING)} SELECT * EXCLUDE (shard_no) FROM booked"
 
-LEDGER_SHARDED_STREAM = f"""{_booking(_PENDING)}
+LEDGER_SHARDED_STREAM = f"""{booking(PENDING)}
     SELECT shard_no, {_KEY}, {", ".join(amounts("current", "ending"))} FROM booked"""
 
 LEDGER_SINGLE_STAGE_STREAM = f"""
@@ -294,9 +295,56 @@ LEDGER_SINGLE_STAGE_STREAM = f"""
         SELECT * REPLACE (0 AS current_debit_nocarry_amount, 0 AS current_credit_nocarry_amount)
         FROM ({_totals_of(_postings_of(VOUCHER_LINES))})) p USING ({_KEY})"""
 
-LEDGER_END_TO_END_STREAM = f"""{_booking(_postings_of(VOUCHER_LINES))}
+LEDGER_END_TO_END_STREAM = f"""{booking(_postings_of(VOUCHER_LINES))}
     SELECT {_KEY}, {", ".join(amounts("initial", "current", "ending"))} FROM booked"""
 
+_PUBLISHED_LINES = f"""
+    SELECT * REPLACE (first(company_id) OVER voucher AS company_id,
+                      first(account_period) OVER voucher AS account_period)
+    FROM ({_TABLE_LINES})
+    WINDOW voucher AS (PARTITION BY voucher_id ORDER BY subject_sort NULLS LAST, voucher_items_id)"""
+
+DATABASE_VOUCHER_BOOKING = f"""
+    {booking(f"{_postings_of(_PUBLISHED_LINES)} WHERE account_period >= 200001")}
+    SELECT {_KEY}, {", ".join(amounts("current", "ending"))} FROM booked"""
+
+LEDGER_ACCOUNT_STATEMENT = f"""
+    SELECT company_id, subject_code, row_number() OVER so_far AS entry_no,
+           voucher_items_id, voucher_id, voucher_time,
+           current_debit_amount AS debit_amount, current_credit_amount AS credit_amount,
+           (coalesce(if(c.lending_direction = 1, initial_amount, 0), 0)
+               + sum(current_debit_amount) OVER so_far)::DECIMAL(26,2) AS running_debit_amount,
+           (coalesce(if(c.lending_direction = 1, 0, initial_amount), 0)
+               + sum(current_credit_amount) OVER so_far)::DECIMAL(26,2) AS running_credit_amount
+    FROM ({_postings_of(_TABLE_LINES)}) JOIN subject_info c USING (company_id, subject_code)
+    WINDOW so_far AS (PARTITION BY company_id, subject_code
+                      ORDER BY voucher_time, voucher_id, subject_sort NULLS LAST, voucher_items_id)
+"""
+
+LEDGER_TRIAL_BALANCE = """
+    WITH accounts AS (
+        SELECT company_id, subject_code FROM subject_info
+        UNION SELECT company_id, subject_code FROM subject_balances),
+    sources AS (
+        SELECT * FROM subject_balances WHERE account_period <= 202403
+        QUALIFY account_period = max(account_period) OVER (PARTITION BY company_id, subject_code)),
+    nets AS (
+        SELECT company_id, subject_code, account_period AS source_period,
+               coalesce(if(account_period = 202403, s.current_debit_amount, 0), 0)
+                   ::DECIMAL(26,2) AS current_debit_amount,
+               coalesce(if(account_period = 202403, s.current_credit_amount, 0), 0)
+                   ::DECIMAL(26,2) AS current_credit_amount,
+               if(account_period IS NULL,
+                  coalesce(initial_amount, 0) * if(c.lending_direction = 1, 1, -1),
+                  coalesce(ending_debit_amount, 0) - coalesce(ending_credit_amount, 0)) AS net
+        FROM accounts LEFT JOIN sources s USING (company_id, subject_code)
+        LEFT JOIN subject_info c USING (company_id, subject_code))
+    SELECT * EXCLUDE (net), greatest(net, 0)::DECIMAL(26,2) AS debit_balance,
+           greatest(-net, 0)::DECIMAL(26,2) AS credit_balance,
+           (sum(if(length(subject_code) = 4, net, 0)) OVER (PARTITION BY company_id))
+               ::DECIMAL(26,2) AS company_difference
+    FROM nets"""
+
 LEDGER_UNBALANCED_VOUCHERS = """
     SELECT voucher_id, count(*) AS line_count,
            sum(if(voucher_direction = 1, coalesce(subject_amount, 0), 0)) AS debit_amount,
