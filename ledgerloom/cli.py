@@ -10,12 +10,14 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import partial
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom import addresses
 from ledgerloom.corpus.counting import check_round_trip, count_words, read_corpus
 from ledgerloom.graph.links import read_links
 from ledgerloom.graph.ranking import rank_link_file
@@ -23,17 +25,20 @@ from ledgerloom.graph.reachability import reachable_pairs
 from ledgerloom.learning.factorisation import factorise
 from ledgerloom.learning.kmeans import cluster_point_file
 from ledgerloom.learning.logistic import descend_on_point_file, weights_table
-from ledgerloom.ledger import streams
+from ledgerloom.learning.recommendations import recommend
+from ledgerloom.ledger import statements, streams
 from ledgerloom.ledger.batch import rebuild_balances
-from ledgerloom.ledger.stores import Quarantine, open_books, sharded_balances
-from ledgerloom.people.records import convert_to_parquet
-from ledgerloom.session import build_session
+from ledgerloom.ledger.bookkeeper import Month, calendar_month
+from ledgerloom.ledger.stores import Quarantine, open_books
+from ledgerloom.people.records import convert_to_parquet, decode_persons, latest_per_id
+from ledgerloom.plans.lineage import materialize
+from ledgerloom.session import build_session, session_settings
 from ledgerloom.sources.batch_log import Batch, BatchLog
-from ledgerloom.sources.keyed import KeyedTable
+from ledgerloom.sources.jdbc import SETTINGS_PREFIX
 from ledgerloom.sources.lines import read_lines, stream_lines
-from ledgerloom.sources.tables import is_parquet, stream_parquet
-from ledgerloom.sources.topics import FolderTopic, KafkaTopic, Subscription, Topic, stream_kafka
+from ledgerloom.sources.topics import Subscription, stream_kafka
 from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.streaming import word_counts
 from ledgerloom.streaming.offsets import (
     Archive,
     OffsetStore,
@@ -41,7 +46,9 @@ from ledgerloom.streaming.offsets import (
     start_from_stored_offsets,
 )
 from ledgerloom.streaming.runner import run_until_stopped, shutdown_signal
-from ledgerloom.streaming.sessions import start_session_updates
+from ledgerloom.streaming.sessions import expire_sessions, on_wall_clock, start_session_updates
+from ledgerloom.streaming.sinks import print_batches
+from ledgerloom.streaming.windows import Windows
 from ledgerloom.streaming.word_counts import (
     FilteredCounts,
     split_words,
@@ -53,16 +60,21 @@ from ledgerloom.streaming.word_counts import (
 )
 from ledgerloom.vouchers.documents import publish_vouchers
 from ledgerloom.web.access_log import roll_up_log
-from ledgerloom.web.metrics import start_metric
+from ledgerloom.web.metrics import start_metric, start_sightings, start_visits
 
 QUERY_PACKAGES = (
     "ledger vouchers accounts people web corpus streaming graph learning operators".split()
 )
 _ADDRESSES = """
 A topic is a folder or kafka://SERVERS/NAME; to consume, it may also be a .parquet table.
-Books are a folder, or a local .json file of shard settings. Streams handle what has arrived
-and end, unless --every gives an interval; then they run until SIGTERM or Ctrl-C.
+A table is Parquet or db:TABLE[:ID_COLUMN]. Books are a folder, db:TABLE, or a local .json file of
+shard settings. A stream's current period is yyyyMM, or `calendar` to follow the date. Streams
+handle what has arrived and end, unless --every gives an interval; then they run until SIGTERM.
 """
+_CONNECTION_OPTIONS = {
+    "--database": "a JDBC property for db: addresses, such as url or user",
+    "--broker": "a Kafka connector option, such as kafka.security.protocol or maxOffsetsPerTrigger",
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -92,7 +104,7 @@ def query(name: str, tables: str, output: str | None = None) -> None:
 
 def start_books(balances: str, books: str) -> None:
     """Start the books from a Parquet table of balance rows."""
-    open_books(_books(books), _table(balances))
+    open_books(addresses.books(books), addresses.table(balances))
 
 
 def publish(
@@ -100,7 +112,8 @@ def publish(
 ) -> None:
     """Publish voucher lines to a topic; a folder topic takes a named delivery only once."""
     wanted_codes = codes.split(",") if codes else None
-    publish_vouchers(_table(items), _topic(vouchers), Batch(delivery), company, wanted_codes)
+    lines, topic = addresses.table(items), addresses.topic(vouchers)
+    publish_vouchers(lines, topic, Batch(delivery), company, wanted_codes)
 
 
 def stage_one(
@@ -112,8 +125,8 @@ def stage_one(
     every: str | None = None,
 ) -> None:
     """Turn a topic of vouchers into a topic of postings."""
-    source, target, rejects = _records(vouchers), _topic(postings), _quarantine(quarantine)
-    _run(streams.start_stage_one(source, target, rejects, checkpoint, shift_years, every))
+    parts = addresses.records(vouchers), addresses.topic(postings), _quarantine(quarantine)
+    _run(streams.start_stage_one(*parts, checkpoint, shift_years, every))
 
 
 def stage_two(
@@ -122,12 +135,14 @@ def stage_two(
     books: str,
     quarantine: str,
     checkpoint: str,
-    current_period: int,
+    current_period: str,
     every: str | None = None,
 ) -> None:
-    """Book a topic of postings into the books."""
-    stores = _table(chart), _books(books), _quarantine(quarantine)
-    _run(streams.start_stage_two(_records(postings), *stores, checkpoint, current_period, every))
+    """Book a topic of postings into the books; the chart is read again for every batch."""
+    stores = partial(addresses.table, chart), addresses.books(books), _quarantine(quarantine)
+    records = addresses.records(postings)
+    month, repeats = _month(current_period), addresses.is_broker(postings)
+    _run(streams.start_stage_two(records, *stores, checkpoint, month, every, repeats))
 
 
 def ledger(
@@ -137,14 +152,14 @@ def ledger(
     books: str,
     quarantine: str,
     checkpoint: str,
-    current_period: int,
+    current_period: str,
     every: str | None = None,
 ) -> None:
     """Run both stages, from a topic of vouchers to the books."""
-    topics = _records(vouchers), _topic(postings)
-    stores = _table(chart), _books(books), _quarantine(quarantine)
+    topics = addresses.records(vouchers), addresses.topic(postings)
+    stores = partial(addresses.table, chart), addresses.books(books), _quarantine(quarantine)
     with shutdown_signal() as stop:
-        streams.run_ledger(*topics, *stores, checkpoint, current_period, every, stop)
+        streams.run_ledger(*topics, *stores, checkpoint, _month(current_period), every, stop)
 
 
 def single_stage(
@@ -156,19 +171,30 @@ def single_stage(
     every: str | None = None,
 ) -> None:
     """Add a topic of vouchers to the monthly movements of existing balance rows only."""
-    stores = _books(books), _quarantine(quarantine), _log(unmatched)
-    _run(streams.start_single_stage(_records(vouchers), *stores, checkpoint, every))
+    stores = addresses.books(books), _quarantine(quarantine), _log(unmatched)
+    _run(streams.start_single_stage(addresses.records(vouchers), *stores, checkpoint, every))
 
 
 def rebuild(items: str, chart: str, books: str, unbooked: str, current_period: int) -> None:
     """Replace the books in a folder by what opening values and all voucher lines give."""
     outputs = _versioned(books), _versioned(unbooked)
-    rebuild_balances(_table(items), _table(chart), *outputs, current_period)
+    rebuild_balances(addresses.table(items), addresses.table(chart), *outputs, current_period)
+
+
+def statement(items: str, chart: str, output: str | None = None) -> None:
+    """List every account's voucher lines in date order, with running totals."""
+    _deliver(statements.account_statements(addresses.table(items), addresses.table(chart)), output)
+
+
+def trial_balance(books: str, chart: str, month: int, output: str | None = None) -> None:
+    """Draw up every company's trial balance for a month, given as yyyyMM."""
+    balances = addresses.books(books).read()
+    _deliver(statements.trial_balance(balances, addresses.table(chart), month), output)
 
 
 def export(table: str, output: str | None = None) -> None:
     """Show the books or another table that a job keeps, or write it as plain Parquet."""
-    _deliver(_books(table).read(), output)
+    _deliver(addresses.books(table).read(), output)
 
 
 def compact(table: str) -> None:
@@ -187,14 +213,33 @@ def stream_words(
     slide: int | None = None,
     every: str | None = None,
 ) -> None:
-    """Count the words of a text, socket, kafka or parquet source; its options are JSON."""
+    """Count words from text, socket, kafka or parquet (JSON options) to a folder or `console`."""
     lines = stream_lines(build_session(), source, json.loads(options))
-    if window is None:
+    if counts == "console":
+        totals = word_counts.count_words(lines)
+        if window is not None:
+            totals = word_counts.window_counts(lines, Windows(window, slide))
+        _run(print_batches(totals, checkpoint, every, "update"))
+    elif window is None:
         _run(start_running_count(lines, _versioned(counts), checkpoint, every))
     else:
         _run(start_sliding_count(lines, _versioned(counts), checkpoint, window, slide, every))
 
 
+def grep(
+    topics: str,
+    search: str,
+    counts: str,
+    checkpoint: str,
+    interval: int = 10,
+    every: str | None = None,
+) -> None:
+    """Merge the topics in a JSON list, and count per interval the lines with a search string."""
+    sources = [_as_text(addresses.records(topic)) for topic in json.loads(topics)]
+    output = _versioned(counts), checkpoint
+    _run(word_counts.start_grep_count(sources, search, *output, interval, every=every))
+
+
 def topic_words(
     source: str,
     kind: str,
@@ -205,10 +250,10 @@ def topic_words(
 ) -> None:
     """Count words at kafka://SERVERS or in a table, by assign, subscribe or pattern (as JSON)."""
     subscription = Subscription(kind, json.loads(topics))
-    if source.startswith("kafka://"):
-        records = stream_kafka(build_session(), subscription, _broker_options(source))
+    if addresses.is_broker(source):
+        records = stream_kafka(build_session(), subscription, addresses.broker_options(source))
     else:
-        records = _records(source)
+        records = addresses.records(source)
     _run(start_topic_count(_as_text(records), subscription, _versioned(counts), checkpoint, every))
 
 
@@ -217,35 +262,50 @@ def filtered_words(
 ) -> None:
     """Append each batch's word counts without the stop words, and count those."""
     counts, dropped = FilteredCounts(build_session(), output), stop_words.split(",")
-    _run(start_recoverable_count(_as_text(_records(topic)), counts, checkpoint, dropped, every))
+    lines = _as_text(addresses.records(topic))
+    _run(start_recoverable_count(lines, counts, checkpoint, dropped, every))
 
 
 def batch_sql(
     topic: str, statement: str, answers: str, checkpoint: str, every: str | None = None
 ) -> None:
     """Append the answer of a SQL statement over words(topic, word) for each batch."""
-    _run(start_batch_sql(_as_text(_records(topic)), statement, _log(answers), checkpoint, every))
+    lines = _as_text(addresses.records(topic))
+    _run(start_batch_sql(lines, statement, _log(answers), checkpoint, every))
 
 
 def session_updates(
     topic: str, updates: str, checkpoint: str, gap: int = 10, every: str | None = None
 ) -> None:
-    """Append live and final updates of each word's sessions."""
-    events, state = split_words(_as_text(_records(topic)), "sent_at"), f"{checkpoint}/open"
-    outputs = _versioned(state), _log(updates)
-    _run(start_session_updates(events, "word", "sent_at", *outputs, checkpoint, gap, every))
+    """Append live updates of each word's sessions, and a last one when no more data arrives."""
+    events = on_wall_clock(split_words(_as_text(addresses.records(topic))), "arrived_at")
+    outputs = _versioned(f"{checkpoint}/open"), _log(updates)
+    _run(start_session_updates(events, "word", "arrived_at", *outputs, checkpoint, gap, every))
+    if every is None:
+        expire_sessions(*outputs)
 
 
 def archive(
-    topic: str, folder: str, checkpoint: str, offsets: str | None = None, every: str | None = None
+    topic: str,
+    folder: str,
+    checkpoint: str,
+    offsets: str | None = None,
+    partitions: int | None = None,
+    every: str | None = None,
 ) -> None:
     """Store each record of a topic once; with --offsets, from a group's stored offsets on."""
-    records, stored = _records(topic), Archive(build_session(), folder)
+    stored = Archive(build_session(), folder)
     if offsets is None:
-        _run(start_archive(records, stored, checkpoint, every))
+        _run(start_archive(addresses.records(topic), stored, checkpoint, every))
+        return
+    if not addresses.is_broker(topic):
+        records = addresses.records(topic)
+    elif partitions:
+        records = partial(addresses.topic(topic).stream_from, partitions=partitions)
     else:
-        group = OffsetStore(build_session(), offsets)
-        _run(start_from_stored_offsets(records, group, stored, checkpoint, every))
+        raise SystemExit("to seek in a Kafka topic, give its number of --partitions")
+    group = OffsetStore(build_session(), offsets)
+    _run(start_from_stored_offsets(records, group, stored, checkpoint, every))
 
 
 def page_views(
@@ -254,11 +314,21 @@ def page_views(
     table: str,
     checkpoint: str,
     lateness: str | None = None,
+    persons: str | None = None,
     every: str | None = None,
 ) -> None:
-    """Keep a metric, such as counts or error_rate, of a Parquet folder of click records."""
-    stream = stream_parquet(build_session(), records)
-    _run(start_metric(metric, stream, _versioned(table), checkpoint, lateness, every))
+    """Keep a metric of click records, such as error_rate, visits or known_users of --persons."""
+    stream = addresses.arriving_files(records)
+    if metric == "known_users":
+        if persons is None:
+            raise SystemExit("known_users needs the JSON lines of --persons")
+        people = decode_persons(read_lines(build_session(), persons, ordered=True))
+        users = materialize(latest_per_id(people, "name").withColumnRenamed("id", "user_id"))
+        _run(start_sightings(stream, users, _log(table), checkpoint, every))
+    elif metric == "visits":
+        _run(start_visits(stream, _versioned(table), checkpoint, lateness=lateness, every=every))
+    else:
+        _run(start_metric(metric, stream, _versioned(table), checkpoint, lateness, every))
 
 
 def access_log(log: str, output: str | None = None) -> None:
@@ -308,16 +378,24 @@ def logistic(
     _deliver(weights_table(spark, weights), output)
 
 
-def als(ratings: str, factors: int = 10, iterations: int = 5, output: str | None = None) -> None:
-    """Factorise a Parquet table of ratings."""
-    _deliver(factorise(_table(ratings), factors, iterations).factors(), output)
+def als(
+    ratings: str,
+    factors: int = 10,
+    iterations: int = 5,
+    recommendations: int | None = None,
+    output: str | None = None,
+) -> None:
+    """Factorise a table of ratings, and on request list each user's best unrated movies."""
+    model = factorise(addresses.table(ratings), factors, iterations)
+    _deliver(recommend(model, recommendations) if recommendations else model.factors(), output)
 
 
 COMMANDS = [
     *(queries, query),
     *(start_books, publish, stage_one, stage_two, ledger, single_stage, rebuild, export, compact),
-    *(stream_words, topic_words, filtered_words, batch_sql, session_updates, archive, page_views),
-    *(access_log, convert_persons, word_count, check_storage),
+    *(statement, trial_balance),
+    *(stream_words, grep, topic_words, filtered_words, batch_sql, session_updates, archive),
+    *(page_views, access_log, convert_persons, word_count, check_storage),
     *(page_rank, closure, kmeans, logistic, als),
 ]
 
@@ -325,6 +403,9 @@ COMMANDS = [
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the subcommand that the arguments name."""
     parser = argparse.ArgumentParser(prog="ledgerloom", epilog=_ADDRESSES)
+    for option, about in _CONNECTION_OPTIONS.items():
+        parser.add_argument(option, action="append", default=[], metavar="NAME=VALUE", help=about)
+    parser.add_argument("--batch-bytes", type=int, help="the most bytes of files in one batch")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
@@ -333,7 +414,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    values.pop("command")(**values)
+    command, settings = values.pop("command"), _take_settings(values)
+    with session_settings(build_session(), settings) if settings else nullcontext():
+        command(**values)
+
+
+def _take_settings(values: dict) -> dict[str, str]:
+    """Turn the options that all commands share into session settings."""
+    settings = {}
+    for option, prefix in (("database", SETTINGS_PREFIX), ("broker", addresses.BROKER_PREFIX)):
+        for name, _, value in (given.partition("=") for given in values.pop(option)):
+            settings[prefix + name] = value
+    if batch_bytes := values.pop("batch_bytes"):
+        settings[addresses.BATCH_BYTES_SETTING] = str(batch_bytes)
+    return settings
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
@@ -361,8 +455,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=60)
 
 
-def _table(path: str) -> DataFrame:
-    return build_session().read.parquet(path)
+def _month(period: str) -> Month:
+    return calendar_month if period == "calendar" else int(period)
 
 
 def _versioned(path: str) -> VersionedTable:
@@ -377,28 +471,5 @@ def _quarantine(path: str) -> Quarantine:
     return Quarantine(build_session(), path)
 
 
-def _books(address: str) -> KeyedTable:
-    if address.endswith(".json"):
-        return sharded_balances(build_session(), json.loads(Path(address).read_text()))
-    return _versioned(address)
-
-
-def _topic(address: str) -> Topic:
-    place, _, name = address.rstrip("/").rpartition("/")
-    if place.startswith("kafka://"):
-        return KafkaTopic(build_session(), name, _broker_options(place))
-    return FolderTopic(build_session(), address, name)
-
-
-def _broker_options(address: str) -> dict[str, str]:
-    return {"kafka.bootstrap.servers": address.removeprefix("kafka://")}
-
-
 def _as_text(records: DataFrame) -> DataFrame:
     return records.withColumnRenamed("payload", "line")
-
-
-def _records(address: str) -> DataFrame:
-    if is_parquet(address):
-        return stream_parquet(build_session(), address)
-    return _topic(address).stream()

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.lineage import scratch_folder
 from ledgerloom.sources.batch_log import BatchLog
@@ -16,8 +17,9 @@ from ledgerloom.sources.topics import Subscription
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming import word_counts
 from ledgerloom.streaming.offsets import OffsetLedger, start_offset_ledger
+from ledgerloom.streaming.replay import replay_in_time_order
 from ledgerloom.streaming.runner import run_until_stopped
-from ledgerloom.streaming.sessions import start_session_updates, start_sessions
+from ledgerloom.streaming.sessions import expire_sessions, start_session_updates, start_sessions
 from ledgerloom.streaming.sinks import scratch_log, scratch_table
 from ledgerloom.streaming.windows import Windows, start_long_window_counts, with_event_time
 
@@ -26,8 +28,6 @@ SUBSCRIPTIONS = [
     Subscription("subscribe", ["alerts", "chat_old", "meters"]),
     Subscription("pattern", r"chat\..*"),
 ]
-# Topics beyond this many share one stream, so that the plan stays small.
-MAX_TOPIC_STREAMS = 32
 
 
 def stream_running_word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -90,18 +90,6 @@ def stream_long_window_word_count(spark: SparkSession, sf_dir: str) -> DataFrame
     return counts.read()
 
 
-def stream_grep_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines, and lines containing "the", per ten seconds, over one stream for each topic."""
-    counts, checkpoint = scratch_table(spark, "grep")
-    topics = read_table(spark, sf_dir, "text_messages").select("topic").distinct()
-    names = [row.topic for row in topics.limit(MAX_TOPIC_STREAMS).collect()]
-    records, topic = _messages(spark, sf_dir), F.col("topic")
-    streams = [records.where(topic == name) for name in names[1:]]
-    streams.append(records.where(~topic.isin(names[1:])))
-    word_counts.start_grep_count(streams, "the", counts, checkpoint).awaitTermination()
-    return counts.read()
-
-
 def stream_word_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each word's occurrences grouped into sessions that end after ten idle seconds."""
     sessions, checkpoint = scratch_table(spark, "word-sessions")
@@ -112,12 +100,18 @@ def stream_word_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_session_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Live and final updates of each word's sessions, with the batch that emitted them."""
+    """Live and final updates of each word's sessions, as a replay of the messages emits them."""
     folder = scratch_folder(spark, "session-updates")
     state, updates = VersionedTable(spark, f"{folder}/open"), BatchLog(spark, f"{folder}/updates")
-    events = word_counts.split_words(_messages(spark, sf_dir), "sent_at")
-    query = start_session_updates(events, "word", "sent_at", state, updates, f"{folder}/checkpoint")
-    query.awaitTermination()
+    checkpoint = f"{folder}/checkpoint"
+
+    def start(lines: DataFrame) -> StreamingQuery:
+        events = word_counts.split_words(lines, "sent_at")
+        return start_session_updates(events, "word", "sent_at", state, updates, checkpoint)
+
+    recorded = read_table(spark, sf_dir, "text_messages").select("line", "sent_at")
+    replay_in_time_order(recorded, "sent_at", start)
+    expire_sessions(state, updates)
     return updates.read().drop("stream")
 
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.columns import whole_quotient
-from ledgerloom.functions.times import from_epoch_micros
+from ledgerloom.functions.columns import quoted, whole_quotient
+from ledgerloom.functions.times import from_epoch_micros, to_instant
+from ledgerloom.operators.joins import key_filter
 from ledgerloom.plans.lineage import cached
 from ledgerloom.session import session_settings
 from ledgerloom.sources.batch_log import Batch, BatchLog
 from ledgerloom.sources.versioned import VersionedTable
-from ledgerloom.streaming.runner import start_batches
-from ledgerloom.streaming.sinks import keep_latest, publish_complete
+from ledgerloom.streaming.runner import BatchHandler, start_batches
+from ledgerloom.streaming.sinks import keep_latest
 from ledgerloom.streaming.windows import EVENT_TIME, with_event_time
 
 # Lets each task merge its own events first, so a busy key sends sessions through the shuffle
@@ -37,19 +38,22 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep a table of sessions: ``key``, first and last time, ``duration_ms`` and ``measures``.
 
-    Without ``lateness`` a late row may still join two old sessions, so every batch publishes all
-    sessions, open ones included. With it, a session is added once no row can extend it any more.
+    Measures are counts or sums, and rows without a key or a time are skipped. Without ``lateness``
+    the table has all sessions, open ones included, and a late row may still join two old ones; a
+    batch writes only the sessions that it changes. With it, a session is added once no row can
+    extend it any more.
     """
+    events = with_event_time(rows.dropna(subset=[key, time]), time, lateness)
+    if lateness is None:
+        merge = _merger(events, key, measures, sessions, gap_seconds * _MICROS_PER_SECOND)
+        return start_batches(events, merge, checkpoint, every)
+
     micros = F.unix_micros(EVENT_TIME)
-    merged = (
-        with_event_time(rows, time, lateness)
-        .groupBy(key, F.session_window(EVENT_TIME, f"{gap_seconds} seconds"))
-        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), *measures)
+    merged = events.groupBy(key, F.session_window(EVENT_TIME, f"{gap_seconds} seconds")).agg(
+        F.min(micros).alias("first"), F.max(micros).alias("last"), *measures
     )
     described = _with_span(merged.drop("session_window"), key)
     with session_settings(rows.sparkSession, {_MERGE_BEFORE_SHUFFLE: "true"}):
-        if lateness is None:
-            return publish_complete(described, sessions, checkpoint, every)
         return keep_latest(described, [key, "session_start"], sessions, checkpoint, every, "append")
 
 
@@ -65,10 +69,10 @@ def start_session_updates(
 ) -> StreamingQuery:
     """Append a live update for each session that a batch adds to, and a last, ``expired`` one.
 
-    The stream's clock is the latest ``time`` seen, and a session expires when that is more than
-    ``gap_seconds`` past its last event. Rows with a null key only move the clock; see
-    :func:`on_wall_clock`. An event that comes after its session expired is not dropped but
-    reported as a session of its own. State is the open sessions alone.
+    ``time`` is when a row arrived, as :func:`on_wall_clock` or a replay in time order gives it, so
+    no sender's clock can end the sessions of others. A session expires when the latest arrival is
+    more than ``gap_seconds`` past its last event; rows with a null key only move that clock. An
+    event after that opens a new session. State is the open sessions alone.
     """
     gap = gap_seconds * _MICROS_PER_SECOND
     open_sessions.create(StructType.fromDDL(_OPEN_SESSIONS_SCHEMA))
@@ -76,7 +80,8 @@ def start_session_updates(
     def advance(events: DataFrame, batch: Batch) -> None:
         if open_sessions.has_applied(batch):
             return
-        with cached(_extend(open_sessions.read(), events, gap)) as sessions:
+        pieces = _pieces(events, "session_id", [F.count("*").alias("num_events")], gap)
+        with cached(_extend(open_sessions.read(), pieces, "session_id", gap)) as sessions:
             clock = sessions.agg(F.max("last")).first()[0]
             is_over = F.col("last") + gap < F.lit(clock)
             live = sessions.where("has_grown").withColumn("expired", F.lit(False))
@@ -86,45 +91,79 @@ def start_session_updates(
             open_sessions.replace(sessions.where(~is_over).drop("has_grown"), batch)
 
     timed = with_event_time(rows, time).select(
-        F.col(key).cast("string").alias("session_id"), F.unix_micros(EVENT_TIME).alias("micros")
+        F.col(key).cast("string").alias("session_id"), EVENT_TIME
     )
     return start_batches(timed, advance, checkpoint, every)
 
 
+def expire_sessions(open_sessions: VersionedTable, updates: BatchLog) -> None:
+    """Let the clock run out after the end of the input: each open session gets its last update."""
+    batch = Batch("end-of-input", open_sessions.version())
+    remaining = open_sessions.read().where("session_id IS NOT NULL")
+    updates.append(_with_span(remaining.withColumn("expired", F.lit(True)), "session_id"), batch)
+    open_sessions.replace(remaining.limit(0), batch)
+
+
 def on_wall_clock(rows: DataFrame, time: str) -> DataFrame:
     """Stamp rows with their arrival as ``time``, and add an otherwise empty row every second.
 
-    On such a stream sessions expire even while no data comes. It needs an interval trigger.
+    On such a stream sessions expire even while no data comes.
     """
     ticks = rows.sparkSession.readStream.format("rate").load().select()
     return rows.unionByName(ticks, allowMissingColumns=True).withColumn(time, F.current_timestamp())
 
 
-def _extend(sessions: DataFrame, events: DataFrame, gap: int) -> DataFrame:
-    """Merge events into sessions, marking with ``has_grown`` those that gained any.
+def _merger(
+    events: DataFrame, key: str, measures: Sequence[Column], sessions: VersionedTable, gap: int
+) -> BatchHandler:
+    """Start the table, and return what merges a batch into the stored sessions of its keys."""
+    identity = [key, "session_start"]
+    sessions.create(_with_span(_pieces(events, key, measures, gap), key).schema, identity)
+
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        if sessions.has_applied(batch):
+            return
+        with cached(_pieces(rows, key, measures, gap)) as pieces:
+            stored = sessions.read(key_filter(pieces, [key])).withColumns(
+                {
+                    "first": F.unix_micros(to_instant("session_start")),
+                    "last": F.unix_micros(to_instant("session_end")),
+                }
+            )
+            extended = _extend(stored.select(*map(quoted, pieces.columns)), pieces, key, gap)
+            with cached(_with_span(extended, key)) as merged:
+                swallowed = stored.join(merged, identity, "left_anti")
+                sessions.upsert(merged.where("has_grown"), batch, swallowed)
+
+    return merge
+
+
+def _pieces(events: DataFrame, key: str, measures: Sequence[Column], gap: int) -> DataFrame:
+    """Events within one gap-long slot share a session anyway, and are combined before the shuffle.
 
-    Events within one gap-long slot share a session anyway and are combined before the shuffle,
-    so even the busiest key brings only one row per slot to the window below.
+    So even the busiest key brings only one row per slot to the window in :func:`_extend`.
     """
-    slot = F.col("micros") - F.pmod("micros", F.lit(gap))
-    pieces = events.groupBy("session_id", slot.alias("slot")).agg(
-        F.min("micros").alias("first"),
-        F.max("micros").alias("last"),
-        F.count("*").alias("num_events"),
-        F.lit(True).alias("has_grown"),
-    )
-    in_order = Window.partitionBy("session_id").orderBy("first")
+    micros = F.unix_micros(EVENT_TIME)
+    slots = events.groupBy(key, (micros - F.pmod(micros, F.lit(gap))).alias("slot"))
+    spans = F.min(micros).alias("first"), F.max(micros).alias("last")
+    return slots.agg(*spans, *measures).drop("slot")
+
+
+def _extend(sessions: DataFrame, pieces: DataFrame, key: str, gap: int) -> DataFrame:
+    """Merge new pieces into sessions, marking with ``has_grown`` those that gained any."""
+    in_order = Window.partitionBy(key).orderBy("first")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    measures = pieces.drop(key, "first", "last").columns
     return (
-        pieces.drop("slot")
+        pieces.withColumn("has_grown", F.lit(True))
         .unionByName(sessions.withColumn("has_grown", F.lit(False)))
         .withColumn("opens", F.col("first") > reach)
         .withColumn("number", F.count_if("opens").over(in_order))
-        .groupBy("session_id", "number")
+        .groupBy(key, "number")
         .agg(
             F.min("first").alias("first"),
             F.max("last").alias("last"),
-            F.sum("num_events").alias("num_events"),
+            *(F.sum(quoted(name)).alias(name) for name in measures),
             F.bool_or("has_grown").alias("has_grown"),
         )
         .drop("number")

@@ -56,11 +56,6 @@ STREAM_SLIDING_WORD_COUNT = _window_counts(10, 5)
 
 STREAM_LONG_WINDOW_WORD_COUNT = _window_counts(600, 2, "topic = 'meters'")
 
-STREAM_GREP_COUNT = f"""
-    SELECT window_start, window_end, count(*) AS line_count,
-           count(*) FILTER (line LIKE '%the%') AS matches
-    FROM ({in_windows("FROM text_messages", "sent_at", 10, 10)}) GROUP BY ALL"""
-
 STREAM_WORD_SESSIONS = in_sessions(
     f"SELECT word AS session_id, sent_at FROM ({WORD_OCCURRENCES})",
     "session_id",

@@ -17,12 +17,19 @@ from pyspark.sql.types import TimestampNTZType
 from ledgerloom.functions.columns import whole_quotient
 from ledgerloom.functions.times import from_instant, to_instant
 from ledgerloom.operators.merging import add_into
+from ledgerloom.session import session_settings
 from ledgerloom.sources.batch_log import Batch
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming.runner import start_batches
 from ledgerloom.streaming.sinks import once_per_batch
 
 EVENT_TIME = "event_time"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -106,9 +113,9 @@ def start_distinct_counts(
 ) -> StreamingQuery:
     """Keep, as ``name``, the exact number of distinct values of ``column`` per window.
 
-    State is one row per window and value, so no window's values gather in one place. Unlike
-    ``dropDuplicates``, an aggregation combines a busy value's rows before the shuffle; a value
-    is new to its window if the first batch that had it is also the last.
+    State is one row per window and value, kept on disk by RocksDB, so no window's values gather
+    in one place. Unlike ``dropDuplicates``, an aggregation combines a busy value's rows before the
+    shuffle; a value is new to its window if the first batch that had it is also the last.
     """
     sightings = per_window(
         events.dropna(subset=column).withColumn("batch_time", F.current_timestamp()),
@@ -125,7 +132,8 @@ def start_distinct_counts(
         add_into(counts, newcomers(rows), batch)
 
     counts.create(sightings.select(*bounds, F.lit(0).cast("bigint").alias(name)).schema, bounds)
-    return start_batches(sightings, once_per_batch(counts, add), checkpoint, every, "update")
+    with session_settings(events.sparkSession, _STATE_ON_DISK):
+        return start_batches(sightings, once_per_batch(counts, add), checkpoint, every, "update")
 
 
 def _with_covering_windows(rows: DataFrame, instant: str, windows: Windows) -> DataFrame:

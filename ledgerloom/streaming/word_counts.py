@@ -91,7 +91,7 @@ def start_interval_count(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the counts of each back-to-back interval of ``sent_at``."""
-    totals = _window_counts(lines, Windows(interval_seconds), lateness)
+    totals = window_counts(lines, Windows(interval_seconds), lateness)
     return keep_latest(totals, ["window_start", "word"], counts, checkpoint, every)
 
 
@@ -104,7 +104,7 @@ def start_sliding_count(
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish the complete counts of all sliding windows, ordered by window, after each batch."""
-    totals = _window_counts(lines, Windows(length_seconds, slide_seconds))
+    totals = window_counts(lines, Windows(length_seconds, slide_seconds))
     return publish_complete(totals, counts, checkpoint, every, order_by=["window_start", "word"])
 
 
@@ -237,7 +237,7 @@ def add_up(per_batch: DataFrame, keys: Sequence[str], measure: str) -> DataFrame
     return per_batch.groupBy(*keys).agg(F.sum(measure).alias(measure))
 
 
-def _window_counts(lines: DataFrame, windows: Windows, lateness: str | None = None) -> DataFrame:
+def window_counts(lines: DataFrame, windows: Windows, lateness: str | None = None) -> DataFrame:
     events = split_words(with_event_time(lines, "sent_at", lateness), "event_time")
     return per_window(events, windows, ["word"], F.count("*").alias("occurrences"))
 

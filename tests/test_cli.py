@@ -2,15 +2,20 @@
 
 import json
 import shlex
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom import cli
-from ledgerloom.ledger.model import ACCOUNT_MONTH, amounts
+from ledgerloom.ledger.model import ACCOUNT_MONTH, DATABASE_TEXT_TYPES, amounts
 from ledgerloom.ledger.sql import LEDGER_END_TO_END_STREAM
+from ledgerloom.sources.jdbc import session_database
+from ledgerloom.sources.lines import stream_lines
 from ledgerloom.sources.tables import table_path
+from tests.books import BALANCES, CHART, RECORDS, account, balance, posting, records
+from tests.builders import Inbox, frame
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -57,6 +62,54 @@ def test_words_are_counted_from_a_source_named_by_the_caller(spark, tmp_path, ch
     assert rows_of(counts) == [("be", 2), ("not", 1), ("or", 1), ("to", 2)]
 
 
+def test_counts_can_go_to_the_console(spark, tmp_path, checkpoint, capsys):
+    (tmp_path / "a.txt").write_text("rare rare\n")
+    options = json.dumps({"path": f"{tmp_path}/*.txt"})
+    cli.main(["stream-words", "text", options, "console", checkpoint])
+    assert "|rare|2" in capsys.readouterr().out
+
+
+def test_a_socket_source_is_set_up_without_connecting(spark):
+    options = {"host": "lines.invalid", "port": "9999", "includeTimestamp": "true"}
+    assert stream_lines(spark, "socket", options).columns == ["line", "sent_at"]
+    with pytest.raises(Exception, match="port"):
+        stream_lines(spark, "socket", {"host": "lines.invalid"})
+
+
+def test_broker_options_reach_the_connector(spark, monkeypatch, folder):
+    def refuse(_spark, _subscription, options):
+        raise SystemExit(options)
+
+    monkeypatch.setattr(cli, "stream_kafka", refuse)
+    given = ["--broker", "kafka.sasl.jaas.config=a=b", "--broker", "maxOffsetsPerTrigger=5"]
+    with pytest.raises(SystemExit) as stop:
+        cli.main([*given, "topic-words", "kafka://b.invalid:1", "subscribe", '["t"]', folder])
+    assert stop.value.code == {
+        "kafka.bootstrap.servers": "b.invalid:1",
+        "kafka.sasl.jaas.config": "a=b",
+        "maxOffsetsPerTrigger": "5",
+    }
+
+
+def test_chart_and_books_may_lie_in_a_database_and_batches_may_be_small(spark, folder, checkpoint):
+    database = session_database(spark)
+    chart, opening, books = (f"t_{uuid.uuid4().hex}" for _ in range(3))
+    database.write_new(frame(spark, CHART, [account("1001")]), chart, DATABASE_TEXT_TYPES)
+    stored = frame(spark, BALANCES, [balance("1001", 202402, ending_debit_amount=1)])
+    database.write_new(stored, opening, DATABASE_TEXT_TYPES)
+    sent = records(posting("1001", 202403, debit_amount=5))
+    inbox = Inbox(spark, f"{folder}/postings.parquet", RECORDS).deliver(sent, sent)
+
+    shared = ["--database", f"url={database.url}", "--batch-bytes", "1"]
+    stores = [f"db:{chart}:subject_id", f"db:{books}", f"{folder}/rejects"]
+    cli.main([*shared, "start-books", f"db:{opening}", f"db:{books}"])
+    cli.main([*shared, "stage-two", str(inbox.path), *stores, checkpoint, "202403"])
+    report = [f"db:{books}", f"db:{chart}", "202403", "--output", f"{folder}/report"]
+    cli.main([*shared, "trial-balance", *report])
+    assert rows_of(spark.read.parquet(f"{folder}/report"), "debit_balance") == [(11,)]
+    assert Path(checkpoint, "commits", "1").exists()
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -69,6 +122,10 @@ def test_words_are_counted_from_a_source_named_by_the_caller(spark, tmp_path, ch
         "session-updates {text_messages} {out} {other}",
         "archive {text_messages} {out} {other} --offsets {other}-offsets",
         "page-views error_rate {page_views} {out} {other} --lateness '1 hour'",
+        "page-views visits {page_views} {out} {other}",
+        "page-views known_users {page_views} {out} {other} --persons {person_lines}",
+        "grep '[\"{text_messages}\", \"{text_messages}\"]' the {out} {other} --interval 60",
+        "statement {voucher_items} {subject_info} --output {out}",
         "access-log {access_log} --output {out}",
         "convert-persons {person_lines} {out} --infer-schema",
         "word-count {documents} --output {out}",
@@ -77,6 +134,7 @@ def test_words_are_counted_from_a_source_named_by_the_caller(spark, tmp_path, ch
         "kmeans {point_lines} 2 --stop-distance 10 --output {out}",
         "logistic {point_lines} --iterations 1 --output {out}",
         "als {movie_ratings} --factors 2 --iterations 1 --output {out}",
+        "als {movie_ratings} --factors 2 --iterations 1 --recommendations 3 --output {out}",
     ],
     ids=lambda line: line.split()[0],
 )

@@ -1,7 +1,9 @@
 """Sessions and their live updates."""
 
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +48,14 @@ def test_a_late_event_joins_two_sessions_across_a_restart(inbox, table, checkpoi
     ]
 
 
+def test_a_batch_writes_only_the_sessions_that_it_changes(inbox, table, checkpoint):
+    inbox.deliver([(str(number), at(number)) for number in range(100)] + [("5", at(50))])
+    found = run_sessions(inbox.deliver([("5", at(49))]), table, checkpoint)
+    assert len(found) == 101 and ("5", at(49), at(50), 1000, 2) in found
+    newest = max(Path(table.path, "data").iterdir())
+    assert sum(pq.read_metadata(file).num_rows for file in newest.glob("*.parquet")) == 2
+
+
 def test_with_lateness_only_closed_sessions_are_added(inbox, table, checkpoint):
     inbox.deliver([("a", at(0))], [("a", at(1.0019)), ("b", at(100))])
     found = run_sessions(inbox, table, checkpoint, lateness="5 seconds")
@@ -80,7 +90,8 @@ def test_sessions_are_reported_as_they_grow_and_once_more_when_they_expire(
 
 
 def test_on_the_wall_clock_a_session_expires_without_more_data(inbox, table, updates, checkpoint):
-    stream = on_wall_clock(inbox.deliver([("a",), ("a",)]).stream(), "time")
+    # The senders' clocks are a day apart, which must not matter.
+    stream = on_wall_clock(inbox.deliver([("a", at(0)), ("a", at(86_400))]).stream(), "time")
     query = start_session_updates(stream, "id", "time", table, updates, checkpoint, 1, "1 second")
     deadline = time.monotonic() + 60
     while query.isActive and time.monotonic() < deadline:
@@ -92,8 +103,8 @@ def test_on_the_wall_clock_a_session_expires_without_more_data(inbox, table, upd
     assert found == [("a", 2, False), ("a", 2, True)]
 
 
-def test_the_last_update_of_each_session_is_that_session(spark, small_tables):
-    news = stream_session_updates(spark, small_tables).groupBy("session_id", "session_start")
-    growing = ["session_end", "duration_ms", "num_events"]
-    last = news.agg(*(F.max(name).alias(name) for name in growing))
-    assert_matches_sql(last, STREAM_WORD_SESSIONS, small_tables)
+def test_a_replay_expires_each_session_exactly_once(spark, small_tables):
+    news = stream_session_updates(spark, small_tables)
+    assert news.select("batch_no").distinct().count() == 5
+    expired = news.where("expired").drop("expired", "batch_no")
+    assert_matches_sql(expired, STREAM_WORD_SESSIONS, small_tables)
