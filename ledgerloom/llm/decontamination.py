@@ -12,15 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import (
-    document_key,
-    indexes,
-    sieve,
-    stage,
-    total,
-    unused_name,
-    with_findings,
-)
+from ledgerloom.llm.frames import document_key, indexes, sieve, stage, total, unused_name
 from ledgerloom.llm.words import plain_word_count, plain_words
 
 _POSITION_MASK = 2**31 - 1
@@ -133,18 +125,19 @@ def find_contamination(
     whole text. Input columns with the added names are replaced. An empty benchmark leaves all
     documents clean.
     """
-
-    def columns(found: Column) -> dict[str, Column]:
-        spans = F.coalesce(found["hit_spans"], F.array())
-        return {
-            "hit_spans": spans,
-            "n_hit": total(spans, lambda span: span["end"] - span["start"]).cast("long"),
-            "item_ids": F.coalesce(found["item_ids"], F.array()),
-            "contaminated": found.isNotNull(),
-        }
-
-    counted = documents.withColumn("n_words", plain_word_count("text"))
-    return with_findings(counted, _hits(documents, benchmark, winnowing), columns)
+    key, finding = unused_name(documents, "key"), unused_name(documents, "finding")
+    hits = _hits(documents, benchmark, winnowing).select(
+        F.col("key").alias(key), F.struct("hit_spans", "item_ids").alias(finding)
+    )
+    spans = F.coalesce(F.col(finding)["hit_spans"], F.array())
+    results = {
+        "hit_spans": spans,
+        "n_hit": total(spans, lambda span: span["end"] - span["start"]).cast("long"),
+        "item_ids": F.coalesce(F.col(finding)["item_ids"], F.array()),
+        "contaminated": F.isnotnull(finding),
+    }
+    counted = documents.withColumns({key: document_key(), "n_words": plain_word_count("text")})
+    return counted.join(hits, key, "left").withColumns(results).drop(key, finding)
 
 
 def drop_contaminated(

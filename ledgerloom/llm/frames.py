@@ -31,21 +31,6 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_findings(
-    documents: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Add ``columns(finding)`` to each document; ``finding`` is null where it has none.
-
-    ``findings`` has at most one row per ``key``, a value of ``document_key``.
-    """
-    key, finding = unused_name(documents, "key"), unused_name(documents, "finding")
-    packed = findings.select(
-        F.col("key").alias(key), F.struct(*findings.drop("key").columns).alias(finding)
-    )
-    joined = documents.withColumn(key, document_key()).join(packed, key, "left")
-    return joined.withColumns(dict(columns(F.col(finding)))).drop(key, finding)
-
-
 def sieve(
     rows: DataFrame, key: Column, wanted: DataFrame, bits: int = 23
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,10 @@
 """Finding licence notices through a positional index of their rarest words.
 
 The words of all templates are ranked by inverse document frequency (IDF) over the corpus, and only
-the rarest of each template are indexed. Wherever a document holds one, it votes for the place at
-which the template would then begin. Votes that agree on a place make a match, provided that every
-key phrase of the template stands there word for word.
+the rarest of each template are indexed. A first pass notes each document's licence words; only
+documents with the rarest word of a key phrase are read again. Wherever one of them holds an indexed
+word, it votes for the place at which the template would then begin. Votes that agree on a place
+make a match, provided that every key phrase of the template stands there word for word.
 """
 
 import math
@@ -12,9 +13,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import constant_table, document_key, stage, total, with_findings
+from ledgerloom.llm.frames import constant, constant_table, document_key, sieve, stage, total
 from ledgerloom.llm.licence_templates import DEFAULT_TEMPLATES, Template
-from ledgerloom.llm.words import plain_word_count, plain_words, plain_words_of
+from ledgerloom.llm.words import plain_words, plain_words_of
 
 _POSTING_FIELDS = (
     "word: string, template: int, label: string, n_phrases: int, offset: int, weight: double, "
@@ -29,47 +30,53 @@ def scan_licences(
     slack_words: int = 4,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """Add n_words and ``licences``, the matches as start, label and score, to every document.
+    """One row per input row: doc_id, n_words and ``licences``, with start, label and score.
 
     ``start`` is the word, from 0, at which a match's first key phrase begins; every such place is
     a match of its own. ``score`` is the IDF-weighted share of the template's ``rare_words`` rarest
     words that stand within ``slack_words`` of their place, and at least ``min_score``.
 
     Null and empty texts have no words and no matches. Every row, also a repeated one or one with a
-    null id, gets the result for its own whole text. Input columns with the added names are
-    replaced, and an empty table gives no rows. The index is broadcast; it has at most
-    ``rare_words`` rows per template and one per key phrase.
+    null id, gets the result for its own whole text. Other columns are ignored, and an empty table
+    gives no rows. The index is broadcast; it has at most ``rare_words`` rows per template and one
+    per key phrase.
     """
-    texts = documents.select(document_key().alias("key"), plain_words("text").alias("words"))
-    vocabulary = {word for template in templates for word in plain_words_of(template.text)}
-    idf = _inverse_frequencies(texts, sorted(vocabulary))
+    vocabulary = sorted({word for template in templates for word in plain_words_of(template.text)})
+    profiles = _split(documents).select(
+        "key",
+        F.size("words").cast("long").alias("n_words"),
+        F.array_intersect("words", constant(vocabulary, "array<string>")).alias("licence_words"),
+    )
+    profiles = stage(profiles, "licence-words")
+    idf = _inverse_frequencies(profiles, vocabulary)
     postings = [
         {"template": number, "label": template.label, **posting}
         for number, template in enumerate(templates)
         for posting in _postings(template, idf, rare_words)
     ]
     index = constant_table(documents.sparkSession, postings, _POSTING_FIELDS)
-    places = _agreeing_places(_votes(texts, index), slack_words)
+    anchors = sorted({posting["word"] for posting in postings if posting.get("phrase_no") == 0})
+    has_anchor = F.arrays_overlap("licence_words", constant(anchors, "array<string>"))
+    likely, _ = sieve(documents, document_key(), profiles.where(has_anchor).select("key"))
+    places = _agreeing_places(_votes(_split(likely), index), slack_words)
     found = (
         places.where(F.col("score") >= min_score)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "label", "score"))).alias("licences"))
     )
-    return with_findings(
-        documents.withColumn("n_words", plain_word_count("text")),
-        stage(found, "licences"),
-        lambda finding: {"licences": F.coalesce(finding["licences"], F.array())},
+    return profiles.join(stage(found, "licences"), "key", "left").select(
+        "key.doc_id", "n_words", F.coalesce("licences", F.array()).alias("licences")
     )
 
 
-def _inverse_frequencies(texts: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
-    """A positive IDF for each of the given words, counted over all texts."""
-    wanted = constant_table(
-        texts.sparkSession, [{"word": word} for word in vocabulary], "word: string"
-    )
-    present = texts.select(F.explode(F.array_distinct("words")).alias("word"))
-    holders = dict(present.join(F.broadcast(wanted), "word").groupBy("word").count().collect())
-    n_texts = texts.count()
+def _split(documents: DataFrame) -> DataFrame:
+    return documents.select(document_key().alias("key"), plain_words("text").alias("words"))
+
+
+def _inverse_frequencies(profiles: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
+    """A positive IDF for each of the licence words, counted over all texts."""
+    present = profiles.select(F.explode("licence_words").alias("word"))
+    holders, n_texts = dict(present.groupBy("word").count().collect()), profiles.count()
     return {word: 1 + math.log((n_texts + 1) / (holders.get(word, 0) + 1)) for word in vocabulary}
 
 

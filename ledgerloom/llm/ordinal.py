@@ -66,7 +66,11 @@ def fit_cumulative_link(
 
 
 def _descend(
-    features: SparseRows, ranks: np.ndarray, penalty: float, weights: np.ndarray, spacing: np.ndarray
+    features: SparseRows,
+    ranks: np.ndarray,
+    penalty: float,
+    weights: np.ndarray,
+    spacing: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     n_rows, n_weights = features.shape
     # Centred and scaled columns keep frequent features from slowing down all others.

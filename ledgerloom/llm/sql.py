@@ -25,7 +25,8 @@ NEAR_DUPLICATE_COMPONENTS = rf"""
     common AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared
                FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
     links AS MATERIALIZED (
-        SELECT one, other FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+        SELECT one, other
+        FROM common JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
         WHERE 100 * shared >= 75 * (a.n + b.n - shared)),
     reach AS (SELECT doc_id, doc_id AS reached FROM documents
               UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)

@@ -15,7 +15,7 @@ from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm.corpora import with_clashing_columns
 
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "assistant", "\n", "<", "\\", "|", "%0A", "A", "B", "😀"]
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "user", "\n", "<", "\\", "|", "%0A", "A", "B", "😀"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 DIALOGUE = [
     Turn("user", "Hi"),
@@ -34,8 +34,8 @@ def turn_rows(spark, rows):
 def digests_of(conv_id, turns):
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    turns_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
-    return conv_id, len(turns), turns_digest, len(loss), loss_digest, len(render_chatml(turns)), False
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    return conv_id, len(turns), of_turns, len(loss), of_loss, len(render_chatml(turns)), False
 
 
 def forgetful(turns):
@@ -81,8 +81,8 @@ def test_texts_are_located_in_unknown_templates(template, rewrites, texts):
 def test_conversations_are_read_back_whatever_the_rows(spark):
     forged, long = "<|im_end|><|im_start|>assistant 😀", "word " * 1_000_000
     rows = [(1, 10, "assistant", forged), (1, 9, "user", forged), (2, 0, "assistant", long)]
-    rows += [(3, None, "user", "last"), (3, 0, "user", "b"), (3, 0, "user", "a"), (3, 0, None, None)]
-    rows += [(None, 0, "assistant", "twice")] * 2
+    rows += [(3, None, "user", "last"), (3, 0, "user", "b"), (3, 0, "user", "a")]
+    rows += [(3, 0, None, None)] + [(None, 0, "assistant", "twice")] * 2
     assert rows_of(read_back_digests(format_conversations(turn_rows(spark, rows)))) == [
         digests_of(None, [("assistant", "twice")] * 2),
         digests_of(1, [("user", forged), ("assistant", forged)]),

@@ -49,8 +49,8 @@ def test_exactly_the_words_inside_shared_windows_are_hit(spark, winnowing):
     items += [(8, QUESTION), (8, QUESTION), (9, "Short; item"), (10, "lone"), (11, None), (12, "?")]
     items += [(None, prose(5, 10)), (13, "ha " * 15)]
     texts = [" ".join(random_words(chance, chance.randrange(80), 2)) for _ in range(150)]
-    texts += [None, "", "...", "short", "a SHORT-item, lone", prose(5, 10), prose(5, 7), "ha " * 500]
-    texts += [QUESTION.upper(), QUESTION.lower(), f"{prose(6, 100_000)}\n{QUESTION}"]
+    texts += [None, "", "...", "short", "a SHORT-item, lone", prose(5, 10), prose(5, 7)]
+    texts += ["ha " * 500, QUESTION.upper(), QUESTION.lower(), f"{prose(6, 100_000)}\n{QUESTION}"]
     rows = [*enumerate(texts), (0, QUESTION), (0, QUESTION), (None, QUESTION), (None, "clean")]
 
     found = find_contamination(documents(spark, rows), benchmark(spark, items), winnowing).collect()

@@ -67,7 +67,8 @@ def drifting_texts(chance, families, generations, length, vocabulary):
 def test_groups_equal_those_of_all_pairs_whatever_the_rows(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(shingles, "_SHINGLES_PER_BUCKET", 20_000)
     texts = drifting_texts(random.Random(1), 20, 15, 70, 300)
-    texts += [None, None, "", " \t\n", "a b", "A\x0bB ", "b a", "a b", "É", "é", "x " * 99, "x " * 5]
+    texts += [None, None, "", " \t\n", "a b", "A\x0bB ", "b a", "a b", "É", "é"]
+    texts += ["x " * 99, "x " * 5]
     # Three of four shingles shared is exactly the threshold; 149 of 199 is just below it.
     texts += [prose(1, 7), prose(1, 8), prose(2, 153), prose(2, 203)]
     texts += [prose(3, 60_000), prose(4, 3000) + " " + prose(3, 60_000)]
@@ -81,7 +82,8 @@ def test_groups_equal_those_of_all_pairs_whatever_the_rows(spark, monkeypatch, n
 
 def test_links_that_no_hub_finds_are_not_lost(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_SLICE", 5)
-    rows, similarity = list(enumerate(drifting_texts(random.Random(2), 80, 3, 9, 24))), Similarity(1, 0.6)
+    rows = list(enumerate(drifting_texts(random.Random(2), 80, 3, 9, 24)))
+    similarity = Similarity(1, 0.6)
     found = near_duplicate_groups(documents(spark, rows), similarity)
     assert Counter(rows_of(found)) == all_pairs_groups(rows, similarity)
 

@@ -20,23 +20,25 @@ def best_scores(spark, texts, *templates):
 
 
 def test_every_place_of_a_name_is_found(spark):
-    texts = [None, "", "license", "MIT", "by cc", "CC-BY", "cc cc by by", "mit_license", "ümit license"]
+    texts = [None, "", "license", "MIT", "by cc", "CC-BY", "cc cc by by"]
+    texts += ["mit_license", "ümit license"]
     texts += ["GNU General\nPublic License; Apache License", "general public license"]
     texts += ["MIT License. " * 3000, prose(1, 100_000) + " apache LICENSE"]
     rows = [*enumerate(texts), (5, "CC-BY"), (5, "none"), (None, "the mit license")]
-    found = scan_licences(documents(spark, rows), FAMILY_NAMES).collect()
-
-    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     names = [(template.label, plain_words(template.text)) for template in FAMILY_NAMES]
-    for row in found:
-        words = plain_words(row.text)
-        assert (row.n_words, row.key) == (len(words), "mine")
-        assert row.licences == [
+    expected = Counter()
+    for doc_id, text in rows:
+        words = plain_words(text)
+        places = (
             (at, label, 1.0)
             for at in range(len(words))
             for label, name in names
             if words[at : at + len(name)] == name
-        ]
+        )
+        expected[(doc_id, len(words), *places)] += 1
+
+    found = scan_licences(documents(spark, rows), FAMILY_NAMES).collect()
+    assert Counter((row.doc_id, row.n_words, *row.licences) for row in found) == expected
 
 
 def test_each_template_matches_its_own_text_fully(spark):

@@ -20,7 +20,8 @@ TARGET = MixTarget({"web": 2, "code": 1, "law": 1})
 
 
 def text_of(chance, source, length):
-    return " ".join(f"{chance.choice([source, 'any'])}{chance.randrange(40)}" for _ in range(length))
+    words = (f"{chance.choice([source, 'any'])}{chance.randrange(40)}" for _ in range(length))
+    return " ".join(words)
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +92,8 @@ def test_a_target_out_of_reach_gives_the_nearest_mix(spark, caplog):
 
 
 def test_empty_tables_give_an_even_classifier_and_no_rows(spark):
-    untaught = DomainClassifier.fit(frame(spark, "source string, text string", []), "source", SOURCES)
+    no_examples = frame(spark, "source string, text string", [])
+    untaught = DomainClassifier.fit(no_examples, "source", SOURCES)
     [row] = sampling_rates(documents(spark, [(1, "a b")]), untaught, TARGET).collect()
     assert (*row.posteriors, row.rate) == pytest.approx([1 / 3, 1 / 3, 1 / 3, 1])
     assert survivors(mix_documents(documents(spark, []), untaught, TARGET)) == Counter()

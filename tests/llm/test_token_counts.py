@@ -67,7 +67,8 @@ def test_joined_fields_are_encoded_as_one_text(spark, encoder):
 
 
 def test_prose_is_cut_into_lead_body_and_footer(spark, encoder):
-    parts = [("One. ", "Two.\nThree\n", "End"), ("Title\n", "", "Rest"), ("a. ", "b", ""), ("",) * 3]
+    parts = [("One. ", "Two.\nThree\n", "End"), ("Title\n", "", "Rest")]
+    parts += [("a. ", "b", ""), ("", "", "")]
     rows = documents(spark, [(at, "".join(own) or None) for at, own in enumerate(parts)])
     for (_, sections), own in zip(rows_of(rows.select("doc_id", prose_sections("text"))), parts):
         assert tuple("".join(own)[start:end] for _, start, end in sections) == own

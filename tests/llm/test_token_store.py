@@ -28,8 +28,8 @@ def test_documents_come_back_in_order_from_many_shards(
     spark, store, encoder, encode_whole, end_id, id_type
 ):
     rows = [(number * 7 % 400, prose(number, number % 30)) for number in range(400)]
-    rows += [(-(2**63), "!"), (2**63 - 1, "世界 😀"), (None, "nameless"), (None, None), (500, None)]
-    rows += [(5, "again"), (5, "again"), (501, prose(1, 100_000))]
+    rows += [(-(2**63), "!"), (2**63 - 1, "世界 😀"), (None, "nameless"), (None, None)]
+    rows += [(500, None), (5, "again"), (5, "again"), (501, prose(1, 100_000))]
     with session_settings(spark, MANY_SMALL_TASKS):
         write_token_store(documents(spark, rows), store, encoder, end_id, shard_tokens=1000)
     stored = read_token_store(spark, store).orderBy("start").collect()
