@@ -52,7 +52,7 @@ def fit(points: DataFrame, dimensions: int = DIMENSIONS, tolerance: float = 1e-6
             if loss >= lowest_loss:
                 step /= 2
                 if np.array_equal(weights + step, weights):
-                    raise ArithmeticError(f"no step brings the loss within {tolerance} of its least")
+                    raise ArithmeticError(f"the loss cannot be settled to within {tolerance}")
                 continue
             weights, lowest_loss = weights + step, loss
             step = -_solve_scaled(hessian, gradient)

@@ -224,7 +224,8 @@ def ledger_end_to_end_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 def database_voucher_booking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish a database's vouchers, book them into its balance table and read that back."""
     database, folder = session_database(spark), scratch_folder(spark, "database-ledger")
-    items, chart, books = (f"{name}_{uuid.uuid4().hex[:16]}" for name in ("items", "chart", "books"))
+    run = uuid.uuid4().hex[:16]
+    items, chart, books = f"items_{run}", f"chart_{run}", f"balances_{run}"
     database.write_new(read_table(spark, sf_dir, "voucher_items"), items, {})
     database.write_new(read_table(spark, sf_dir, "subject_info"), chart, DATABASE_TEXT_TYPES)
     balances = _books(spark, sf_dir, database_balances(database, books))

@@ -302,7 +302,8 @@ _PUBLISHED_LINES = f"""
     SELECT * REPLACE (first(company_id) OVER voucher AS company_id,
                       first(account_period) OVER voucher AS account_period)
     FROM ({_TABLE_LINES})
-    WINDOW voucher AS (PARTITION BY voucher_id ORDER BY subject_sort NULLS LAST, voucher_items_id)"""
+    WINDOW voucher AS (PARTITION BY voucher_id ORDER BY subject_sort NULLS LAST, voucher_items_id)
+"""
 
 DATABASE_VOUCHER_BOOKING = f"""
     {booking(f"{_postings_of(_PUBLISHED_LINES)} WHERE account_period >= 200001")}

@@ -19,9 +19,10 @@ def with_running_sums(
     itself, and only the blocks' totals meet per key. Keys, blocks and values must not be null.
     """
     blocks = [*keys, *block]
-    totals = rows.groupBy(*blocks).agg(*(F.sum(value).alias(name) for name, value in values.items()))
+    sums = (F.sum(value).alias(name) for name, value in values.items())
     by_block = Window.partitionBy(*keys).orderBy(*block)
-    carried = totals.withColumns({name: F.sum(name).over(by_block) - F.col(name) for name in values})
+    before_block = {name: F.sum(name).over(by_block) - F.col(name) for name in values}
+    carried = rows.groupBy(*blocks).agg(*sums).withColumns(before_block)
     so_far = Window.partitionBy(*blocks).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.join(carried, blocks).withColumns(
         {name: F.col(name) + F.sum(value).over(so_far) for name, value in values.items()}

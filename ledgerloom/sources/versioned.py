@@ -135,7 +135,7 @@ class VersionedTable:
 
     def size(self) -> int:
         """The bytes in the folders in force."""
-        return sum(self._storage.size_of(self._data_folder(name)) for name in self._latest().folders)
+        return sum(map(self._storage.size_of, map(self._data_folder, self._latest().folders)))
 
     def retired_folders(self, keep_versions: int = 2) -> list[str]:
         """Folders that none of the newest versions uses, for the owner's retention job.
