@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +12,23 @@ from ledgerloom.llm.frames import constant, let, total
 from ledgerloom.llm.words import matches
 
 _IMPOSSIBLE = -1e9
+# A word between white space; the group leaves out the punctuation around it.
+_BARE_WORD = r"(?=\S)\p{Punct}*+([^\s\p{Punct}]*+)\S*+"
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
     """Log probabilities of the ``domains`` and, for each, of every bucket of hashed words.
 
-    Naive Bayes grows certain on long texts, so a text's words together weigh as much as
-    ``evidence_words`` at most. A text that mixes two domains then belongs partly to both.
+    Naive Bayes grows certain on long texts, so a text is judged in passages of ``passage_words``
+    and their posteriors are averaged by length. A text that mixes two domains then belongs to each
+    by about its share of the words. A word counts once per passage, so repeating it proves nothing.
     """
 
     domains: tuple[str, ...]
     log_priors: list[float]
     log_likelihoods: list[list[float]]
-    evidence_words: float
+    passage_words: int
 
     @classmethod
     def fit(
@@ -32,8 +36,8 @@ class DomainClassifier:
         examples: DataFrame,
         label: str,
         domains: Sequence[str],
-        buckets: int = 2048,
-        evidence_words: float = 4.0,
+        buckets: int = 8192,
+        passage_words: int = 64,
     ) -> "DomainClassifier":
         """Count the hashed words of a labelled table with the columns ``text`` and ``label``.
 
@@ -44,17 +48,18 @@ class DomainClassifier:
         counted = (
             examples.select(F.col(label).alias("domain"), "text")
             .where(F.col("domain").isin(*domains))
-            .select("domain", F.posexplode(_buckets("text", buckets)).alias("position", "bucket"))
-            .groupBy("domain", "bucket")
-            .agg(F.count("*").alias("words"), F.count_if(F.col("position") == 0).alias("texts"))
+            .select("domain", F.explode(_passages("text", passage_words)).alias("passage"))
+            .select("domain", F.posexplode(F.array_distinct(_buckets("passage", buckets))))
+            .groupBy("domain", F.col("col").alias("bucket"))
+            .agg(F.count("*").alias("words"), F.count_if(F.col("pos") == 0).alias("passages"))
         )
-        texts = dict.fromkeys(domains, 0)
+        passages = dict.fromkeys(domains, 0)
         words = {domain: [1] * buckets for domain in domains}
         for row in counted.collect():
-            texts[row.domain] += row.texts
+            passages[row.domain] += row.passages
             words[row.domain][row.bucket] += row.words
         likelihoods = [_log_shares(words[domain]) for domain in domains]
-        return cls(tuple(domains), _log_shares(list(texts.values())), likelihoods, evidence_words)
+        return cls(tuple(domains), _log_shares(list(passages.values())), likelihoods, passage_words)
 
     def membership(self, text: Column | str, *more: Column) -> Column:
         """A struct of ``n_tokens`` (words between white space), ``posteriors`` and ``more`` fields.
@@ -64,24 +69,41 @@ class DomainClassifier:
         priors = constant(self.log_priors, "array<double>")
         likelihoods = constant(self.log_likelihoods, "array<array<double>>")
 
-        def describe(found: Column) -> Column:
-            weight = self.evidence_words / F.greatest(F.size(found), F.lit(self.evidence_words))
-            scores = F.zip_with(
+        def scores(found: Column) -> Column:
+            return F.zip_with(
                 priors,
                 likelihoods,
-                lambda prior, by_bucket: prior + weight * total(found, lambda at: by_bucket[at]),
+                lambda prior, by_bucket: prior + total(found, lambda at: by_bucket[at]),
             )
+
+        def add_passage(tokens: Column, found: Column) -> Column:
+            posteriors = let(let(F.array_distinct(found), scores), _softmax)
+            return F.zip_with(tokens, posteriors, lambda so_far, p: so_far + p * F.size(found))
+
+        def describe(tokens: Column) -> Column:
+            shares = F.transform(tokens, lambda own: own / total(tokens))
             return F.struct(
-                F.size(found).cast("long").alias("n_tokens"),
-                let(scores, _softmax).alias("posteriors"),
+                F.round(total(tokens)).cast("long").alias("n_tokens"),
+                F.when(total(tokens) > 0, shares).otherwise(_softmax(priors)).alias("posteriors"),
                 *more,
             )
 
-        return let(_buckets(text, len(self.log_likelihoods[0])), describe)
+        buckets = len(self.log_likelihoods[0])
+        return F.aggregate(
+            _passages(text, self.passage_words),
+            F.array_repeat(F.lit(0.0), len(self.domains)),
+            lambda tokens, passage: let(_buckets(passage, buckets), partial(add_passage, tokens)),
+            describe,
+        )
+
+
+def _passages(text: Column | str, words: int) -> Column:
+    return matches(text, rf"(?:\S++\s*+){{1,{words}}}+")
 
 
 def _buckets(text: Column | str, buckets: int) -> Column:
-    return F.transform(matches(text, r"\S+"), lambda word: F.pmod(F.hash(word), buckets))
+    words = F.regexp_extract_all(F.lower(text), F.lit(_BARE_WORD), 1)
+    return F.transform(words, lambda word: F.pmod(F.hash(word), buckets))
 
 
 def _log_shares(counts: Sequence[int]) -> list[float]:
