@@ -4,8 +4,6 @@ Users and movies are dealt into blocks, and each pair of blocks is scored by mat
 task. Only a few candidates per user leave a task, and no side has to fit into memory.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +35,9 @@ def recommend(model: Factorisation, count: int = 10, block_size: int = 8192) ->
             rows = rows.withColumn(f"{key}_block", _blocks_of(rows, key, n_blocks))
         return rows
 
+    def candidates(tile: pa.Table) -> pa.Table:
+        return _best_in_tile(tile, count)
+
     tiles = in_tiles(model.pairs.select(USER, MOVIE))
     for vectors in (model.users, model.movies):
         tiles = tiles.unionByName(in_tiles(vectors), allowMissingColumns=True)
@@ -44,7 +45,7 @@ def recommend(model: Factorisation, count: int = 10, block_size: int = 8192) ->
     entry = F.struct("place", F.struct(MOVIE, "score").alias("movie"))
     lists = (
         tiles.groupBy(f"{USER}_block", f"{MOVIE}_block")
-        .applyInArrow(partial(_best_in_tile, count), f"{USER} long, {MOVIE} long, score double")
+        .applyInArrow(candidates, f"{USER} long, {MOVIE} long, score double")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .groupBy(F.lit("user").alias("kind"), F.col(USER).alias("entity_id"))
@@ -62,7 +63,7 @@ def _blocks_of(rows: DataFrame, key: str, n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _best_in_tile(count: int, tile: pa.Table) -> pa.Table:
+def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     users = tile.filter(pc.field(MOVIE).is_null()).sort_by(USER)
     movies = tile.filter(pc.field(USER).is_null()).sort_by(MOVIE)
     if not len(users) or not len(movies):
