@@ -348,18 +348,20 @@ LEDGER_TRIAL_BALANCE = """
 
 LEDGER_UNBALANCED_VOUCHERS = """
     SELECT voucher_id, count(*) AS line_count,
-           sum(if(voucher_direction = 1, coalesce(subject_amount, 0), 0)) AS debit_amount,
-           sum(if(voucher_direction = 2, coalesce(subject_amount, 0), 0)) AS credit_amount,
-           debit_amount - credit_amount AS difference
+           sum(if(voucher_direction = 1, coalesce(subject_amount, 0), 0))
+               ::DECIMAL(26,2) AS debit_amount,
+           sum(if(voucher_direction = 2, coalesce(subject_amount, 0), 0))
+               ::DECIMAL(26,2) AS credit_amount,
+           (debit_amount - credit_amount)::DECIMAL(26,2) AS difference
     FROM voucher_items GROUP BY voucher_id HAVING difference <> 0"""
 
 LEDGER_CONTINUITY_BREAKS = " UNION ALL ".join(
     f"""
     SELECT b.company_id, b.subject_code, b.account_period, '{side}' AS side,
            if(e.account_period IS NULL, 0, coalesce(b.initial_{side}_amount, 0)
-               - coalesce(e.ending_{side}_amount, 0)) AS opening_gap,
-           coalesce(b.ending_{side}_amount, 0) - coalesce(b.initial_{side}_amount, 0)
-               - coalesce(b.current_{side}_amount, 0) AS closing_gap
+               - coalesce(e.ending_{side}_amount, 0))::DECIMAL(26,2) AS opening_gap,
+           (coalesce(b.ending_{side}_amount, 0) - coalesce(b.initial_{side}_amount, 0)
+               - coalesce(b.current_{side}_amount, 0))::DECIMAL(26,2) AS closing_gap
     FROM subject_balances b
     ASOF LEFT JOIN subject_balances e ON e.company_id = b.company_id
         AND e.subject_code = b.subject_code AND e.account_period < b.account_period
@@ -369,8 +371,10 @@ LEDGER_CONTINUITY_BREAKS = " UNION ALL ".join(
 
 LEDGER_HIERARCHY_DIFFERENCES = f"""
     SELECT {_KEY}, sequence_id IS NOT NULL AS has_row, children,
-           coalesce(current_debit_amount, 0) - coalesce(debits, 0) AS debit_difference,
-           coalesce(current_credit_amount, 0) - coalesce(credits, 0) AS credit_difference
+           (coalesce(current_debit_amount, 0) - coalesce(debits, 0))
+               ::DECIMAL(26,2) AS debit_difference,
+           (coalesce(current_credit_amount, 0) - coalesce(credits, 0))
+               ::DECIMAL(26,2) AS credit_difference
     FROM (SELECT company_id, left(subject_code, -4) AS subject_code, account_period,
                  count(*) AS children, sum(current_debit_amount) AS debits,
                  sum(current_credit_amount) AS credits
