@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components, merge_roots, relabel
-from ledgerloom.llm.frames import document_key, stage, unused_name
+from ledgerloom.llm.frames import document_key, sieve, stage, unused_name
 from ledgerloom.llm.shingles import count_private_shingles, set_summary, shingles_of
 from ledgerloom.plans.shaping import splittable
 
@@ -70,15 +70,23 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     words all stay, but rows that repeat both id and text count as one document.
     """
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
-    leaders = _with_leaders(documents, similarity).where(F.col("key") == F.col("leader"))
+    doubtful = (
+        _with_leaders(documents, similarity)
+        .groupBy(F.col("key").alias(key), "leader")
+        .count()
+        .where((F.col(key) != F.col("leader")) | (F.col("count") > 1))
+    )
+    doubtful = stage(doubtful, "copies")
+    suspects, unique = sieve(documents, document_key(), doubtful.select(key))
     others = F.to_json(F.struct("*").dropFields("text"))
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(others))
     return (
-        documents.withColumn(key, document_key())
+        suspects.withColumn(key, document_key())
         .withColumn(rank, F.row_number().over(repeats))
         .where(F.col(rank) == 1)
-        .join(leaders.select(F.col("key").alias(key)), key, "left_semi")
+        .join(doubtful.where(F.col(key) != F.col("leader")).select(key), key, "left_anti")
         .drop(key, rank)
+        .union(unique)
     )
 
 
@@ -141,7 +149,8 @@ class _Corpus:
         )
         distinct = stage(distinct.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-        chosen = texts.join(distinct.select("set_id", "first.key"), "key")
+        likely, _ = sieve(texts, F.col("key"), distinct.select("first.key"))
+        chosen = likely.join(distinct.select("set_id", "first.key"), "key")
         shingled = (
             chosen.select("set_id", "text")
             .distinct()

@@ -103,9 +103,10 @@ def count_private_shingles(texts: DataFrame, width: int, n_shingles: int) -> Dat
 
     return (
         texts.select("owner", "text")
-        .mapInArrow(deal, "bucket bigint, tails binary, owners binary, alone binary")
+        .mapInArrow(deal, "bucket int, tails binary, owners binary, alone binary")
+        .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(find_private, "bucket bigint, owners binary, counts binary")
+        .applyInArrow(find_private, "bucket int, owners binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(add_up, "owner bigint, n_private bigint")
     )
@@ -139,7 +140,7 @@ def _pack(buckets: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
     """One row per bucket that has entries, with its part of each array as bytes."""
     order = np.argsort(buckets, kind="stable")
     starts = np.flatnonzero(first_of_runs(buckets[order]))
-    columns = {"bucket": pa.array(buckets[order[starts]].astype(np.int64))}
+    columns = {"bucket": pa.array(buckets[order[starts]].astype(np.int32))}
     for name, values in arrays.items():
         parts = np.split(values[order], starts)[1:]
         columns[name] = pa.array([part.tobytes() for part in parts], pa.binary())
