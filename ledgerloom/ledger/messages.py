@@ -91,7 +91,7 @@ def voucher_lines(vouchers: DataFrame) -> DataFrame:
     )
 
 
-def encode_postings(postings: DataFrame, sender: str = "") -> DataFrame:
+def encode_postings(postings: DataFrame, sender: str | None = None) -> DataFrame:
     """Postings of voucher items as messages keyed by account, with their origin in the headers.
 
     The key has a separator, or company 1 with code 1001 would be company 11 with code 001.
@@ -99,18 +99,21 @@ def encode_postings(postings: DataFrame, sender: str = "") -> DataFrame:
     """
     fields = ["company_id", PERIOD, "subject_code", *CURRENT]
     body = F.struct(*(plain_json_value(postings, name).alias(camel_case(name)) for name in fields))
-    headers = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in ORIGIN_TYPES)
-    sent_by = F.create_map(F.lit(SENDER), F.lit(sender))
+    origin = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in ORIGIN_TYPES)
+    headers = F.expr(f"map({origin})")
+    if sender:
+        headers = F.map_concat(headers, F.create_map(F.lit(SENDER), F.lit(sender)))
     return postings.select(
         F.concat_ws("|", "company_id", "subject_code").alias("record_key"),
         F.to_json(body).alias("payload"),
-        F.map_concat(F.expr(f"map({headers})"), sent_by).alias("headers"),
+        headers.alias("headers"),
     )
 
 
 def posting_origin() -> list[Column]:
     """The position of the voucher item that a posting record came from."""
-    return [F.col("headers")[name].cast(kind).alias(name) for name, kind in ORIGIN_TYPES.items()]
+    headers = F.col("headers")
+    return [headers[name].try_cast(kind).alias(name) for name, kind in ORIGIN_TYPES.items()]
 
 
 def _decode(
