@@ -2,16 +2,20 @@
 
 With one weight vector w and ascending thresholds t, ``P(rank > k) = sigmoid(w . x - t[k])``. An L1
 penalty keeps all but a few weights at zero, so the many harmless words of a long text do not add up
-to a verdict. Features enter a working set when their gradient calls for it, and each working set is
-solved by accelerated proximal gradient descent.
+to a verdict. Features enter a small working set when their gradient calls for it and leave when
+their weight reaches zero. Newton steps on that set never change a weight's sign (Keskar, Nocedal,
+Oztoprak and Waechter, 2016).
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_NEW_FEATURES_PER_PASS = 64
+_NEW_FEATURES_PER_PASS = 32
+_STEPS_PER_PASS = 3
 _TOLERANCE = 1e-6
+# Added to the curvature, so that features which always occur together can be solved for.
+_DAMPING = 1e-2
 
 
 @dataclass(frozen=True)
@@ -29,13 +33,14 @@ class SparseRows:
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
 
-    def only(self, columns: np.ndarray) -> "SparseRows":
-        """The matrix of just these columns, in their order."""
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """Just these columns, in their order."""
         slots = np.full(self.shape[1], -1)
         slots[columns] = np.arange(len(columns))
-        kept = np.flatnonzero(slots[self.columns] >= 0)
-        shape = self.shape[0], len(columns)
-        return SparseRows(self.rows[kept], slots[self.columns[kept]], self.values[kept], shape)
+        kept = np.flatnonzero((slots >= 0)[self.columns])
+        matrix = np.zeros((self.shape[0], len(columns)))
+        np.add.at(matrix, (self.rows[kept], slots[self.columns[kept]]), self.values[kept])
+        return matrix
 
 
 def fit_cumulative_link(
@@ -46,92 +51,82 @@ def fit_cumulative_link(
     ``ranks`` holds every integer from 0 to its maximum, which is at least 1.
     """
     at_most = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
-    thresholds = np.log(at_most / (1 - at_most))
-    # The first threshold and the logarithms of the gaps, so that any values are in order.
-    spacing = np.append(thresholds[0], np.log(np.diff(thresholds)))
-    weights = np.zeros(features.shape[1])
-    working = np.empty(0, np.int64)
+    fit = _Likelihood(ranks, np.zeros(len(ranks)), np.log(at_most / (1 - at_most)))
+    weights, objective = np.zeros(features.shape[1]), np.inf
     while True:
-        _, per_row, _ = _likelihood(features.times(weights), spacing, ranks)
-        pull = np.abs(features.transposed_times(per_row))
-        pull[working] = 0
-        wanted = np.flatnonzero(pull > penalty)
-        if not len(wanted):
-            return weights, _thresholds(spacing)
+        pull = np.abs(features.transposed_times(fit.by_score)) * (weights == 0)
+        wanted, used = np.flatnonzero(pull > penalty), np.flatnonzero(weights)
         strongest = wanted[np.argsort(-pull[wanted], kind="stable")]
-        working = np.append(working, strongest[: max(_NEW_FEATURES_PER_PASS, len(working) // 2)])
-        weights[working], spacing = _descend(
-            features.only(working), ranks, penalty, weights[working], spacing
-        )
+        working = np.append(used, strongest[: _NEW_FEATURES_PER_PASS + len(used) // 2])
+        matrix = features.dense(working)
+        for _ in range(_STEPS_PER_PASS):
+            weights[working], fit = _newton_step(matrix, weights[working], fit, penalty)
+        earlier, objective = objective, fit.loss + penalty * np.abs(weights[working]).sum()
+        if earlier - objective <= _TOLERANCE * objective:
+            return weights, fit.thresholds
 
 
-def _descend(
-    features: SparseRows,
-    ranks: np.ndarray,
-    penalty: float,
-    weights: np.ndarray,
-    spacing: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    n_rows, n_weights = features.shape
-    # Centred and scaled columns keep frequent features from slowing down all others.
-    means = features.transposed_times(np.ones(n_rows)) / n_rows
-    spread = np.bincount(features.columns, features.values**2, n_weights) - n_rows * means**2
-    curvature = np.append(np.maximum(spread, 1), np.full(len(spacing), n_rows))
-    costs = np.append(np.full(n_weights, penalty), np.zeros(len(spacing)))
-
-    def evaluate(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        scores = features.times(point[:n_weights]) - means @ point[:n_weights]
-        return _likelihood(scores, point[n_weights:], ranks)
-
-    point = np.append(weights, spacing)
-    point[n_weights] -= means @ weights
-    earlier, objective, streak, step = point, np.inf, 0, 1.0
-    while True:
-        ahead = point + streak / (streak + 3) * (point - earlier)
-        loss, per_row, by_spacing = evaluate(ahead)
-        slope = np.append(features.transposed_times(per_row) - means * per_row.sum(), by_spacing)
-        step *= 1.2
-        while True:
-            free = ahead - step * slope / curvature
-            trial = np.sign(free) * np.maximum(np.abs(free) - step * costs / curvature, 0)
-            move, reached = trial - ahead, evaluate(trial)[0]
-            if reached <= loss + slope @ move + curvature @ move**2 / (2 * step) + 1e-9:
-                break
-            step /= 2
-        reached += costs @ np.abs(trial)
-        stalled = objective - reached <= _TOLERANCE * reached
-        if reached < objective:
-            earlier, point, objective = point, trial, reached
-        if stalled and not streak:
-            point[n_weights] += means @ point[:n_weights]
-            return point[:n_weights], point[n_weights:]
-        streak = 0 if stalled else streak + 1
-
-
-def _thresholds(spacing: np.ndarray) -> np.ndarray:
-    return np.cumsum(np.append(spacing[0], _gaps(spacing)))
-
-
-def _gaps(spacing: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(spacing[1:], -20, 6))
-
-
-def _likelihood(
-    scores: np.ndarray, spacing: np.ndarray, ranks: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The negative log likelihood, and its gradients by score and by spacing.
+class _Likelihood:
+    """The negative log likelihood at given scores and thresholds, and its derivatives.
 
     Between thresholds a < b, ``P = sigmoid(s - a) * sigmoid(b - s) * (1 - exp(a - b))``, which
     stays accurate far from both.
     """
-    edges = np.concatenate([[-np.inf], _thresholds(spacing), [np.inf]])
-    too_low = np.logaddexp(0, edges[ranks] - scores)
-    too_high = np.logaddexp(0, scores - edges[ranks + 1])
-    gaps, between = _gaps(spacing), np.bincount(ranks)[1:-1]
-    loss = too_low.sum() + too_high.sum() - between @ np.log(-np.expm1(-gaps))
-
-    up, down = -np.expm1(-too_low), -np.expm1(-too_high)
-    by_threshold = np.bincount(ranks, up)[1:] - np.bincount(ranks, down)[:-1]
-    by_spacing = np.cumsum(by_threshold[::-1])[::-1]
-    by_spacing[1:] = (by_spacing[1:] - between / np.expm1(gaps)) * gaps
-    return loss, down - up, by_spacing
+
+    def __init__(self, ranks: np.ndarray, scores: np.ndarray, thresholds: np.ndarray):
+        self.ranks, self.thresholds = ranks, thresholds
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        too_low = np.logaddexp(0, edges[ranks] - scores)
+        too_high = np.logaddexp(0, scores - edges[ranks + 1])
+        self._between, self._room = np.bincount(ranks)[1:-1], -np.expm1(-np.diff(thresholds))
+        self._up, self._down = -np.expm1(-too_low), -np.expm1(-too_high)
+        self.loss = too_low.sum() + too_high.sum() - self._between @ np.log(self._room)
+        self.by_score = self._down - self._up
+
+    def derivatives(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and Hessian by the weights of the matrix's columns, and then the thresholds."""
+        numbers = np.arange(len(self.thresholds))
+        is_below, is_above = (self.ranks[:, None] - shift == numbers for shift in (1, 0))
+        gaps = np.diff(np.eye(len(numbers)), axis=0)
+        squeeze = self._between * (1 - self._room) / self._room
+        by_threshold = self._up @ is_below - self._down @ is_above - squeeze @ gaps
+
+        bends = sum(
+            touches * (miss * (1 - miss))[:, None]
+            for touches, miss in ((is_below, self._up), (is_above, self._down))
+        )
+        weighted, mixed = matrix * np.sqrt(bends.sum(axis=1, keepdims=True)), -matrix.T @ bends
+        of_thresholds = np.diag(bends.sum(axis=0)) + gaps.T * (squeeze / self._room) @ gaps
+        hessian = np.block([[weighted.T @ weighted, mixed], [mixed.T, of_thresholds]])
+        return np.append(self.by_score @ matrix, by_threshold), hessian
+
+
+def _newton_step(
+    matrix: np.ndarray, weights: np.ndarray, fit: _Likelihood, penalty: float
+) -> tuple[np.ndarray, _Likelihood]:
+    count, point = len(weights), np.append(weights, fit.thresholds)
+    gradient, hessian = fit.derivatives(matrix)
+    is_weight = np.arange(len(point)) < count
+    is_new = is_weight & (point == 0)
+    signs = is_weight * np.sign(np.where(is_new, -gradient, point))
+    slope = gradient + penalty * signs
+
+    free = ~is_new | (slope * signs < 0)
+    while True:
+        move = np.zeros(len(point))
+        curvature = hessian[np.ix_(free, free)] + _DAMPING * np.eye(free.sum())
+        move[free] = np.linalg.solve(curvature, -slope[free])
+        contrary = is_new & (move * signs < 0)
+        if not contrary.any():
+            break
+        free &= ~contrary
+
+    objective = fit.loss + penalty * np.abs(weights).sum()
+    while np.abs(move).max() > _TOLERANCE:
+        trial, thresholds = np.split((point + move) * ((point + move) * signs >= 0), [count])
+        if np.all(np.diff(thresholds) > 0):
+            reached = _Likelihood(fit.ranks, matrix @ trial, thresholds)
+            if reached.loss + penalty * np.abs(trial).sum() < objective:
+                return trial, reached
+        move /= 2
+    return weights, fit
