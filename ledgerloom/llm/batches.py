@@ -25,6 +25,8 @@ def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[tuple[int
     filled = texts.fill_null("")
     for start, stop in bounded_ranges(pc.binary_length(filled).to_numpy(), max_bytes):
         yield start, filled.slice(start, stop - start)
+        # Arrow would otherwise keep all it ever needed, also while the worker waits for a task.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

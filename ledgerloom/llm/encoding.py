@@ -11,20 +11,20 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, islice, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.batches import offsets_of, sorted_distinct
+from ledgerloom.llm.batches import bounded_ranges, offsets_of, sorted_distinct
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-_MAX_CACHED_PIECES = 600_000
-_MAX_CACHED_PIECE_LENGTH = 64
-_PIECES_PER_CALL = 2048
+_MAX_CACHE_BYTES = 32 << 20
+_BYTES_PER_CALL = 1 << 14
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -46,12 +46,41 @@ class TokenSpans:
     bounds: np.ndarray
 
 
+class _PieceCache:
+    """The ids of pieces seen before, in Arrow arrays of bounded size.
+
+    When they are full, only the pieces that were met again since the last time stay.
+    """
+
+    def __init__(self):
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self._met_again = np.zeros(0, bool)
+
+    def look_up(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct ``pieces``; ``encode`` is asked for those that are new."""
+        wanted_as = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
+        hits, slots = np.flatnonzero(wanted_as >= 0), np.full(len(pieces), -1)
+        slots[wanted_as[hits]] = hits
+        new = pieces.filter(slots < 0)
+        slots[slots < 0] = len(self._pieces) + np.arange(len(new))
+
+        self._ids = pa.concat_arrays([self._ids, encode(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._met_again = np.append(self._met_again | (wanted_as >= 0), np.zeros(len(new), bool))
+        found = self._ids.take(slots)
+        if self._pieces.nbytes + self._ids.nbytes > _MAX_CACHE_BYTES:
+            self._pieces = self._pieces.filter(self._met_again)
+            self._ids = self._ids.filter(self._met_again)
+            self._met_again = np.zeros(len(self._ids), bool)
+        return found
+
+
 class TextEncoder:
     """The tokenizer with this JSON ``definition``; it never truncates or pads."""
 
     def __init__(self, definition: str):
         self.definition = definition
-        self._cache: dict[str, bytes] = {}
+        self._cache = _PieceCache()
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "TextEncoder":
@@ -74,8 +103,8 @@ class TextEncoder:
         pieces = pa.LargeStringArray.from_buffers(
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
-        known = self._encode_pieces(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed, piece_starts = _contents(pa.array(known, pa.large_binary()).take(pieces.indices))
+        known = self._cache.look_up(pieces.dictionary, self._encode_pieces)
+        packed, piece_starts = _contents(known.take(pieces.indices))
         bounds = piece_starts[np.searchsorted(cuts, text_starts)] // 4
         return Encoded(packed.view(np.uint32), bounds)
 
@@ -99,30 +128,19 @@ class TextEncoder:
         offsets = np.array([span for one in found for span in one.offsets], np.int64)
         return Encoded(ids, offsets_of([len(one) for one in found])), offsets.reshape(-1, 2)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Each piece's ids as packed 32-bit integers."""
-        if len(self._cache) > _MAX_CACHED_PIECES:
-            # The pieces seen first are mostly the frequent ones.
-            self._cache = dict(islice(self._cache.items(), _MAX_CACHED_PIECES // 2))
-        known = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            slots = missing[first : first + _PIECES_PER_CALL]
-            for at, ids in zip(slots, self._ask_library([pieces[at] for at in slots])):
-                known[at] = ids
-                if len(pieces[at]) <= _MAX_CACHED_PIECE_LENGTH:
-                    self._cache[pieces[at]] = ids
-        return known
-
-    def _ask_library(self, pieces: list[str]) -> list[bytes]:
-        [found] = self._tokenizer.encode_batch_fast(
-            [pieces], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(found.ids, np.uint32)
-        piece_ends = offsets_of([len(piece.encode()) for piece in pieces])
-        cuts = np.searchsorted(offsets_of(self._token_shapes[0][ids]), piece_ends) * 4
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+        sizes, parts = pc.binary_length(pieces).to_numpy(), [np.empty(0, np.uint32)]
+        for first, stop in bounded_ranges(sizes, _BYTES_PER_CALL):
+            some = pieces[first:stop].to_numpy(zero_copy_only=False).tolist()
+            [found] = self._tokenizer.encode_batch_fast(
+                [some], is_pretokenized=True, add_special_tokens=False
+            )
+            parts.append(np.array(found.ids, np.uint32))
+        ids = np.concatenate(parts)
+        cuts = np.searchsorted(offsets_of(self._token_shapes[0][ids]), offsets_of(sizes)) * 4
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(pieces), buffers)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

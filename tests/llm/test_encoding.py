@@ -35,7 +35,7 @@ def test_ids_and_offsets_are_those_of_encoding_each_text_whole(encoder, encode_w
 
 
 def test_a_full_cache_changes_nothing(encoder, encode_whole, monkeypatch):
-    monkeypatch.setattr(encoding, "_MAX_CACHED_PIECES", 100)
+    monkeypatch.setattr(encoding, "_MAX_CACHE_BYTES", 1000)
     for seed in range(3):
         text = prose(seed, 5000) + " " + "x" * 500
         assert_like_the_library(encoder, [text], [encode_whole(text)])
