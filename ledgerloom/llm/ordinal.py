@@ -2,7 +2,7 @@
 
 With one weight vector w and ascending thresholds t, ``P(rank > k) = sigmoid(w . x - t[k])``. An L1
 penalty keeps all but a few weights at zero, so the many harmless words of a long text do not add up
-to a verdict. Features enter a small working set when their gradient calls for it and leave when
+to a low score. Features enter a small working set when their gradient calls for it and leave when
 their weight reaches zero. Newton steps on that set never change a weight's sign (Keskar, Nocedal,
 Oztoprak and Waechter, 2016).
 """

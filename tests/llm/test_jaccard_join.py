@@ -5,8 +5,6 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
-
 from ledgerloom.llm import jaccard_join, shingles
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.jaccard_join import (
