@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.lineage import materialize
-from ledgerloom.plans.shaping import summarise
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +23,7 @@ def reachable_pairs(links: DataFrame) -> DataFrame:
     pairs = newest = materialize(links.select(*_PAIR, F.lit(1).alias("hops")), "closure")
     reach, total = 1, 0
     while True:
-        added, at_rim = summarise(newest, F.count("*"), F.count_if(F.col("hops") == reach))
+        added, at_rim = newest.agg(F.count("*"), F.count_if(F.col("hops") == reach)).first()
         total += added
         log.info("%d pairs within %d links", total, reach)
         if not at_rim:

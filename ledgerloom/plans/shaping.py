@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import session_settings
+from ledgerloom.sources.tables import empty_table
 
 _MAX_FAN_OUT = 32
 _ROWS_PER_SMALL_TASK = 5000
@@ -48,14 +49,19 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return with_column_once(per_key, first_key, F.col(first_key))
 
 
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows, to be planned by the settings of another session, such as a stream's own."""
+    return empty_table(spark, frame.schema).union(frame)
+
+
 def summarise(frame: DataFrame, *measures: Column) -> Row:
-    """Aggregate a whole frame in a single job, without stopping to replan after each stage."""
+    """Aggregate a whole frame in a single job. No other thread may be using its session."""
     with session_settings(frame.sparkSession, _PLANNED_ONCE):
         return frame.agg(*measures).collect()[0]
 
 
 def planned_for(spark: SparkSession, rows: int) -> AbstractContextManager:
-    """Plan the block's work for about this many rows.
+    """Plan the block's work for about this many rows, in a session that no other thread uses.
 
     While they make no more than one small task per core, replanning after every stage takes longer
     than the work itself, and no key can be hot enough to need it.
