@@ -40,11 +40,14 @@ def format_conversations(
     each turn and of its text, and ``loss_spans``, those of the texts of ``trained_roles``. Spans
     count characters from 0 with the end excluded.
 
-    A conversation of up to ``max_turns`` rows is one example, with part and piece 0. A longer one
-    is dealt out to several tasks by turn number and gives examples of at most ``max_turns``, in
-    the order of part and piece; no turn is lost or cut. Null roles and texts are empty. Null turn
-    numbers come last, ties go by role and text, and repeated rows all stay. Rows without conv_id
-    are one conversation. Other columns are ignored, and an empty table gives no rows.
+    A conversation of up to ``max_turns`` rows is one example, with part and piece 0 and
+    ``is_whole`` set. A longer one is dealt out to several tasks by turn number and gives examples
+    of at most ``max_turns``, in the order of part and piece; no turn is lost or cut. A filter on
+    ``is_whole`` spares the shuffling and rendering of the other kind.
+
+    Null roles and texts are empty. Null turn numbers come last, ties go by role and text, and
+    repeated rows all stay. Rows without conv_id are one conversation. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be positive")
@@ -60,18 +63,21 @@ def format_conversations(
                 examples, size = [], 0
         yield pa.RecordBatch.from_pylist(examples, schema)
 
+    def formatted(rows: DataFrame, is_whole: bool) -> DataFrame:
+        return (
+            rows.repartition("conv_id", "part")
+            .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
+            .mapInArrow(render, _FORMATTED)
+            .withColumn("is_whole", F.lit(is_whole))
+        )
+
     trained = F.filter("turns", lambda turn: turn["role"].isin(*trained_roles))
     loss_spans = F.transform(
         trained,
         lambda turn: F.struct(turn["text_start"].alias("start"), turn["text_end"].alias("end")),
     )
-    return (
-        _with_parts(turns, max_turns)
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
-        .mapInArrow(render, _FORMATTED)
-        .withColumn("loss_spans", loss_spans)
-    )
+    whole, cut = _whole_and_cut(turns, max_turns)
+    return formatted(whole, True).union(formatted(cut, False)).withColumn("loss_spans", loss_spans)
 
 
 def locate_turns(template: ChatTemplate, turns: Sequence[Turn]) -> dict:
@@ -137,8 +143,8 @@ def _examples(
             piece += 1
 
 
-def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Cut the turn numbers of overlong conversations into ranges of about ``max_turns`` rows."""
+def _whole_and_cut(turns: DataFrame, max_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of conversations that fit, and the others in parts of about ``max_turns`` rows."""
     rows = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
     number = F.col("turn").cast("double")
     overlong = (
@@ -148,8 +154,8 @@ def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
     )
     width = (F.col("high") - F.col("low") + 1) * max_turns / F.col("n_rows")
     part = F.floor((F.coalesce(number, "high") - F.col("low")) / width)
-    return (
-        rows.fillna("", ["role", "text"])
-        .join(stage(overlong, "long-chats"), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-        .select(*rows.columns, F.coalesce(part, F.lit(0)).alias("part"))
-    )
+    filled, overlong = rows.fillna("", ["role", "text"]), stage(overlong, "long-chats")
+    is_listed = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    whole = filled.join(overlong, is_listed, "left_anti").withColumn("part", F.lit(0))
+    cut = filled.join(overlong, is_listed).withColumn("part", F.coalesce(part, F.lit(0)))
+    return whole, cut.select(*whole.columns)

@@ -23,8 +23,9 @@ def read_back_digests(examples: DataFrame) -> DataFrame:
     """One row per conversation of ``format_conversations``, from its output alone.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each parsed turn. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss spans. A digest has to see a
-    conversation in order, so its examples stream through one task, one at a time.
+    and ``loss_sha256`` cover the unescaped text under the loss spans. A whole conversation is read
+    where it lies. One that was cut has to be seen in order, so its examples stream through one
+    task, one at a time.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
@@ -34,12 +35,14 @@ def read_back_digests(examples: DataFrame) -> DataFrame:
         while some := list(islice(digests, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return (
-        examples.drop("turns")
+    texts = examples.drop("turns")
+    rejoined = (
+        texts.where("NOT is_whole")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part", "piece")
-        .mapInArrow(digest, _DIGESTS)
     )
+    whole = texts.where("is_whole")
+    return whole.mapInArrow(digest, _DIGESTS).union(rejoined.mapInArrow(digest, _DIGESTS))
 
 
 def _digest(conv_id: int | None, examples: Iterable[dict]) -> dict:

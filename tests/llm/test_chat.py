@@ -102,6 +102,7 @@ def test_only_an_overlong_conversation_is_cut_and_it_loses_no_turn(spark):
     assert max(len(row.turns) for row in found) == 20
     assert len({row.part for row in found}) == math.ceil(350 / 20)
     assert [(row.part, row.piece) for row in found if row.conv_id == 2] == [(0, 0)]
+    assert {(row.conv_id, row.is_whole) for row in found} == {(1, False), (2, True)}
     assert rows_of(read_back_digests(examples)) == [
         digests_of(1, turns + [("user", "stuck")] * 50),
         digests_of(2, turns[:20]),
