@@ -1,12 +1,12 @@
 """Grading documents by ordinal regression on hashed text.
 
-A text's features are the words it contains and the shares of its word shapes (case, length,
-punctuation, repetition), all hashed into one vector. One weight vector gives a score, and ordered
-thresholds turn the score into a distribution over the grades.
+A text's features are the words it contains, their stems and the shares of its word shapes (case,
+length, punctuation, repetition), all hashed into one vector. One weight vector gives a score, and
+ordered thresholds turn the score into a distribution over the grades.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from ledgerloom.llm.frames import bounded_sample
 from ledgerloom.llm.ordinal import SparseRows, fit_cumulative_link
 
 _FEATURE_BITS = 20
+# A word's first letters carry what was learned about it over to its other inflections.
+_STEM_LENGTHS = (4, 6)
 _LONGEST_SHAPE = 12
 # A shape that fills a whole text weighs as much as this many words.
 _SHAPE_WEIGHT = 20.0
@@ -135,13 +137,16 @@ def drop_low_grades(
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """A row per text: 1 for each word in it, and the weighted share of each word shape."""
+    """A row per text: 1 for each word and stem in it, and the weighted share of each word shape."""
     split = SplitTexts.of(texts)
     n_words = np.diff(split.bounds)
     owners = np.repeat(np.arange(len(texts)) << _FEATURE_BITS, n_words)
     bare = pc.ascii_trim(split.vocabulary, _PUNCTUATION)
-    words = _feature_numbers(pc.utf8_lower(bare))[split.codes]
-    present = sorted_distinct(owners | words)
+    lower = pc.utf8_lower(bare)
+    words = _feature_numbers(lower)[split.codes]
+    stems = (_stems(lower, length)[split.codes] for length in _STEM_LENGTHS)
+    found = [sorted_distinct(owners | numbers) for numbers in chain([words], stems)]
+    present = sorted_distinct(np.concatenate(found))
 
     repeats = ~first_of_runs(owners | words)
     kinds, lengths = _shapes(split.vocabulary, bare)
@@ -158,6 +163,12 @@ def hashed_features(texts: pa.Array) -> SparseRows:
     return SparseRows(rows, columns, values, (len(texts), 1 << _FEATURE_BITS))
 
 
+def _stems(words: pa.Array, length: int) -> np.ndarray:
+    """The feature of each word's first letters, which for a short word is the word's own."""
+    stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()
+    return _feature_numbers(stems.dictionary)[stems.indices.to_numpy()]
+
+
 def _shapes(words: pa.Array, bare: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Two features of each word: its case and punctuation, and its length."""
     length = pc.utf8_length(bare).to_numpy()

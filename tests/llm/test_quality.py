@@ -60,6 +60,14 @@ def test_unseen_texts_get_their_grades(spark, model):
         assert np.mean([abs(row[1] - grade) for row, grade in zip(found, truth)]) < 0.15
 
 
+def test_an_unseen_inflection_is_judged_by_its_stem(spark):
+    given = [(doc_id, float(doc_id % 2)) for doc_id in range(200)]
+    rows = [(at, prose(at, 40) + ("" if grade else f" grumbl{at}")) for at, grade in given]
+    model = QualityModel.fit(documents(spark, rows), ratings(spark, given))
+    unseen = [(1, prose(500, 40)), (2, prose(500, 40) + " Grumblers")]
+    assert survivors(drop_low_grades(documents(spark, unseen), model, 1)) == Counter(unseen[:1])
+
+
 def test_odd_rows_are_judged_by_their_whole_texts(spark, model):
     long = " ".join(random_words(random.Random(3), 300_000, 500))
     good = [(1, long), (None, prose(4, 50)), (2, prose(5, 50)), (2, prose(5, 50))]
