@@ -1,8 +1,8 @@
 """Adding a batch of changes to stored totals."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgerloom.functions.columns import quoted
 from ledgerloom.operators.joins import key_filter
@@ -34,14 +34,20 @@ def add_deltas(stored: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def add_into(table: VersionedTable, deltas: DataFrame, batch: Batch) -> None:
+def add_into(
+    table: VersionedTable,
+    deltas: DataFrame,
+    batch: Batch,
+    derived: Mapping[str, Column] | None = None,
+) -> None:
     """Add ``deltas`` to a stored table, inserting missing keys; a repeated batch is skipped.
 
     Keys must not be null. If the table has a ``change`` column, it records what last
-    happened to each row.
+    happened to each row. ``derived`` columns, such as ratios, are computed anew from the sums.
     """
     if table.has_applied(batch):
         return
     with cached(deltas):
         stored = table.read(key_filter(deltas, table.keys()))
-        table.upsert(add_deltas(stored, deltas, table.keys()), batch)
+        sums = add_deltas(stored, deltas, table.keys())
+        table.upsert(sums.withColumns(dict(derived or {})), batch)

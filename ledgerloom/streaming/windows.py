@@ -6,7 +6,7 @@ then freed for older windows, and rows later than that are not counted.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,28 +77,46 @@ def start_long_window_counts(
     checkpoint: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the ``occurrences`` of each non-null ``key`` in windows that overlap hundreds of times.
+    """Keep the ``occurrences`` of each non-null ``key`` in windows that overlap many times."""
+    measures = {"occurrences": F.count("*")}
+    return start_pane_totals(events, windows, key, measures, counts, checkpoint, every)
 
-    Spark would copy every event into each of its windows. Here a batch is counted per pane
-    first, only those counts are copied, and the result is added to the table. The table is the
-    whole state, so any lateness is fine.
+
+def start_pane_totals(
+    events: DataFrame,
+    windows: Windows,
+    key: str,
+    measures: Mapping[str, Column],
+    totals: VersionedTable,
+    checkpoint: str,
+    every: str | None = None,
+    derived: Mapping[str, Column] | None = None,
+) -> StreamingQuery:
+    """Keep additive ``measures``, and columns ``derived`` from them, per window and non-null key.
+
+    Spark would copy every event into each of its windows. Here a batch is summed per pane
+    first, only those sums are copied, and the result is added to the table. The table is the
+    whole state, so rows count however late they come.
     """
 
-    def window_counts(rows: DataFrame) -> DataFrame:
-        panes = rows.groupBy(windows.panes().column(), key).count()
+    def window_totals(rows: DataFrame) -> DataFrame:
+        panes = rows.groupBy(windows.panes().column(), key).agg(
+            *(measure.alias(name) for name, measure in measures.items())
+        )
         # Few panes become many rows: use all cores, and keep neighbours together to combine.
         stretch = whole_quotient(F.unix_seconds("window.start"), windows.length)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return (
             _with_covering_windows(panes.repartition(cores, key, stretch), "window.start", windows)
             .groupBy("window_start", "window_end", key)
-            .agg(F.sum("count").alias("occurrences"))
+            .agg(*(F.sum(name).alias(name) for name in measures))
         )
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        add_into(counts, window_counts(rows), batch)
+        add_into(totals, window_totals(rows), batch, derived)
 
-    counts.create(window_counts(events).schema, ["window_start", "window_end", key])
+    schema = window_totals(events).withColumns(dict(derived or {})).schema
+    totals.create(schema, ["window_start", "window_end", key])
     return start_batches(events, add, checkpoint, every)
 
 

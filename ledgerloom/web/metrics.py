@@ -12,7 +12,13 @@ from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming.runner import start_batches
 from ledgerloom.streaming.sessions import start_sessions
 from ledgerloom.streaming.sinks import keep_latest
-from ledgerloom.streaming.windows import Windows, per_window, start_distinct_counts, with_event_time
+from ledgerloom.streaming.windows import (
+    Windows,
+    per_window,
+    start_distinct_counts,
+    start_pane_totals,
+    with_event_time,
+)
 from ledgerloom.web.page_views import STATUS_OK, page_views
 
 log = logging.getLogger(__name__)
@@ -49,7 +55,8 @@ def start_visits(
     every: str | None = None,
 ) -> StreamingQuery:
     """Cut each user's views into visits, with their number of views and of errors."""
-    views, measures = page_views(records), _views_and_errors()
+    views = page_views(records)
+    measures = [measure.alias(name) for name, measure in _views_and_errors().items()]
     return start_sessions(
         views, "user_id", "viewed_at", measures, visits, checkpoint, gap_seconds, lateness, every
     )
@@ -74,8 +81,8 @@ def start_sightings(
     return start_batches(views, report, checkpoint, every)
 
 
-def _views_and_errors() -> list[Column]:
-    return [F.count("*").alias("views"), F.count_if(F.col("status") != STATUS_OK).alias("errors")]
+def _views_and_errors() -> dict[str, Column]:
+    return {"views": F.count("*"), "errors": F.count_if(F.col("status") != STATUS_OK)}
 
 
 def _view_counts(windows: Windows) -> Callable[..., StreamingQuery]:
@@ -87,13 +94,12 @@ def _view_counts(windows: Windows) -> Callable[..., StreamingQuery]:
 
 
 def _error_rate(views: DataFrame, *output) -> StreamingQuery:
-    rates = per_window(views, Windows(30, 2), ["zip_code"], *_views_and_errors()).withColumns(
-        {
-            "error_rate": F.col("errors") / F.col("views"),
-            "flagged": F.col("errors") * _VIEWS_PER_TOLERATED_ERROR > F.col("views"),
-        }
-    )
-    return keep_latest(rates, ["window_start", "zip_code"], *output)
+    rates = {
+        "error_rate": F.col("errors") / F.col("views"),
+        "flagged": F.col("errors") * _VIEWS_PER_TOLERATED_ERROR > F.col("views"),
+    }
+    measures = _views_and_errors()
+    return start_pane_totals(views, Windows(30, 2), "zip_code", measures, *output, derived=rates)
 
 
 def _active_users(views: DataFrame, *output) -> StreamingQuery:

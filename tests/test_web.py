@@ -17,8 +17,8 @@ def log_line(user='"ann"', time="18/Jul/2011:23:59:59 +1000", request="GET /", s
     return f'10.1.1.1 - {user} [{time}] "{request}" 304 {size} "http://a.example/" "Agent/1.0" x'
 
 
-def view(second: float, user: int) -> tuple:
-    return at(second), f"/page\t200\t94709\t{user}"
+def view(second: float, user: int, status: int = 200) -> tuple:
+    return at(second), f"/page\t{status}\t94709\t{user}"
 
 
 @pytest.fixture
@@ -69,6 +69,24 @@ def test_a_user_counts_once_per_window_across_batches_and_replays(
     assert rows_of(table.read(), "window_start", "active_users") == expected
 
 
+def test_error_rates_follow_late_views_and_ignore_replays(spark, inbox, folder, checkpoint):
+    table = VersionedTable(spark, f"{folder}/table")
+    deliveries = [[(0, 404), (500, 200)], [(3.5, 200)] * 19]
+    for delivery in deliveries:
+        stream = inbox.deliver([view(second, 1, status) for second, status in delivery]).stream()
+        metrics.start_metric("error_rate", stream, table, checkpoint).awaitTermination()
+        forget_last_commit(checkpoint)
+    failed = {
+        start: [status != 200 for second, status in sum(deliveries, []) if 0 <= second - start < 30]
+        for start in range(-30, 520, 2)
+    }
+    assert rows_of(table.read(), "window_start", "views", "error_rate", "flagged") == [
+        (at(start), len(seen), sum(seen) / len(seen), 20 * sum(seen) > len(seen))
+        for start, seen in failed.items()
+        if seen
+    ]
+
+
 def test_estimated_active_users_are_close(spark, medium_tables):
     with duckdb_over(medium_tables) as connection:
         exact = sorted(connection.sql(sql.PAGE_VIEW_ACTIVE_USERS).fetchall())
