@@ -7,10 +7,12 @@ their weight reaches zero. Newton steps on that set never change a weight's sign
 Oztoprak and Waechter, 2016).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+_ENTRIES_PER_BLOCK = 1 << 19
 _NEW_FEATURES_PER_PASS = 32
 _STEPS_PER_PASS = 3
 _TOLERANCE = 1e-6
@@ -28,20 +30,30 @@ class SparseRows:
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        product = np.zeros(self.shape[0])
+        for rows, columns, values in self._blocks():
+            np.add.at(product, rows, values * weights[columns])
+        return product
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
+        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1]).times(per_row)
 
     def dense(self, columns: np.ndarray) -> np.ndarray:
         """Just these columns, in their order."""
         slots = np.full(self.shape[1], -1)
         slots[columns] = np.arange(len(columns))
-        kept = np.flatnonzero((slots >= 0)[self.columns])
-        matrix = np.zeros((self.shape[0], len(columns)))
-        np.add.at(matrix, (self.rows[kept], slots[self.columns[kept]]), self.values[kept])
+        matrix, is_wanted = np.zeros((self.shape[0], len(columns))), slots >= 0
+        for rows, own_columns, values in self._blocks():
+            kept = np.flatnonzero(is_wanted[own_columns])
+            np.add.at(matrix, (rows[kept], slots[own_columns[kept]]), values[kept])
         return matrix
 
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The entries in slices, so that working arrays stay small beside the matrix."""
+        for start in range(0, len(self.values), _ENTRIES_PER_BLOCK):
+            block = slice(start, start + _ENTRIES_PER_BLOCK)
+            yield self.rows[block], self.columns[block], self.values[block]
+
 
 def fit_cumulative_link(
     features: SparseRows, ranks: np.ndarray, penalty: float

@@ -202,7 +202,9 @@ def _collect_examples(examples: DataFrame) -> tuple[SparseRows, np.ndarray]:
     listed = examples.withColumn("features", feature_lists("text"))
     table = listed.select("doc_id", "grade", "features.*").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["columns"]).to_numpy())
+    pa.default_memory_pool().release_unused()
+    lengths = pc.list_value_length(table["columns"]).to_numpy()
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), lengths)
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     features = SparseRows(rows, columns, values, (len(table), 1 << _FEATURE_BITS))
     return features, table["grade"].to_numpy()

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerloom.llm import ordinal
 from ledgerloom.llm.ordinal import SparseRows, fit_cumulative_link
 from ledgerloom.llm.quality import QualityModel, drop_low_grades, grade_documents
 from tests.builders import frame
@@ -38,6 +39,17 @@ def model(spark):
     return QualityModel.fit(documents(spark, rows), ratings(spark, given), max_examples=400)
 
 
+def test_sparse_products_equal_dense_ones_across_blocks(monkeypatch):
+    monkeypatch.setattr(ordinal, "_ENTRIES_PER_BLOCK", 7)
+    chance = np.random.default_rng(2)
+    dense = chance.random((20, 9)) * (chance.random((20, 9)) < 0.4)
+    sparse = SparseRows(*dense.nonzero(), dense[dense.nonzero()], dense.shape)
+    per_row, per_column = chance.random(20), chance.random(9)
+    assert sparse.times(per_column) == pytest.approx(dense @ per_column)
+    assert sparse.transposed_times(per_row) == pytest.approx(per_row @ dense)
+    assert sparse.dense(np.array([5, 2])) == pytest.approx(dense[:, [5, 2]])
+
+
 def test_the_fit_recovers_known_weights_and_thresholds():
     chance = np.random.default_rng(1)
     dense = (chance.random((6000, 12)) < 0.3) * 1.0
