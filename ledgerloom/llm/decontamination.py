@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import document_key, indexes, sieve, stage, total, unused_name
+from ledgerloom.llm.frames import (
+    SIEVE_BITS,
+    document_key,
+    indexes,
+    sieve,
+    stage,
+    total,
+    unused_name,
+)
 from ledgerloom.llm.words import plain_word_count, plain_words
 
 _POSITION_MASK = 2**31 - 1
@@ -22,14 +30,14 @@ _POSITION_MASK = 2**31 - 1
 class Winnowing:
     """Find every run of ``window_words`` shared words, from grams of ``gram_words``.
 
-    Before they are joined, documents' fingerprints pass a broadcast filter of at most
-    ``2 ** filter_bits`` integers, however large the benchmark is. Only ``window_words`` has any
+    Before they are joined, documents' fingerprints pass a broadcast Bloom filter of at most
+    ``2 ** filter_bits`` cells, however large the benchmark is. Only ``window_words`` has any
     effect on results.
     """
 
     window_words: int = 10
     gram_words: int = 5
-    filter_bits: int = 23
+    filter_bits: int = SIEVE_BITS
 
     def __post_init__(self):
         if not 1 <= self.gram_words <= self.window_words:

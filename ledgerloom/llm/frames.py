@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.lineage import materialize
 from ledgerloom.session import session_settings
 
+SIEVE_BITS = 22
+_MARKS_PER_KEY = 4
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,20 +35,31 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def sieve(
-    rows: DataFrame, key: Column, wanted: DataFrame, bits: int = 23
+    rows: DataFrame, key: Column, wanted: DataFrame, bits: int = SIEVE_BITS
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in the one column of ``wanted``, and those where it is not.
 
-    No row is shuffled, so only the first part need go through an exact join. What is broadcast
-    is at most ``2 ** bits`` integers; with more keys than that the first part merely grows.
+    No row is shuffled, so only the first part need go through an exact join. What is broadcast is
+    a blocked Bloom filter of at most ``2 ** bits`` cells of 64 bits. With six wanted keys per cell
+    about one other row in a hundred gets into the first part; with more, that part merely grows.
     """
-    cell = unused_name(rows, "cell")
-
-    def cell_of(value: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(value), 64 - bits)
-
-    cells = F.broadcast(wanted.select(cell_of(wanted[0]).alias(cell)).distinct())
-    marked = cell_of(key) == F.col(cell)
+    cell, marks = unused_name(rows, "cell"), unused_name(rows, "marks")
+
+    def address(value: Column) -> tuple[Column, list[Column]]:
+        """The cell, from the high end of a hash, and the places in it, from the low end."""
+        hashed = F.xxhash64(value)
+        places = (F.shiftright(hashed, 6 * mark).bitwiseAND(63) for mark in range(_MARKS_PER_KEY))
+        return F.shiftrightunsigned(hashed, 64 - bits), [place.cast("int") for place in places]
+
+    wanted_cell, wanted_places = address(wanted[0])
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), at) for at in wanted_places)
+    cells = F.broadcast(
+        wanted.groupBy(wanted_cell.alias(cell)).agg(
+            F.bit_or(reduce(lambda so_far, mask: so_far.bitwiseOR(mask), masks)).alias(marks)
+        )
+    )
+    own_cell, own_places = address(key)
+    marked = [own_cell == F.col(cell), *(F.getbit(marks, at) == 1 for at in own_places)]
     return rows.join(cells, marked, "left_semi"), rows.join(cells, marked, "left_anti")
 
 
