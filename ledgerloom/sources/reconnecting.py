@@ -4,15 +4,19 @@ A source is a set of named *feeds*, each a growing sequence of rows that can be
 position. Executors read the feeds in parallel; positions live in the query's checkpoint.
 """
 
+import json
 import time
 from abc import abstractmethod
 from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.dataset
 import pyarrow.parquet
+from pyarrow.fs import FileSystem
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,21 +82,48 @@ class ReconnectingReader(DataSourceStreamReader):
 
 
 class ParquetFeedReader(ReconnectingReader):
-    """Reads each Parquet file at the option ``path`` as a feed."""
+    """Reads each Parquet file at the option ``path`` as a feed.
+
+    A file never grows, so it is noted once, in a numbered listing in the folder ``listings``. An
+    offset is then only the number of listings, however many files there are. That folder belongs
+    to one query, and has to be kept as long as its checkpoint.
+    """
 
     def __init__(self, schema: StructType, options: Mapping[str, str]):
         super().__init__(options)
+        if "listings" not in options:
+            raise ValueError("the option listings must name a folder for the files seen so far")
         self.path = options["path"]
         self.schema = to_arrow_schema(schema)
         self.filesystem = _dataset(self.path, self.schema).filesystem
-        self._lengths: dict[str, int] = {}
+        self._listings = options["listings"]
+        self._n_listings, self._listed = 0, set()
 
     def feed_lengths(self) -> dict[str, int]:
+        """The rows of each file that is in no listing yet."""
         files = _dataset(self.path, self.schema).get_fragments()
-        new = [file for file in files if file.path not in self._lengths]
+        new = [file for file in files if file.path not in self._listed]
         with ThreadPoolExecutor() as pool:
-            self._lengths.update(pool.map(lambda file: (file.path, file.metadata.num_rows), new))
-        return self._lengths
+            return dict(pool.map(lambda file: (file.path, file.metadata.num_rows), new))
+
+    def initialOffset(self) -> dict:
+        return {"listings": 0}
+
+    def latestOffset(self) -> dict:
+        self._read_further_listings()
+        if new := super().latestOffset():
+            files, path = self._listing_file(self._n_listings)
+            with files.open_output_stream(f"{path}.draft") as draft:
+                draft.write(json.dumps(new).encode())
+            files.move(f"{path}.draft", path)
+            self._read_further_listings()
+        return {"listings": self._n_listings}
+
+    def partitions(self, start: dict, end: dict) -> list[_Span]:
+        lengths = {}
+        for number in range(start["listings"], end["listings"]):
+            lengths |= self._listing(number)
+        return super().partitions({}, lengths)
 
     def connect(self, feed: str, position: int) -> Iterator[pa.RecordBatch]:
         with pyarrow.parquet.ParquetFile(feed, filesystem=self.filesystem) as file:
@@ -103,6 +134,23 @@ class ParquetFeedReader(ReconnectingReader):
                 yield rows.slice(min(to_skip, rows.num_rows)).cast(self.schema)
                 to_skip = max(0, to_skip - rows.num_rows)
 
+    def _read_further_listings(self) -> None:
+        with suppress(FileNotFoundError):
+            while True:
+                self._listed.update(self._listing(self._n_listings))
+                self._n_listings += 1
+
+    def _listing(self, number: int) -> dict[str, int]:
+        files, path = self._listing_file(number)
+        with files.open_input_stream(path) as listing:
+            return json.loads(listing.read())
+
+    def _listing_file(self, number: int) -> tuple[FileSystem, str]:
+        address = self._listings if self._listings[0] == "/" else quote(self._listings, ":/@")
+        files, folder = FileSystem.from_uri(address)
+        files.create_dir(folder)
+        return files, f"{folder}/{number}.json"
+
 
 class ParquetFeedSource(DataSource):
     """``parquet_feed``: register it with ``spark.dataSource.register`` and read it as a stream."""

@@ -94,6 +94,7 @@ class UnsteadyReader(ParquetFeedReader):
 def unsteady(spark, folder):
     pq.write_table(pa.table({"n": range(50)}), f"{folder}/a.parquet", row_group_size=7)
     options = {"path": folder, "rowsPerTask": "20", "maxRetries": "2", "retryWaitSeconds": "0"}
+    options["listings"] = f"{folder}/_listings"
     return UnsteadyReader(StructType.fromDDL("n bigint"), options)
 
 
@@ -105,8 +106,27 @@ def test_a_source_goes_on_from_its_position_after_each_break(unsteady):
 
 def test_a_source_gives_up_when_retries_bring_nothing(unsteady):
     unsteady.rows_per_connection = 0
+    spans = unsteady.partitions(unsteady.initialOffset(), unsteady.latestOffset())
     with pytest.raises(ConnectionResetError):
-        list(unsteady.read(unsteady.partitions({}, unsteady.latestOffset())[0]))
+        list(unsteady.read(spans[0]))
+
+
+def test_an_offset_is_one_number_and_means_the_same_files_after_a_restart(spark, tmp_path):
+    options = {"path": str(tmp_path), "listings": f"file:{tmp_path}/_file listings"}
+
+    def reader_after_writing(names):
+        for name in names:
+            pq.write_table(pa.table({"n": [1]}), tmp_path / name)
+        return ParquetFeedReader(StructType.fromDDL("n bigint"), options)
+
+    reader = reader_after_writing(f"b{number}" for number in range(40))
+    first = reader.latestOffset()
+    assert first == reader.latestOffset() == {"listings": 1}
+
+    restarted = reader_after_writing(["a"])
+    assert len(restarted.partitions(restarted.initialOffset(), first)) == 40
+    [span] = restarted.partitions(first, restarted.latestOffset())
+    assert span.feed == str(tmp_path / "a")
 
 
 def test_the_feed_source_resumes_from_its_checkpoint(spark, tmp_path, checkpoint):
@@ -115,6 +135,6 @@ def test_the_feed_source_resumes_from_its_checkpoint(spark, tmp_path, checkpoint
     feeds.mkdir()
     for name, numbers in (("b", [1, 2]), ("a", [3])):
         pq.write_table(pa.table({"n": numbers}), feeds / f"{name}.parquet")
-        stream = spark.readStream.format("parquet_feed").load(str(feeds))
+        stream = spark.readStream.load(str(feeds), "parquet_feed", listings=f"{tmp_path}/listings")
         append_batches(stream, log, checkpoint).awaitTermination()
     assert rows_of(log.read(), "batch_no", "n") == [(0, 1), (0, 2), (1, 3)]
