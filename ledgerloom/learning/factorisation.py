@@ -3,6 +3,9 @@
 The penalty on a vector grows with its number of ratings (Zhou et al., "Large-scale Parallel
 Collaborative Filtering for the Netflix Prize", 2008). Unlike Spark's built-in ALS this takes
 64-bit ids, works in double precision and reports the error after every iteration.
+
+The ratings are dealt into blocks once by user and once by movie, and stay there. Only vectors move
+in an iteration: one copy to each block that needs it, however many of its ratings do.
 """
 
 import logging
@@ -22,11 +25,12 @@ from ledgerloom.functions.vectors import dot, is_finite
 from ledgerloom.learning.vector_sums import as_numpy
 from ledgerloom.operators.skew import Salting
 from ledgerloom.plans.lineage import cached, materialize
-from ledgerloom.plans.shaping import fits_broadcast
 
 log = logging.getLogger(__name__)
 
 USER, MOVIE = "user_id", "movie_id"
+_BLOCK = "_block"
+_RATINGS_PER_BLOCK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,8 @@ def factorise(
     users, errors = _start_vectors(pairs, rank, seed), []
     with _laid_out(pairs, USER, MOVIE) as by_user, _laid_out(pairs, MOVIE, USER) as by_movie:
         for iteration in range(1, iterations + 1):
-            movies = _refit(by_movie, by_user, users, rank, penalty).select(MOVIE, "factors")
-            fitted = _refit(by_user, by_movie, movies, rank, penalty)
+            movies = _refit(by_movie, users, rank, penalty).select(MOVIE, "factors")
+            fitted = _refit(by_user, movies, rank, penalty)
             users = fitted.select(USER, "factors")
             mean_square = fitted.agg(F.expr("sum(squared_error) / sum(ratings)")).first()[0]
             errors.append(math.sqrt(max(mean_square or 0, 0)))
@@ -76,21 +80,36 @@ def factorise(
     return Factorisation(pairs, users, movies, errors)
 
 
+def block_count(pairs: DataFrame) -> int:
+    """How many blocks to deal rated pairs into: one per core, unless that overfills them.
+
+    Every further block needs its own copies of the vectors.
+    """
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    return max(cores, pairs.count() // _RATINGS_PER_BLOCK + 1)
+
+
 @dataclass(frozen=True)
 class _Side:
-    """Users or movies: how many there are, and the ratings partitioned by them."""
+    """Users or movies: the ``ratings`` in blocks of them, and the partners each block ``needs``."""
 
-    count: int
     salting: Salting
+    partner: str
     ratings: DataFrame
+    needs: DataFrame
 
 
 @contextmanager
 def _laid_out(pairs: DataFrame, key: str, partner: str) -> Iterator[_Side]:
-    with cached(pairs.groupBy(key).count()) as sizes:
-        count, salting = sizes.count(), Salting.from_sizes(sizes, key, "count")
-    with cached(salting.scatter(pairs, by=partner)) as ratings:
-        yield _Side(count, salting, ratings)
+    salting = Salting.from_sizes(pairs.groupBy(key).count(), key, "count", block_count(pairs))
+    placed = pairs.withColumn(_BLOCK, salting.partition_no(by=partner))
+    in_blocks = placed.repartitionById(salting.partitions, _BLOCK)
+    with cached(in_blocks.sortWithinPartitions(partner, _BLOCK)) as ratings:
+        wanted = ratings.select(partner, _BLOCK).distinct().repartition(salting.partitions, partner)
+        with cached(wanted.sortWithinPartitions(partner)) as needs:
+            # The planner knows how a cached table is partitioned only once it is filled.
+            needs.count()
+            yield _Side(salting, partner, ratings, needs)
 
 
 def _start_vectors(pairs: DataFrame, rank: int, seed: int) -> DataFrame:
@@ -100,22 +119,13 @@ def _start_vectors(pairs: DataFrame, rank: int, seed: int) -> DataFrame:
     return pairs.select(USER).distinct().selectExpr(USER, factors)
 
 
-def _with_partner_vectors(side: _Side, partners: _Side, vectors: DataFrame, rank: int) -> DataFrame:
-    """The ratings with their partner's ``factors``, partitioned by ``side``.
-
-    If the partners are few, their vectors go to the ratings and no rating moves. Otherwise the
-    ratings pick them up where the partners are and are shuffled once.
-    """
-    partner = partners.salting.key
-    if fits_broadcast(vectors.sparkSession, partners.count * 8 * (rank + 4)):
-        return side.ratings.join(F.broadcast(vectors), partner)
-    joined = partners.salting.join(partners.ratings, vectors)
-    return side.salting.scatter(joined.select(USER, MOVIE, "rating", "factors"), by=partner)
+def _with_partner_vectors(side: _Side, vectors: DataFrame) -> DataFrame:
+    """The ratings with their partner's ``factors``, in the blocks of ``side``; no rating moves."""
+    copies = side.needs.join(vectors, side.partner).repartitionById(side.salting.partitions, _BLOCK)
+    return side.ratings.join(copies.hint("merge"), [side.partner, _BLOCK])
 
 
-def _refit(
-    side: _Side, partners: _Side, vectors: DataFrame, rank: int, penalty: float
-) -> DataFrame:
+def _refit(side: _Side, vectors: DataFrame, rank: int, penalty: float) -> DataFrame:
     """The best vector for each key of ``side``, given the ``vectors`` of the partners.
 
     All that matters of a key's ratings is the sum of products of the entries of (factors,
@@ -125,9 +135,10 @@ def _refit(
     entries = [*(f"factors[{place}]" for place in range(rank)), "rating"]
     products = [f"{left} * {right}" for left, right in combinations_with_replacement(entries, 2)]
     systems = (
-        _with_partner_vectors(side, partners, vectors, rank)
-        .groupBy(*side.salting.columns)
+        _with_partner_vectors(side, vectors)
+        .groupBy(key, _BLOCK)
         .agg(F.count("*").alias("ratings"), _sums_of(products))
+        .drop(_BLOCK)
     )
     if side.salting.hot_keys:
         slices = [f"sums[{place}]" for place in range(len(products))]

@@ -1,50 +1,48 @@
 """The best unrated movies for every user, exactly, from a factorisation.
 
 Users and movies are dealt into blocks, and each pair of blocks is scored by matrix products in one
-task. Only a few candidates per user leave a task, and no side has to fit into memory.
+task. Only a few candidates per user leave a task, and no side has to fit into memory. Every vector
+is copied once per block of the other side, so blocks are as large as memory and idle cores allow.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.learning.factorisation import MOVIE, USER, Factorisation
+from ledgerloom.learning.factorisation import MOVIE, USER, Factorisation, block_count
+from ledgerloom.learning.tiles import TILE, Tiling
 from ledgerloom.learning.vector_sums import as_numpy
 
-_USERS_PER_PRODUCT = 256
+_SCORES_PER_PRODUCT = 2**22
 _CANDIDATES = pa.schema([(USER, pa.int64()), (MOVIE, pa.int64()), ("score", pa.float64())])
 
 
-def recommend(model: Factorisation, count: int = 10, block_size: int = 8192) -> DataFrame:
+def recommend(model: Factorisation, count: int = 10, block_size: int = 2**18) -> DataFrame:
     """The model's ``factors`` table with ``recommendations``: for users, and null for movies.
 
     They are the ``count`` highest scored movies that the user has not rated, best first and ties
-    by the lower id; fewer if no more are left.
+    by the lower id; fewer if no more are left. A task holds up to about ``block_size`` vectors of
+    each side.
     """
     if count < 1:
         raise ValueError("count must be positive")
-    blocks = {
-        key: vectors.count() // block_size + 1
-        for key, vectors in ((USER, model.users), (MOVIE, model.movies))
-    }
-
-    def in_tiles(rows: DataFrame) -> DataFrame:
-        for key, n_blocks in blocks.items():
-            rows = rows.withColumn(f"{key}_block", _blocks_of(rows, key, n_blocks))
-        return rows
+    n_users, n_movies = model.users.count(), model.movies.count()
+    movie_blocks = n_movies // block_size + 1
+    user_blocks = max(n_users // block_size + 1, math.ceil(block_count(model.pairs) / movie_blocks))
+    tiling = Tiling({USER: user_blocks, MOVIE: movie_blocks})
 
     def candidates(tile: pa.Table) -> pa.Table:
         return _best_in_tile(tile, count)
 
-    tiles = in_tiles(model.pairs.select(USER, MOVIE))
-    for vectors in (model.users, model.movies):
-        tiles = tiles.unionByName(in_tiles(vectors), allowMissingColumns=True)
     best_first = Window.partitionBy(USER).orderBy(F.desc("score"), MOVIE)
     entry = F.struct("place", F.struct(MOVIE, "score").alias("movie"))
     lists = (
-        tiles.groupBy(f"{USER}_block", f"{MOVIE}_block")
+        tiling.scatter(model.pairs.select(USER, MOVIE), model.users, model.movies)
+        .groupBy(TILE)
         .applyInArrow(candidates, f"{USER} long, {MOVIE} long, score double")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
@@ -56,13 +54,6 @@ def recommend(model: Factorisation, count: int = 10, block_size: int = 8192) ->
     return joined.withColumn("recommendations", listed)
 
 
-def _blocks_of(rows: DataFrame, key: str, n_blocks: int) -> Column:
-    """A row's own block, or every block if it has no such key."""
-    if key in rows.columns:
-        return F.pmod(F.hash(key), n_blocks)
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-
 def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     users = tile.filter(pc.field(MOVIE).is_null()).sort_by(USER)
     movies = tile.filter(pc.field(USER).is_null()).sort_by(MOVIE)
@@ -74,14 +65,38 @@ def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     rated_columns = np.searchsorted(movie_ids, rated[MOVIE].to_numpy())
     of_users, of_movies = (as_numpy(side["factors"].combine_chunks()) for side in (users, movies))
 
-    found, kept = [], min(count, len(movies))
-    for first in range(0, len(users), _USERS_PER_PRODUCT):
-        scores = of_users[first : first + _USERS_PER_PRODUCT] @ of_movies.T
+    found, step = [], min(_SCORES_PER_PRODUCT // len(movies) + 1, len(users))
+    room = np.empty((step, len(movies)))
+    for first in range(0, len(users), step):
+        some = of_users[first : first + step]
+        scores = np.matmul(some, of_movies.T, out=room[: len(some)])
         own = slice(*np.searchsorted(rated_rows, [first, first + len(scores)]))
         scores[rated_rows[own] - first, rated_columns[own]] = -np.inf
-        cutoff = np.partition(scores, -kept)[:, [-kept]]
-        tied = (scores == cutoff) & (cutoff > -np.inf)
-        rows, columns = np.nonzero((scores > cutoff) | tied & (tied.cumsum(axis=1) <= kept))
+        rows, columns = _best_cells(scores, count)
         candidates = [user_ids[first + rows], movie_ids[columns], scores[rows, columns]]
         found.append(pa.table(candidates, schema=_CANDIDATES))
-    return pa.concat_tables(found)
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _best_cells(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``count`` highest scores, leaving out minus infinity.
+
+    They lie in the ``count`` runs of columns with the highest maxima, so only those are ranked.
+    """
+    n_rows, n_columns = scores.shape
+    width = math.isqrt(n_columns // count) + 1
+    starts = np.arange(0, n_columns, width)
+    _, runs = np.nonzero(_is_among_best(np.maximum.reduceat(scores, starts, axis=1), count))
+    columns = (starts[runs, None] + np.arange(width)).reshape(n_rows, -1)
+    shortlist = np.take_along_axis(scores, np.minimum(columns, n_columns - 1), axis=1)
+    shortlist[columns >= n_columns] = -np.inf
+    rows, places = np.nonzero(_is_among_best(shortlist, count) & (shortlist > -np.inf))
+    return rows, columns[rows, places]
+
+
+def _is_among_best(values: np.ndarray, count: int) -> np.ndarray:
+    """Mark each row's ``count`` highest values, ties by the lower column."""
+    kept = min(count, values.shape[1])
+    cutoff = np.partition(values, -kept)[:, [-kept]]
+    above, tied = values > cutoff, values == cutoff
+    return above | tied & (tied.cumsum(axis=1) <= kept - above.sum(axis=1, keepdims=True))

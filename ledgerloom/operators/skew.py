@@ -23,12 +23,15 @@ class Salting:
     partitions: int
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, key: str, size: str) -> "Salting":
+    def from_sizes(
+        cls, sizes: DataFrame, key: str, size: str, most_partitions: int | None = None
+    ) -> "Salting":
         """Find the keys that would overfill a partition, given each key's row count.
 
         At most one key per partition can exceed a partition's even share, which bounds the list.
         """
-        most_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if most_partitions is None:
+            most_partitions = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         total, largest = (rows or 0 for rows in sizes.agg(F.sum(size), F.max(size)).first())
         partitions = min(most_partitions, total // MIN_HOT_ROWS + 1)
         limit = max(total // partitions, MIN_HOT_ROWS)
@@ -56,5 +59,12 @@ class Salting:
             per_key = per_key.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_slice)))
         return scattered.join(per_key, self.columns)
 
+    def partition_no(self, by: str) -> Column:
+        """A partition for each row: its key's, or for a hot key one picked by column ``by``."""
+        hashed = F.xxhash64(self.key)
+        if self.hot_keys:
+            hashed = F.when(self._is_hot(), F.xxhash64(by)).otherwise(hashed)
+        return F.pmod(hashed, F.lit(self.partitions)).cast("int")
+
     def _is_hot(self) -> Column:
         return F.col(self.key).isin(*self.hot_keys)

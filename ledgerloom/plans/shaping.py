@@ -25,11 +25,6 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(wanted) if 0 < splits * 2 <= wanted else frame
 
 
-def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether data of a known size is within the session's limit for broadcasting."""
-    return size_in_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however often it is used later.
 
