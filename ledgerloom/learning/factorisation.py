@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.vectors import dot, is_finite
+from ledgerloom.learning.tiles import TILE, Tiling
 from ledgerloom.learning.vector_sums import as_numpy
 from ledgerloom.operators.skew import Salting
 from ledgerloom.plans.lineage import cached, materialize
@@ -48,10 +49,18 @@ class Factorisation:
         return users.union(self.movies.selectExpr("'movie'", MOVIE, "factors"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``fitted`` to those pairs whose user and movie both have a vector."""
+        """Add ``fitted`` to those pairs whose user and movie both have a vector.
+
+        Pairs meet both vectors in one tile, so that none carries a vector through a shuffle.
+        """
+        n_blocks = math.ceil(math.sqrt(block_count(self.pairs)))
+        tiling = Tiling({USER: n_blocks, MOVIE: n_blocks})
+        users = tiling.scatter(self.users.withColumnRenamed("factors", "of_user"))
+        movies = tiling.scatter(self.movies.withColumnRenamed("factors", "of_movie"))
         return (
-            pairs.join(self.users.withColumnRenamed("factors", "of_user"), USER)
-            .join(self.movies.withColumnRenamed("factors", "of_movie"), MOVIE)
+            tiling.scatter(pairs)
+            .join(users.hint("merge"), [USER, TILE])
+            .join(movies.hint("merge"), [MOVIE, TILE])
             .select(*pairs.columns, dot("of_user", "of_movie").alias("fitted"))
         )
 

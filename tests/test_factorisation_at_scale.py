@@ -92,3 +92,18 @@ def test_the_best_of_many_tied_movies_are_those_of_a_full_ranking(spark, count):
     for user, scores in enumerate(users @ movies.T):
         ranked = sorted(np.flatnonzero(~rated[user]), key=lambda movie: (-scores[movie], movie))
         assert found["user", user] == [(movie, scores[movie]) for movie in ranked[:count]]
+
+
+def test_predicting_shuffles_no_vector_per_pair(spark, no_broadcasts):
+    vectors = np.ones((100, 2))
+    fitted = model_of(spark, [(0, 0)], vectors, vectors).predict(all_rate_all(spark, 100))
+    assert 0 < vectors_shuffled(fitted) < fitted.count() / 2
+
+
+def test_predicting_keeps_repeated_pairs_and_leaves_out_those_without_vectors(spark):
+    users, movies = np.arange(20.0).reshape(2, 5, 2)
+    known = [(user, movie, "known") for user in range(5) for movie in range(5)] * 2
+    unknown = [(9, 0, "new user"), (0, 9, "new movie"), (None, 0, "no user")]
+    pairs = frame(spark, "user_id int, movie_id int, note string", known + unknown)
+    found = model_of(spark, [(0, 0)], users, movies).predict(pairs).collect()
+    assert sorted(found) == sorted((*pair, users[pair[0]] @ movies[pair[1]]) for pair in known)
